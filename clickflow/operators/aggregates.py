@@ -14,10 +14,15 @@ OTHER_LABEL = "其他"
 PERCENT = "%"
 
 
+def int_div(a: Column, b: Column) -> Column:
+    """Integral division truncating toward zero; NULL when ``b`` is 0 or NULL."""
+    return F.call_function("div", a, F.nullif(b, F.lit(0)))
+
+
 def integer_mean(value: str | Column) -> Column:
     """Mean truncated toward zero (``-7 / 2`` gives -3); NULL when no value is known."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v) // F.nullif(F.count(v), F.lit(0))
+    return int_div(F.sum(v), F.count(v))
 
 
 def integer_mean_parts(value: str | Column) -> list[Column]:
@@ -75,7 +80,7 @@ def share_remark(counts: DataFrame, group: Sequence[str], item: str, n: str = "n
               .withColumn("__total", F.sum(n).over(w_all))
               .withColumn("__items", F.count(F.lit(1)).over(w_all))
               .where(F.col("__rn") <= leaders)
-              .withColumn("__p", (F.col(n) * 100) // F.col("__total")))
+              .withColumn("__p", int_div(F.col(n) * 100, F.col("__total"))))
     parts = F.array_sort(F.collect_list(F.struct(
         F.col("__rn"), F.concat(F.col(item), F.lit(" "), F.col("__p").cast("string"), F.lit(suffix)).alias("t"))))
     agg = ranked.groupBy(*group).agg(

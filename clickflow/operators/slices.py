@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.aggregates import int_div
 from clickflow.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
@@ -62,7 +63,7 @@ def with_slice(df: DataFrame, order: Sequence[str | Column], slices: int,
     Keeps ``position`` and ``__total`` for callers that need them; drop them after.
     """
     out = with_position(df, order, position)
-    sl = ((F.col(position) + 1) * F.lit(slices) - 1).cast("long") // F.col("__total")
+    sl = int_div((F.col(position) + 1) * F.lit(slices) - 1, F.col("__total"))
     return out.withColumn(slice_col, sl.cast("int"))
 
 
