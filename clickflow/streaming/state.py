@@ -1,0 +1,61 @@
+"""A table kept as one folder per micro-batch plus a commit log.
+
+Each micro-batch writes its rows to ``<root>/<name>/batch_id=<b>`` (overwriting the
+folder, so a retried batch leaves one copy) and, after all its folders are written,
+appends ``b`` to ``<root>/_commits``.  Readers see only committed batches, so a batch
+that failed half-way is invisible, and a batch already committed can be skipped when
+it is delivered again.  Nothing is ever rewritten in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BatchLog:
+    """Per-batch folders of several named tables with one shared commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def _commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        """Committed batch ids, one row each."""
+        try:
+            return (self.spark.read.schema("batch_id long").json(self._commits_path())
+                    .select("batch_id").distinct())
+        except AnalysisException:
+            return self.spark.createDataFrame([], "batch_id long")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in self.schemas[name].fields]
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
+    def commit(self, batch_id: int) -> None:
+        (self.spark.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1)
+         .write.mode("append").json(self._commits_path()))
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """Rows of ``name`` from committed batches (only those below ``before`` if given),
+        with their ``batch_id``."""
+        schema = self.schemas[name]
+        commits = self.commits()
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        try:
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+        # The commit list is one row per batch; the semi join also prunes batch folders.
+        return rows.join(F.broadcast(commits), "batch_id", "left_semi")
