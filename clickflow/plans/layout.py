@@ -3,7 +3,7 @@ table, files per route or per user, compaction, and random samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
@@ -119,7 +119,9 @@ def run_compact_action_files(spark: SparkSession, data_dir: str, files: int = 8)
 
 COMPACT_ACTION_FILES_SQL = "SELECT * FROM user_actions"
 
-ROUTE = (F.when(A.is_click(), F.lit(0)).when(A.is_order(), F.lit(1)).otherwise(F.lit(2)))
+def route() -> Column:
+    """0 for clicks, 1 for other orders, 2 for everything else."""
+    return F.when(A.is_click(), F.lit(0)).when(A.is_order(), F.lit(1)).otherwise(F.lit(2))
 
 
 def route_by_rule(actions: DataFrame, path: str) -> DataFrame:
@@ -128,7 +130,7 @@ def route_by_rule(actions: DataFrame, path: str) -> DataFrame:
     One write with ``partitionBy(route)`` gives one folder per route; the counts are
     read back from the written folders.
     """
-    actions.withColumn("route", ROUTE).write.mode("overwrite").partitionBy("route").parquet(path)
+    actions.withColumn("route", route()).write.mode("overwrite").partitionBy("route").parquet(path)
     back = actions.sparkSession.read.parquet(path)
     return back.groupBy(F.col("route").cast("int").alias("route")).agg(F.count(F.lit(1)).alias("rows"))
 
