@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Label of the remainder in a share remark ("other"), and the suffix after a share.
@@ -31,7 +32,7 @@ def integer_mean_parts(value: str | Column) -> list[Column]:
     return [F.sum(v).alias("total"), F.count(v).alias("cnt")]
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _merge_means(total: pd.Series, count: pd.Series) -> float | None:
     s = total.dropna().sum()
     c = count.dropna().sum()
