@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import ads as AD
 from clickflow.operators.relational import bounded_broadcast
-from clickflow.operators.topk import top_k_per_group
+from clickflow.operators.topk import top_k, top_k_per_group
 from clickflow.plans import duck as D
 from clickflow.sources.tables import read_table
 
@@ -73,6 +73,23 @@ def run_dedupe_ad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_AD_MESSAGES_SQL = "SELECT DISTINCT * FROM ad_messages"
 
 
+def take_first_messages(messages: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` messages in arrival order (redelivered copies are separate rows)."""
+    order = [F.col("arrival_time").asc(), F.col("topic_partition").asc(), F.col("msg_offset").asc()]
+    out = top_k(messages.select("value", "topic_partition", "msg_offset", "arrival_time"), n, order)
+    return out.withColumn("position", F.col("position").cast("int"))
+
+
+def run_take_first_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return take_first_messages(read_table(spark, data_dir, "ad_messages"))
+
+
+TAKE_FIRST_MESSAGES_SQL = """
+SELECT value, topic_partition, msg_offset, arrival_time,
+       CAST(row_number() OVER (ORDER BY arrival_time, topic_partition, msg_offset) AS INTEGER) AS position
+FROM ad_messages QUALIFY position <= 10"""
+
+
 # ---------------------------------------------------------------- rankings and totals
 
 def top_ads_per_province(clicks: DataFrame, k: int = 3) -> DataFrame:
