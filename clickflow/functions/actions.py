@@ -7,7 +7,7 @@ repeats and trailing commas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sentinels of the raw action record.
@@ -70,30 +70,24 @@ def action_utc(col: str | Column = "action_time") -> Column:
     return F.try_to_timestamp(_c(col), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
-def category_events_first_match() -> Column:
-    """Array of (category_id, kind) a row contributes, counting its first matching kind.
+def category_events(actions: DataFrame, independent: bool = False) -> DataFrame:
+    """Rows of (category_id, kind) that action rows contribute to category counts.
 
-    A click counts only as a click; otherwise an order gives one entry per order
-    element; otherwise a payment one per pay element.
+    First-match counting (the default): a click counts only as a click; otherwise an
+    order gives one entry per order element; otherwise a payment one per pay element.
+    Independent counting lets one row be a click, an order and a payment at once.
+    Each row offers up to three tagged texts, and the texts are split and exploded
+    with plain generators, so the whole pipeline stays in generated code.
     """
-    def tagged(col: str, kind: int) -> Column:
-        return F.transform(id_list(col), lambda e: F.struct(e.alias("category_id"),
-                                                            F.lit(kind).alias("kind")))
-    click = F.array(F.struct(F.col("click_category_id").alias("category_id"),
-                             F.lit(KIND_CLICK).alias("kind")))
-    return (F.when(is_click(), click)
-            .when(is_order(), tagged("order_category_ids", KIND_ORDER))
-            .when(is_pay(), tagged("pay_category_ids", KIND_PAY)))
-
-
-def category_events_independent() -> Column:
-    """Array of (category_id, kind) where one row may be a click, an order and a payment."""
-    def tagged(col: str, kind: int) -> Column:
-        return F.transform(list_or_empty(col), lambda e: F.struct(e.alias("category_id"),
-                                                                  F.lit(kind).alias("kind")))
-    click = F.when(is_click(), F.array(F.struct(F.col("click_category_id").alias("category_id"),
-                                                F.lit(KIND_CLICK).alias("kind"))))
-    empty = F.array().cast("array<struct<category_id:bigint,kind:int>>")
-    return F.concat(F.coalesce(click, empty),
-                    tagged("order_category_ids", KIND_ORDER),
-                    tagged("pay_category_ids", KIND_PAY))
+    c, o, p = is_click(), is_order(), is_pay()
+    if not independent:
+        o, p = o & ~c, p & ~c & ~is_order()
+    offers = F.array(
+        F.struct(F.lit(KIND_CLICK).alias("kind"),
+                 F.when(c, F.col("click_category_id").cast("string")).alias("raw")),
+        F.struct(F.lit(KIND_ORDER).alias("kind"), F.when(o, F.col("order_category_ids")).alias("raw")),
+        F.struct(F.lit(KIND_PAY).alias("kind"), F.when(p, F.col("pay_category_ids")).alias("raw")))
+    return (actions.select(F.inline(offers)).where(F.col("raw").isNotNull())
+            .select("kind", F.explode(F.split("raw", ",")).alias("e"))
+            .select(F.trim("e").try_cast("bigint").alias("category_id"), "kind")
+            .where(F.col("category_id").isNotNull()))

@@ -23,17 +23,19 @@ def next_in_sequence(df: DataFrame, sequence: str, order: Sequence[str], value:
     ``bucket`` must be monotone in ``order`` (rows of a later bucket always come
     later); rows with equal order keys must fall in the same bucket.  The last row of
     a sequence gets NULL.
+
+    Two windows: the first, per (sequence, bucket), pairs rows inside a bucket and
+    marks each bucket's first and last row; the second, per sequence but over those
+    boundary rows only, gives each bucket's last row the next bucket's first value.
     """
-    b0 = df.withColumn("__b", bucket)
+    b = df.withColumn("__b", bucket)
     w = Window.partitionBy(sequence, "__b").orderBy(*order)
-    b = (b0.withColumn(out, F.lead(value).over(w))
+    b = (b.withColumn(out, F.lead(value).over(w))
+         .withColumn("__rn", F.row_number().over(w))
          .withColumn("__last", F.lead(F.lit(1)).over(w).isNull()))
-    first = F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("__v")))
-    buckets = b0.groupBy(sequence, "__b").agg(first["__v"].alias("__first"))
-    wb = Window.partitionBy(sequence).orderBy("__b")
-    links = buckets.select(sequence, "__b", F.lead("__first").over(wb).alias("__next_first"))
     inner = b.where(~F.col("__last"))
-    edges = (b.where(F.col("__last")).drop(out)
-             .join(links, [sequence, "__b"], "left")
-             .withColumnRenamed("__next_first", out))
-    return inner.unionByName(edges).drop("__b", "__last")
+    edges = b.where((F.col("__rn") == 1) | F.col("__last"))
+    wb = Window.partitionBy(sequence).orderBy("__b", "__rn")
+    linked = (edges.withColumn(out, F.lead(value).over(wb))
+              .where(F.col("__last")))
+    return inner.unionByName(linked).drop("__b", "__rn", "__last")

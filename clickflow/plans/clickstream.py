@@ -7,7 +7,7 @@ apply the record's rules through :mod:`clickflow.functions.actions`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
@@ -34,10 +34,8 @@ def category_counts(actions: DataFrame, independent: bool = False) -> DataFrame:
     exploded, and counted with three conditional counts.  Spark aggregates partially
     before the shuffle, so the exchange carries one row per category per task.
     """
-    events = A.category_events_independent() if independent else A.category_events_first_match()
-    exploded = (actions
-                .select("click_category_id", "order_category_ids", "pay_category_ids")
-                .select(F.inline(events)))
+    exploded = A.category_events(
+        actions.select("click_category_id", "order_category_ids", "pay_category_ids"), independent)
     return exploded.groupBy("category_id").agg(
         F.count_if(F.col("kind") == A.KIND_CLICK).alias("clicks"),
         F.count_if(F.col("kind") == A.KIND_ORDER).alias("orders"),
@@ -177,10 +175,10 @@ def page_conversion(actions: DataFrame, path=DEFAULT_PATH) -> DataFrame:
     per_pair = (paired.where(F.col("page_id").isin(froms))
                 .groupBy(F.col("page_id").alias("from_page"), "to_page")
                 .agg(F.count(F.lit(1)).alias("hops")))
-    visits = per_pair.groupBy("from_page").agg(F.sum("hops").alias("visits"))
+    # per_pair has at most (pages x pages) rows: the window below runs on that small table.
+    with_visits = per_pair.withColumn("visits", F.sum("hops").over(Window.partitionBy("from_page")))
     wanted = actions.sparkSession.createDataFrame(hops, "from_page bigint, to_page bigint")
-    out = (per_pair.join(F.broadcast(wanted), ["from_page", "to_page"])
-           .join(visits, "from_page"))
+    out = with_visits.join(F.broadcast(wanted), ["from_page", "to_page"])
     return out.select("from_page", "to_page", "hops", "visits",
                       (F.col("hops") / F.col("visits")).alias("rate"))
 
