@@ -65,7 +65,7 @@ FROM (
 
 def share_remark(counts: DataFrame, group: Sequence[str], item: str, n: str = "n",
                  leaders: int = 2, other_label: str = OTHER_LABEL, suffix: str = PERCENT,
-                 out: str = "remark") -> DataFrame:
+                 out: str = "remark", total: str | None = None) -> DataFrame:
     """Describe each group by its leading items' shares of the group's count.
 
     ``counts`` has one row per (group, item) with its count ``n``.  Items are ordered
@@ -73,6 +73,7 @@ def share_remark(counts: DataFrame, group: Sequence[str], item: str, n: str = "n
     with ``p = n * 100 div group total``.  When the group has more items, a final part
     ``<other_label> <100 - sum of the p>`` follows, with no suffix.  Parts are joined by ','.
     Only ``leaders`` rows per group are gathered, so the result never holds a whole group.
+    With ``total``, the group's total count is returned under that name as well.
     """
     w_rank = Window.partitionBy(*group).orderBy(F.col(n).desc(), F.col(item).asc())
     w_all = Window.partitionBy(*group)
@@ -85,11 +86,13 @@ def share_remark(counts: DataFrame, group: Sequence[str], item: str, n: str = "n
     parts = F.array_sort(F.collect_list(F.struct(
         F.col("__rn"), F.concat(F.col(item), F.lit(" "), F.col("__p").cast("string"), F.lit(suffix)).alias("t"))))
     agg = ranked.groupBy(*group).agg(
-        parts.alias("__parts"), F.sum("__p").alias("__psum"), F.max("__items").alias("__items"))
+        parts.alias("__parts"), F.sum("__p").alias("__psum"), F.max("__items").alias("__items"),
+        F.max("__total").alias("__total"))
     texts = F.transform(F.col("__parts"), lambda s: s["t"])
     other = F.concat(F.lit(other_label), F.lit(" "), (F.lit(100) - F.col("__psum")).cast("string"))
     full = F.when(F.col("__items") > leaders, F.concat(texts, F.array(other))).otherwise(texts)
-    return agg.select(*group, F.array_join(full, ",").alias(out))
+    extra = [F.col("__total").alias(total)] if total else []
+    return agg.select(*group, *extra, F.array_join(full, ",").alias(out))
 
 
 def count_map(df: DataFrame, key: str | Column, out: str = "counts", total: str = "total") -> DataFrame:

@@ -41,18 +41,17 @@ def area_top_products(actions: DataFrame, products: DataFrame, cities: DataFrame
     """
     named = clicks_with_names(actions, products, cities)
     per_city = named.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_city.groupBy("area", "product_name").agg(F.sum("n").alias("clicks"))
-    ranked = rank_in_group(totals, ["area"], [F.col("clicks").desc()], k).withColumn(
+    if remark:
+        # One chain over the per-city counts: windows per (area, product) give totals
+        # and leading cities, then one rank per area -- no join back.
+        per_product = share_remark(per_city, ["area", "product_name"], "city_name", "n",
+                                   out="city_remark", total="clicks")
+    else:
+        per_product = per_city.groupBy("area", "product_name").agg(F.sum("n").alias("clicks"))
+    ranked = rank_in_group(per_product, ["area"], [F.col("clicks").desc()], k).withColumn(
         "rank", F.col("rank").cast("int"))
-    if not remark:
-        return ranked.select("area", "product_name", "clicks", "rank")
-    kept = per_city.join(ranked.select("area", "product_name"),
-                         per_city["area"].eqNullSafe(ranked["area"])
-                         & (per_city["product_name"] == ranked["product_name"]), "left_semi")
-    rm = share_remark(kept, ["area", "product_name"], "city_name", "n", out="city_remark")
-    out = ranked.join(rm, ranked["area"].eqNullSafe(rm["area"])
-                      & (ranked["product_name"] == rm["product_name"]))
-    return out.select(ranked["area"], ranked["product_name"], "clicks", "rank", "city_remark")
+    cols = ["area", "product_name", "clicks", "rank"] + (["city_remark"] if remark else [])
+    return ranked.select(*cols)
 
 
 def run_area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
