@@ -28,8 +28,12 @@ TREND_WINDOW_MS = 60_000
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, topic_partition, msg_offset)."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, topic_partition, msg_offset).
+
+    Redelivered copies of a message repeat the whole row, so a plain ``distinct``
+    (hash aggregation on the row) removes them without a sort-based ``first()``.
+    """
+    return messages.distinct()
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:
@@ -45,7 +49,11 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def valid_clicks(messages: DataFrame) -> DataFrame:
-    return parse_clicks(dedupe_messages(messages))
+    """Distinct valid messages as click rows: invalid values are dropped before the dedupe
+    shuffle, and only the identifiers, value and arrival time travel through it."""
+    raw = (messages.where(AD.is_valid_message("value"))
+           .select(*MESSAGE_KEY, "value", "arrival_time").distinct())
+    return parse_clicks(raw)
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
