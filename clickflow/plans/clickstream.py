@@ -462,3 +462,28 @@ c AS (SELECT k, count(*) AS n FROM s GROUP BY k)
 SELECT map_from_entries(coalesce(list(struct_pack(k := k, v := n)), [])) AS counts,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS total
 FROM c"""
+
+
+def hourly_activity(actions: DataFrame) -> DataFrame:
+    """Per UTC hour of the action time: actions, distinct users and distinct sessions.
+
+    Sizes stream triggers and shows the crawler's share of load by hour.  Rows without a
+    valid time are left out.
+    """
+    t = A.action_utc()
+    rows = actions.select(F.date_trunc("hour", t).alias("hour"), "user_id", "session_id").where(
+        F.col("hour").isNotNull())
+    return rows.groupBy("hour").agg(F.count(F.lit(1)).alias("actions"),
+                                    F.count_distinct("user_id").alias("users"),
+                                    F.count_distinct("session_id").alias("sessions"))
+
+
+def run_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_activity(_actions(spark, data_dir))
+
+
+HOURLY_ACTIVITY_SQL = """
+WITH a AS (SELECT date_trunc('hour', timezone('UTC', try_strptime(action_time, '%Y-%m-%d %H:%M:%S'))) AS hour,
+                  user_id, session_id FROM user_actions)
+SELECT hour, count(*) AS actions, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM a WHERE hour IS NOT NULL GROUP BY hour"""

@@ -33,6 +33,7 @@ JOBS = [
     ("clickflow.plans.clickstream", "run_actions_left_city", "ACTIONS_LEFT_CITY_SQL"),
     ("clickflow.plans.clickstream", "run_city_lookup_default", "CITY_LOOKUP_DEFAULT_SQL"),
     ("clickflow.plans.clickstream", "run_actions_with_profiles", "ACTIONS_WITH_PROFILES_SQL"),
+    ("clickflow.plans.clickstream", "run_hourly_activity", "HOURLY_ACTIVITY_SQL"),
     ("clickflow.plans.products", "run_area_top_products", "AREA_TOP_PRODUCTS_SQL"),
     ("clickflow.plans.products", "run_area_top_products_remark", "AREA_TOP_PRODUCTS_REMARK_SQL"),
     ("clickflow.plans.products", "run_group_products_by_initial", "GROUP_PRODUCTS_BY_INITIAL_SQL"),
