@@ -6,10 +6,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions import weblog as WL
+from clickflow.operators.slices import with_position
 from clickflow.sources.tables import read_table
 
 
@@ -72,15 +73,15 @@ def sort_product_ids_numeric(lines: DataFrame) -> DataFrame:
     """Distinct product ids from ``/product/<digits>`` URLs, ranked by numeric value desc.
 
     Ids are compared as decimal numbers (``11`` before ``2``), then as text for equal
-    values such as ``07`` and ``7``.  The distinct ids are few; the final numbering
-    runs over them only.
+    values such as ``07`` and ``7``.  Positions are numbered in a distributed way
+    (range partitioning plus per-partition offsets), never in one task.
     """
     url = WL.field("value", 6)
     ids = (lines.where((WL.n_fields() >= 7) & url.rlike(r"^/product/[0-9]+\z"))
            .select(F.substring(url, 10, 1 << 30).alias("product_id")).distinct())
-    num = F.col("product_id").cast("decimal(38,0)")
-    order = [num.desc(), F.col("product_id").asc()]
-    return ids.select("product_id", F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"))
+    keyed = ids.withColumn("__num", F.col("product_id").cast("decimal(38,0)"))
+    ranked = with_position(keyed, [F.col("__num").desc(), F.col("product_id").asc()], "__pos")
+    return ranked.select("product_id", (F.col("__pos") + 1).cast("int").alias("position"))
 
 
 def run_sort_product_ids_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
