@@ -28,12 +28,8 @@ TREND_WINDOW_MS = 60_000
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, topic_partition, msg_offset).
-
-    Redelivered copies of a message repeat the whole row, so a plain ``distinct``
-    (hash aggregation on the row) removes them without a sort-based ``first()``.
-    """
-    return messages.distinct()
+    """One row per (topic, topic_partition, msg_offset); copies are partially merged per task."""
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:
@@ -49,11 +45,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def valid_clicks(messages: DataFrame) -> DataFrame:
-    """Distinct valid messages as click rows: invalid values are dropped before the dedupe
-    shuffle, and only the identifiers, value and arrival time travel through it."""
+    """Distinct valid messages as click rows.
+
+    Copies of a message repeat its whole row, so invalid values can be dropped before
+    the dedupe shuffle; only the identifiers, value and arrival time travel through it.
+    """
     raw = (messages.where(AD.is_valid_message("value"))
-           .select(*MESSAGE_KEY, "value", "arrival_time").distinct())
-    return parse_clicks(raw)
+           .select(*MESSAGE_KEY, "value", "arrival_time"))
+    return parse_clicks(dedupe_messages(raw))
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
