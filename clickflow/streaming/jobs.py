@@ -86,8 +86,23 @@ BLACKLIST_SCHEMAS = {
 }
 
 
+BLACKLIST_PARTITIONS = {"counts": ["dt"]}
+COMPACT_EVERY = 50
+
+
+def blacklist_log(spark, state: str) -> BatchLog:
+    """The blacklist's state: banned users and per-batch count deltas partitioned by day."""
+    return BatchLog(spark, state, BLACKLIST_SCHEMAS, BLACKLIST_PARTITIONS)
+
+
+def _compact_blacklist(log: BatchLog, batch_id: int) -> None:
+    keys = ["dt", "user_id", "ad_id"]
+    log.compact("counts", batch_id, lambda rows: rows.groupBy(*keys).agg(F.sum("clicks").alias("clicks")))
+    log.compact("bans", batch_id, lambda rows: rows.select("user_id").distinct())
+
+
 def blacklist_batch(log: BatchLog, clicks: DataFrame, external: DataFrame, batch_id: int,
-                    threshold: int = ads.BAN_THRESHOLD) -> None:
+                    threshold: int = ads.BAN_THRESHOLD, compact_every: int = COMPACT_EVERY) -> None:
     """Apply one micro-batch of clicks to the blacklist and the stored daily counts.
 
     1. Users on the stored or external list as it stands before the batch are ignored.
@@ -95,7 +110,10 @@ def blacklist_batch(log: BatchLog, clicks: DataFrame, external: DataFrame, batch
     3. A batch count of at least ``threshold`` bans the user and is not stored.
     4. Other counts are added to the stored ones; a total of at least ``threshold``
        bans the user.
-    Both tables are written under the batch id and committed together.
+    Both tables are written under the batch id and committed together.  Every
+    ``compact_every`` batches the state is compacted, so a batch reads one snapshot
+    and at most ``compact_every`` later batch folders, and only the touched days'
+    partitions of them.
     """
     if log.is_committed(batch_id):
         return
@@ -115,13 +133,14 @@ def blacklist_batch(log: BatchLog, clicks: DataFrame, external: DataFrame, batch
     log.write("counts", rest.select(*keys, F.col("n").alias("clicks")), batch_id)
     log.commit(batch_id)
     n.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _compact_blacklist(log, batch_id)
 
 
 def blacklist(clicks: DataFrame, external: Callable[[], DataFrame], state: str, checkpoint: str,
               threshold: int = ads.BAN_THRESHOLD, trigger: dict | None = None) -> StreamingQuery:
     """The streaming blacklist: ``external`` is re-read every micro-batch."""
-    spark = clicks.sparkSession
-    log = BatchLog(spark, state, BLACKLIST_SCHEMAS)
+    log = blacklist_log(clicks.sparkSession, state)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         blacklist_batch(log, batch, external(), batch_id, threshold)
@@ -130,7 +149,7 @@ def blacklist(clicks: DataFrame, external: Callable[[], DataFrame], state: str,
 
 def blacklist_result(spark, state: str, external: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(blacklist with source, stored daily counts) as committed in ``state``."""
-    log = BatchLog(spark, state, BLACKLIST_SCHEMAS)
+    log = blacklist_log(spark, state)
     ext = external.select("user_id").distinct()
     stream = log.read("bans").select("user_id").distinct().join(ext, "user_id", "left_anti")
     bans = (ext.withColumn("source", F.lit("external"))

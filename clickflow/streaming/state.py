@@ -5,6 +5,12 @@ folder, so a retried batch leaves one copy) and, after all its folders are writt
 appends ``b`` to ``<root>/_commits``.  Readers see only committed batches, so a batch
 that failed half-way is invisible, and a batch already committed can be skipped when
 it is delivered again.  Nothing is ever rewritten in place.
+
+So that readers do not scan the whole history, a table can be compacted: its merged
+state up to batch ``s`` is written to ``<root>/<name>__snapshot/batch_id=<s>`` and
+recorded in ``<root>/_snapshots``.  A read then takes the latest recorded snapshot plus
+the committed batches after it.  A snapshot that was not recorded is ignored, so a
+failure while compacting never changes what readers see.
 """
 
 from __future__ import annotations
@@ -18,10 +24,12 @@ from pyspark.sql import types as T
 class BatchLog:
     """Per-batch folders of several named tables with one shared commit log."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 partitions: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.partitions = partitions or {}
 
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -37,25 +45,66 @@ class BatchLog:
     def is_committed(self, batch_id: int) -> bool:
         return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def _write(self, df: DataFrame, name: str, path: str) -> None:
         cols = [f.name for f in self.schemas[name].fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        writer = df.select(*cols).write.mode("overwrite")
+        if self.partitions.get(name):
+            writer = writer.partitionBy(*self.partitions[name])
+        writer.parquet(path)
+
+    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        self._write(df, name, f"{self.root}/{name}/batch_id={batch_id}")
 
     def commit(self, batch_id: int) -> None:
         (self.spark.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1)
          .write.mode("append").json(self._commits_path()))
 
+    def _full_schema(self, name: str) -> T.StructType:
+        return T.StructType(list(self.schemas[name].fields) + [T.StructField("batch_id", T.LongType())])
+
+    def _read_folder(self, name: str, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._full_schema(name)).parquet(path)
+        except AnalysisException:
+            return None
+
+    def latest_snapshot(self, name: str, before: int | None = None) -> int | None:
+        """The latest recorded snapshot of ``name`` (below ``before`` if given)."""
+        try:
+            snaps = self.spark.read.schema("name string, batch_id long").json(f"{self.root}/_snapshots")
+        except AnalysisException:
+            return None
+        snaps = snaps.where(F.col("name") == name)
+        if before is not None:
+            snaps = snaps.where(F.col("batch_id") < before)
+        return snaps.agg(F.max("batch_id")).first()[0]
+
     def read(self, name: str, before: int | None = None) -> DataFrame:
-        """Rows of ``name`` from committed batches (only those below ``before`` if given),
-        with their ``batch_id``."""
-        schema = self.schemas[name]
+        """Rows of ``name`` as of the committed batches (below ``before`` if given), with
+        their ``batch_id``: the latest snapshot's rows plus the batches after it."""
         commits = self.commits()
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        try:
-            rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+        snap = self.latest_snapshot(name, before)
+        rows = self._read_folder(name, f"{self.root}/{name}")
+        if rows is None:
+            rows = self.spark.createDataFrame([], self._full_schema(name))
+        if snap is not None:
+            commits = commits.where(F.col("batch_id") > snap)
         # The commit list is one row per batch; the semi join also prunes batch folders.
-        return rows.join(F.broadcast(commits), "batch_id", "left_semi")
+        rows = rows.join(F.broadcast(commits), "batch_id", "left_semi")
+        if snap is not None:
+            base = self._read_folder(name, f"{self.root}/{name}__snapshot").where(F.col("batch_id") == snap)
+            rows = base.unionByName(rows)
+        return rows
+
+    def compact(self, name: str, batch_id: int, merge) -> None:
+        """Write ``merge(rows up to batch_id)`` as the snapshot at ``batch_id`` and record it.
+
+        ``merge`` maps the rows of ``name`` (with ``batch_id``) to the same columns
+        without ``batch_id``: a sum per key, the latest value per key, distinct keys.
+        """
+        state = merge(self.read(name, before=batch_id + 1))
+        self._write(state, name, f"{self.root}/{name}__snapshot/batch_id={batch_id}")
+        (self.spark.createDataFrame([(name, int(batch_id))], "name string, batch_id long").coalesce(1)
+         .write.mode("append").json(f"{self.root}/_snapshots"))

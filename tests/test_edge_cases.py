@@ -17,8 +17,7 @@ from clickflow.operators.sequence import next_in_sequence
 from clickflow.plans import ads, clickstream, products
 from clickflow.plans.ingest import split_action_lines
 from clickflow.sources.tables import USER_ACTIONS
-from clickflow.streaming.jobs import BLACKLIST_SCHEMAS, blacklist_batch, blacklist_result
-from clickflow.streaming.state import BatchLog
+from clickflow.streaming.jobs import blacklist_batch, blacklist_log, blacklist_result
 
 NULL = "null"
 
@@ -193,7 +192,7 @@ def _clicks(spark, user, ad, n, day="2024-03-04"):
     ([29], False, 29),
 ])
 def test_blacklist_rules(spark, tmp_path, batches, banned, stored):
-    log = BatchLog(spark, str(tmp_path / "state"), BLACKLIST_SCHEMAS)
+    log = blacklist_log(spark, str(tmp_path / "state"))
     external = spark.createDataFrame([], "user_id long")
     for b, n in enumerate(batches):
         blacklist_batch(log, _clicks(spark, 1, 1, n), external, b)
@@ -204,7 +203,7 @@ def test_blacklist_rules(spark, tmp_path, batches, banned, stored):
 
 
 def test_blacklist_counts_days_and_ads_apart_and_ignores_repeats(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "state"), BLACKLIST_SCHEMAS)
+    log = blacklist_log(spark, str(tmp_path / "state"))
     external = spark.createDataFrame([], "user_id long")
     day2 = _clicks(spark, 1, 1, 29, "2024-03-05")
     blacklist_batch(log, _clicks(spark, 1, 1, 29).unionByName(_clicks(spark, 1, 2, 29)), external, 0)
@@ -214,14 +213,16 @@ def test_blacklist_counts_days_and_ads_apart_and_ignores_repeats(spark, tmp_path
     assert bans.count() == 0 and sorted(r.clicks for r in counts.collect()) == [29, 29, 29]
 
 
-def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path, compact_every):
     rng = random.Random(3)
     rows = [(b, "2024-03-04", rng.randint(1, 4), rng.randint(1, 2)) for b in range(5) for _ in range(40)]
     clicks = spark.createDataFrame(rows, "batch long, dt string, user_id long, ad_id long")
     external = spark.createDataFrame([(4,)], "user_id long")
-    log = BatchLog(spark, str(tmp_path / "state"), BLACKLIST_SCHEMAS)
+    log = blacklist_log(spark, str(tmp_path / "state"))
     for b in range(5):
-        blacklist_batch(log, clicks.where(F.col("batch") == b), external, b, threshold=8)
+        blacklist_batch(log, clicks.where(F.col("batch") == b), external, b, threshold=8,
+                        compact_every=compact_every)
     _, counts = blacklist_result(spark, str(tmp_path / "state"), external)
     want, _ = ads.user_daily_counts_by_batches(clicks, external, threshold=8)
     assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
