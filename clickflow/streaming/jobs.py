@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions import actions as A
+from clickflow.functions import ads as AD
 from clickflow.operators import upsert
 from clickflow.plans import ads
 from clickflow.plans.text import word_count
@@ -262,3 +263,47 @@ def replay_batches(messages: DataFrame, out: str, checkpoint: str, trigger: dict
         (clicks.select("topic_partition", "msg_offset", "user_id", "ad_id", "event_time")
          .write.mode("overwrite").parquet(_per_batch_folder(out, batch_id)))
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
+
+
+# ---------------------------------------------------------------- event-time watermark with a side output
+
+LATE_SCHEMAS = {
+    "marks": T.StructType([T.StructField("max_event_ms", T.LongType())]),
+    "totals": T.StructType([T.StructField("dt", T.StringType()), T.StructField("ad_id", T.LongType()),
+                            T.StructField("clicks", T.LongType()), T.StructField("late_dropped", T.LongType())]),
+}
+
+
+def late_totals_batch(log: BatchLog, clicks: DataFrame, batch_id: int, delay_ms: int = 10 * 60 * 1000) -> None:
+    """Count one micro-batch per (dt, ad) against the watermark of the batches before it.
+
+    The watermark is the largest event time of earlier batches minus ``delay_ms``; rows
+    earlier than it are dropped from ``clicks`` and counted in ``late_dropped``.  The
+    batch's largest event time is stored for the next batch; both are committed together.
+    """
+    if log.is_committed(batch_id):
+        return
+    prev = log.read("marks").agg(F.max("max_event_ms")).first()[0]
+    ms = AD.event_ms("event_time")
+    late = F.lit(False) if prev is None else F.coalesce(ms < F.lit(prev - delay_ms), F.lit(False))
+    counted = (clicks.withColumn("__late", late).groupBy("dt", "ad_id").agg(
+        F.count_if(~F.col("__late")).alias("clicks"), F.count_if(F.col("__late")).alias("late_dropped")))
+    log.write("totals", counted, batch_id)
+    log.write("marks", clicks.agg(F.max(ms).alias("max_event_ms")), batch_id)
+    log.commit(batch_id)
+
+
+def late_daily_totals(clicks: DataFrame, state: str, checkpoint: str, delay_ms: int = 10 * 60 * 1000,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Daily clicks per ad with an event-time watermark; dropped rows are counted, not lost."""
+    log = BatchLog(clicks.sparkSession, state, LATE_SCHEMAS)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        late_totals_batch(log, batch, batch_id, delay_ms)
+    return _writer(clicks, checkpoint, trigger).foreachBatch(run).start()
+
+
+def late_daily_totals_result(spark, state: str) -> DataFrame:
+    rows = BatchLog(spark, state, LATE_SCHEMAS).read("totals")
+    return rows.groupBy("dt", "ad_id").agg(F.sum("clicks").alias("clicks"),
+                                           F.sum("late_dropped").alias("late_dropped"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.ads import is_valid_message
 from clickflow.operators import slices as S
 from clickflow.operators.aggregates import count_map, integer_mean, share_remark
 from clickflow.operators.relational import cogroup, subtract_rows
@@ -100,7 +101,7 @@ def test_message_validation(spark):
     values = ["1709510400000 a b 7 9", "1709510400000 a b 7", "1709510400000  a b 7 9",
               "1709510400000 a b 7 ad9", "", None, "1709510400000 a b 7 9\n", "1709510400000  b 7 9"]
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    flags = [r[0] for r in df.select(ads.AD.is_valid_message("value")).collect()]
+    flags = [r[0] for r in df.select(is_valid_message("value")).collect()]
     assert flags == [True, False, False, False, False, False, False, True]
 
 
@@ -236,3 +237,21 @@ def test_hot_category_plan_stays_in_the_jvm(spark, small_dir):
         clickstream.run_hot_categories(spark, small_dir).explain()
     plan = buf.getvalue()
     assert "Python" not in plan and "TakeOrderedAndProject" in plan
+
+
+def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path):
+    from clickflow.streaming.jobs import LATE_SCHEMAS, late_daily_totals_result, late_totals_batch
+    from clickflow.streaming.state import BatchLog
+    base = dt.datetime(2024, 3, 4, 23, 50, tzinfo=dt.timezone.utc)
+    # (batch, minutes after base) -- batch 2 carries messages 20 and 5 minutes late.
+    rows = [(0, 0), (0, 5), (1, 30), (1, 31), (2, 10), (2, 28), (2, 35), (3, 2)]
+    clicks = spark.createDataFrame(
+        [(b, base + dt.timedelta(minutes=m), 7) for b, m in rows],
+        "batch long, event_time timestamp, ad_id long").withColumn("dt", F.date_format("event_time", "yyyy-MM-dd"))
+    log = BatchLog(spark, str(tmp_path / "late"), LATE_SCHEMAS)
+    for b in range(4):
+        late_totals_batch(log, clicks.where(F.col("batch") == b), b)
+    got = sorted(late_daily_totals_result(spark, str(tmp_path / "late")).collect())
+    want = sorted(ads.late_daily_totals(clicks).select("dt", "ad_id", "clicks", "late_dropped").collect())
+    assert got == want
+    assert sum(r.late_dropped for r in got) == 2
