@@ -30,8 +30,8 @@ def _list_ok(c: Column) -> Column:
     return (c == F.lit(A.NO_LIST)) | F.forall(elems, lambda e: e.rlike(INTEGER) & e.try_cast("bigint").isNotNull())
 
 
-def split_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed actions, invalid lines with their original text)."""
+def _tag_action_lines(lines: DataFrame) -> DataFrame:
+    """Each line with ``valid`` and, for valid lines, its 13 typed fields; invalid lines keep ``raw``."""
     stripped = F.regexp_replace(F.regexp_replace("value", r"^[ \t\r]+", ""), r"[ \t\r_]+\z", "")
     p = F.split(stripped, "_", -1)
     f = [F.get(p, i) for i in range(13)]
@@ -43,42 +43,62 @@ def split_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
              & f[4].rlike(TIME) & time.isNotNull()
              & _int_ok(f[1]) & _int_ok(f[3]) & _int_ok(f[6]) & _int_ok(f[7]) & _int_ok(f[12])
              & _list_ok(f[8]) & _list_ok(f[9]) & _list_ok(f[10]) & _list_ok(f[11]))
-    tagged = lines.select("value", F.coalesce(valid, F.lit(False)).alias("__ok"), p.alias("__p"))
+    tagged = lines.select("value", F.coalesce(valid, F.lit(False)).alias("valid"), p.alias("__p"))
+
+    def typed(c: Column) -> Column:
+        return F.when(F.col("valid"), c)
 
     def click(i: int) -> Column:
         v = F.get("__p", i).cast("bigint")
-        return F.when(v != F.lit(A.NO_CLICK), v)
+        return typed(F.when(v != F.lit(A.NO_CLICK), v))
 
     def ids(i: int) -> Column:
-        return A.id_list_or_null(F.get("__p", i))
+        return typed(A.id_list_or_null(F.get("__p", i)))
 
     kw = F.get("__p", 5)
-    typed = tagged.where("__ok").select(
-        F.to_date(F.get("__p", 0), "yyyy-MM-dd").alias("date"),
-        F.get("__p", 1).cast("bigint").alias("user_id"),
-        F.get("__p", 2).alias("session_id"),
-        F.get("__p", 3).cast("bigint").alias("page_id"),
-        F.to_timestamp(F.get("__p", 4), "yyyy-MM-dd HH:mm:ss").alias("action_time"),
-        F.when(kw != F.lit(A.NO_LIST), kw).alias("search_keyword"),
+    return tagged.select(
+        typed(F.to_date(F.get("__p", 0), "yyyy-MM-dd")).alias("date"),
+        typed(F.get("__p", 1).cast("bigint")).alias("user_id"),
+        typed(F.get("__p", 2)).alias("session_id"),
+        typed(F.get("__p", 3).cast("bigint")).alias("page_id"),
+        typed(F.to_timestamp(F.get("__p", 4), "yyyy-MM-dd HH:mm:ss")).alias("action_time"),
+        typed(F.when(kw != F.lit(A.NO_LIST), kw)).alias("search_keyword"),
         click(6).alias("click_category_id"), click(7).alias("click_product_id"),
         ids(8).alias("order_category_ids"), ids(9).alias("order_product_ids"),
         ids(10).alias("pay_category_ids"), ids(11).alias("pay_product_ids"),
-        F.get("__p", 12).cast("bigint").alias("city_id"))
-    bad = tagged.where(~F.col("__ok")).select("value")
-    return typed, bad
+        typed(F.get("__p", 12).cast("bigint")).alias("city_id"),
+        F.when(~F.col("valid"), F.col("value")).alias("raw"),
+        "valid")
+
 
+TYPED_COLUMNS = [f.name for f in TYPED_ACTIONS.fields]
 
-def ingest_action_lines(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
-    """Write the typed table to ``out`` and invalid lines to ``quarantine``; read the table back."""
-    typed, bad = split_action_lines(lines)
-    typed.write.mode("overwrite").parquet(out)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return lines.sparkSession.read.schema(TYPED_ACTIONS).parquet(out)
+
+def split_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed actions, invalid lines with their original text in ``value``)."""
+    tagged = _tag_action_lines(lines)
+    return (tagged.where("valid").select(*TYPED_COLUMNS),
+            tagged.where(~F.col("valid")).select(F.col("raw").alias("value")))
+
+
+def ingest_action_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse and write the lines in one pass; return (typed table, quarantine) read back.
+
+    One write, partitioned by ``valid``: ``valid=true`` holds the typed table and
+    ``valid=false`` the quarantined lines' text, so the input is read and parsed once.
+    """
+    _tag_action_lines(lines).write.mode("overwrite").partitionBy("valid").parquet(out)
+    back = lines.sparkSession.read.parquet(out)
+    # Partition values come back as text; the filter prunes to one folder.
+    ok = F.col("valid").cast("string") == F.lit("true")
+    typed = back.where(ok).select(*[F.col(f.name).cast(f.dataType) for f in TYPED_ACTIONS.fields])
+    bad = back.where(~ok).select(F.col("raw").alias("value"))
+    return typed, bad
 
 
 def run_ingest_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "action_log")
-    return ingest_action_lines(lines, work_dir(spark, "actions-typed"), work_dir(spark, "actions-bad"))
+    typed, _ = ingest_action_lines(read_table(spark, data_dir, "action_log"), work_dir(spark, "actions"))
+    return typed
 
 
 def _duck_int(x: str) -> str:
