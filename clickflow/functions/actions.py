@@ -47,11 +47,11 @@ def id_list(col: str | Column) -> Column:
     """Comma list to ``array<bigint>``: elements trimmed, empty and non-integer ones skipped.
 
     NULL stays NULL; the text 'null' and an empty text give an empty array.  Element
-    order and repeats are kept.
+    order and repeats are kept.  Built from ``split``, an array cast and
+    ``array_compact`` so it runs in generated code (no lambda functions).
     """
-    parts = F.split(_c(col), ",")
-    return F.filter(F.transform(parts, lambda e: F.trim(e).try_cast("bigint")),
-                    lambda e: e.isNotNull())
+    parts = F.split(F.trim(_c(col)), " *, *")
+    return F.array_compact(parts.try_cast("array<bigint>"))
 
 
 def id_list_or_null(col: str | Column) -> Column:

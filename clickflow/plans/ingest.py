@@ -25,9 +25,19 @@ def _int_ok(c: Column) -> Column:
     return c.rlike(INTEGER) & c.try_cast("bigint").isNotNull()
 
 
+# A list field: 'null', or comma-separated integers with optional spaces and empty elements.
+LIST = r"^(null|( *-?[0-9]+ *)?(,( *-?[0-9]+ *)?)*)\z"
+
+
 def _list_ok(c: Column) -> Column:
+    """A list field is 'null' or a comma list of integers (elements trimmed, empty skipped).
+
+    The pattern decides alone unless an element has 19 or more digits; only then are the
+    elements cast to check that they fit 64 bits.
+    """
     elems = F.filter(F.transform(F.split(c, ","), lambda e: F.trim(e)), lambda e: e != F.lit(""))
-    return (c == F.lit(A.NO_LIST)) | F.forall(elems, lambda e: e.rlike(INTEGER) & e.try_cast("bigint").isNotNull())
+    fits = F.forall(elems, lambda e: e.try_cast("bigint").isNotNull())
+    return c.rlike(LIST) & F.when(c.rlike("[0-9]{19}"), fits).otherwise(F.lit(True))
 
 
 def _tag_action_lines(lines: DataFrame) -> DataFrame:
