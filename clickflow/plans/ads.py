@@ -422,3 +422,25 @@ def run_intersect_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INTERSECT_USERS_SQL = f"""
 SELECT user_id FROM user_actions INTERSECT SELECT user_id FROM ({D.VALID_CLICKS})"""
+
+
+def ad_daily_reach(clicks: DataFrame) -> DataFrame:
+    """Per UTC day and ad: valid clicks, distinct clicking users and clicks per user.
+
+    A high clicks-per-user ratio on an ad flags the bursts the blacklist is built for.
+    The distinct count aggregates (dt, ad, user) partially first, so a hot ad's users
+    are merged before the shuffle.
+    """
+    return (clicks.groupBy("dt", "ad_id")
+            .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
+            .withColumn("clicks_per_user", F.col("clicks") / F.col("users")))
+
+
+def run_ad_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_daily_reach(_clicks(spark, data_dir))
+
+
+AD_DAILY_REACH_SQL = f"""
+SELECT strftime(event_time, '%Y-%m-%d') AS dt, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users,
+       count(*) / count(DISTINCT user_id) AS clicks_per_user
+FROM ({D.VALID_CLICKS}) GROUP BY ALL"""
