@@ -81,3 +81,40 @@ def test_batch_folders_are_replaced_on_retry(spark, tmp_path):
         df.write.mode("overwrite").parquet(f"{out}/batch_id=0")
     assert spark.read.parquet(out).count() == 1
     assert spark.read.parquet(out).select(F.col("batch_id")).first()[0] == 0
+
+
+def test_stream_windows_and_join_equal_batch_forms(spark, tmp_path):
+    from clickflow.sources.tables import USER_ACTIONS
+    src, asrc = str(tmp_path / "src"), str(tmp_path / "asrc")
+    msgs = [(f"{1709546400000 + 1000 * k} north c1 {5 + k % 2} {k % 3}", k, k) for k in range(20)]
+    _drop(spark, _messages(spark, msgs[:10]), src, 0)
+    _drop(spark, _messages(spark, msgs[10:]), src, 1)
+    # Made-up actions of users 5 and 6 at the same seconds as some clicks.
+    acts = [("2024-03-04", 5 + k % 2, f"s{k}", k, f"2024-03-04 10:00:{k:02d}", "null", -1, -1,
+             "null", "null", "null", "null", 1) for k in range(0, 20, 4)]
+    _drop(spark, spark.createDataFrame(acts, USER_ACTIONS), asrc, 0)
+    batch_clicks = ads.parse_clicks(_messages(spark, msgs))
+
+    def final_complete(df, name):
+        out = str(tmp_path / name)
+
+        def keep(batch, batch_id):
+            batch.write.mode("overwrite").parquet(out)
+        (df.writeStream.option("checkpointLocation", str(tmp_path / f"{name}-ckpt"))
+         .outputMode("complete").trigger(availableNow=True).foreachBatch(keep).start().awaitTermination())
+        return spark.read.parquet(out)
+
+    stream_clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
+    for name, fn in (("tumbling", ads.tumbling_counts), ("sliding", ads.sliding_counts)):
+        got = sorted(final_complete(fn(stream_clicks), name).collect())
+        assert got == sorted(fn(batch_clicks).collect())
+
+    stream_actions = _replay(spark, asrc, USER_ACTIONS)
+    joined = ads.join_ads_actions(stream_clicks, stream_actions)
+    out = str(tmp_path / "joined")
+    (joined.writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", str(tmp_path / "join-ckpt")).trigger(availableNow=True)
+     .start().awaitTermination())
+    want = ads.join_ads_actions(batch_clicks, spark.createDataFrame(acts, USER_ACTIONS))
+    assert sorted(spark.read.parquet(out).collect()) == sorted(want.collect())
+    assert want.count() > 0
