@@ -88,6 +88,7 @@ def test_area_ranks_keep_ties_and_remark_format(spark):
 
 
 def test_top_ads_cut_ties(spark):
+    # Made-up ad messages.
     rows = [(f"{1709510400000 + i} north c {i} {ad}",) for ad, n in [(1, 5), (2, 4), (3, 3), (4, 3)]
             for i in range(n)]
     msgs = spark.createDataFrame([(v, "t", 0, k, dt.datetime(2024, 3, 4)) for k, (v,) in enumerate(rows)],
@@ -98,6 +99,7 @@ def test_top_ads_cut_ties(spark):
 
 
 def test_message_validation(spark):
+    # Made-up messages, several deliberately malformed.
     values = ["1709510400000 a b 7 9", "1709510400000 a b 7", "1709510400000  a b 7 9",
               "1709510400000 a b 7 ad9", "", None, "1709510400000 a b 7 9\n", "1709510400000  b 7 9"]
     df = spark.createDataFrame([(v,) for v in values], "value string")
@@ -169,6 +171,7 @@ def test_trend_json_orders_across_the_hour(spark):
 
 
 def test_ingest_sets_bad_lines_aside(spark):
+    # Made-up action lines; the last three are deliberately broken.
     good = "2024-03-04_5_s_3_2024-03-04 10:00:00_null_-1_-1_1, 2,_null_null_null_7_"
     short = "2024-03-04_5_s_3_2024-03-04 10:00:00_null_-1_-1_null_null_null_7"
     bad_time = "2024-03-04_5_s_3_2024-02-30 10:00:00_null_-1_-1_null_null_null_null_7"
