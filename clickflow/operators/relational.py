@@ -85,3 +85,31 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, default,
     d = dim.select(F.col(key), F.col(value).alias("__lookup"))
     joined = df.join(bounded_broadcast(d, max_rows), key, "left")
     return joined.withColumn(out or value, F.coalesce(F.col("__lookup"), F.lit(default))).drop("__lookup")
+
+
+# A key is hot when one side holds at least this many of its rows.
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = 32) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``key``, spreading hot keys of ``big`` over ``salts`` tasks.
+
+    Hot keys are those with at least ``hot_rows`` rows in ``big``, found with a partial
+    aggregate; there are at most ``rows / hot_rows`` of them, so their list is broadcast.
+    Rows of a hot key get a salt from a hash of the whole row (deterministic, so a
+    retried task salts the same way); the ``small`` rows of hot keys are copied once
+    per salt.  Other keys keep salt 0.  ``how`` is ``inner`` or ``left`` (``big`` kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+           .where(F.col("__n") >= hot_rows).select(key, F.lit(True).alias("__hot")))
+    hot = F.broadcast(hot)
+    b = big.join(hot, key, "left").withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int")).drop("__hot")
+    s = small.join(hot, key, "left").withColumn(
+        "__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                            .otherwise(F.array(F.lit(0))))).drop("__hot")
+    return b.join(s, [key, "__salt"], how).drop("__salt")

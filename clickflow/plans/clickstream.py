@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
 from clickflow.operators.aggregates import count_map
-from clickflow.operators.relational import bounded_broadcast
+from clickflow.operators.relational import DEFAULT_HOT_ROWS, bounded_broadcast, salted_join
 from clickflow.operators.sequence import next_in_sequence
 from clickflow.operators.topk import top_k, top_k_per_group
 from clickflow.plans import duck as D
@@ -434,14 +434,15 @@ FROM user_actions a LEFT JOIN city_info c ON a.city_id = c.city_id
 GROUP BY a.city_id, c.area"""
 
 
-def actions_with_profiles(actions: DataFrame, profiles: DataFrame) -> DataFrame:
+def actions_with_profiles(actions: DataFrame, profiles: DataFrame,
+                          hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Inner join by user: a user with k profile rows has each action repeated k times.
 
-    A shuffle join on ``user_id``; adaptive execution splits the crawler's skewed
-    partition (inner joins allow splitting either side).
+    A shuffle join on ``user_id`` in which users with at least ``hot_rows`` actions (a
+    crawler) are salted over several tasks; adaptive execution may split further.
     """
-    return (actions.select("session_id", "action_time", "user_id")
-            .join(profiles.select("user_id", "username", "age"), "user_id")
+    return (salted_join(actions.select("session_id", "action_time", "user_id"),
+                        profiles.select("user_id", "username", "age"), "user_id", "inner", hot_rows)
             .select("session_id", "action_time", "user_id", "username", "age"))
 
 
