@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickflow.session import ensure_utc
+
 # The 13-field user action table, with the raw text sentinels it arrives with.
 USER_ACTIONS = T.StructType([
     T.StructField("date", T.StringType()),
@@ -106,7 +108,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Times in these tables are UTC, and days, hours and ``mm:ss`` labels are UTC, so the
+    reader pins the session time zone to UTC before any job builds on the table.
+    """
+    ensure_utc(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
