@@ -195,6 +195,15 @@ def run_ad_trend_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_json(click_trend(_clicks(spark, data_dir)))
 
 
+AD_TREND_JSON_SQL = f"""
+WITH b AS (SELECT event_ms // 10000 * 10000 AS bucket_ms, count(*) AS clicks FROM ({D.VALID_CLICKS}) GROUP BY 1),
+t AS (SELECT bucket_ms + 10000 * j AS window_end_ms, bucket_ms, clicks FROM b, range(1, 7) t(j))
+SELECT window_end_ms,
+       CAST(to_json(list({{'xtime': strftime(make_timestamp(bucket_ms * 1000), '%M:%S'),
+                          'yval': CAST(clicks AS VARCHAR)}} ORDER BY bucket_ms)) AS VARCHAR) AS payload
+FROM t GROUP BY window_end_ms"""
+
+
 # ---------------------------------------------------------------- stream windows, batch form
 
 def tumbling_counts(clicks: DataFrame, length: str = "6 seconds") -> DataFrame:

@@ -44,6 +44,7 @@ JOBS = [
     ("clickflow.plans.ads", "run_top_ads_per_province", "TOP_ADS_PER_PROVINCE_SQL"),
     ("clickflow.plans.ads", "run_ad_geo_daily_counts_table", "AD_GEO_DAILY_COUNTS_SQL"),
     ("clickflow.plans.ads", "run_ad_click_trend", "AD_CLICK_TREND_SQL"),
+    ("clickflow.plans.ads", "run_ad_trend_json", "AD_TREND_JSON_SQL"),
     ("clickflow.plans.ads", "run_stream_tumbling_ad_counts", "STREAM_TUMBLING_AD_COUNTS_SQL"),
     ("clickflow.plans.ads", "run_stream_sliding_ad_counts", "STREAM_SLIDING_AD_COUNTS_SQL"),
     ("clickflow.plans.ads", "run_stream_join_ads_actions", "STREAM_JOIN_ADS_ACTIONS_SQL"),
