@@ -27,6 +27,29 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- category rankings
 
+def category_events(actions: DataFrame, independent: bool = False) -> DataFrame:
+    """Rows of (category_id, kind) that action rows contribute to category counts.
+
+    First-match counting (the default): a click counts only as a click; otherwise an
+    order gives one entry per order element; otherwise a payment one per pay element.
+    Independent counting lets one row be a click, an order and a payment at once.
+    Each row offers up to three tagged texts, and the texts are split and exploded
+    with plain generators, so the whole pipeline stays in generated code.
+    """
+    c, o, p = A.is_click(), A.is_order(), A.is_pay()
+    if not independent:
+        o, p = o & ~c, p & ~c & ~A.is_order()
+    offers = F.array(
+        F.struct(F.lit(A.KIND_CLICK).alias("kind"),
+                 F.when(c, F.col("click_category_id").cast("string")).alias("raw")),
+        F.struct(F.lit(A.KIND_ORDER).alias("kind"), F.when(o, F.col("order_category_ids")).alias("raw")),
+        F.struct(F.lit(A.KIND_PAY).alias("kind"), F.when(p, F.col("pay_category_ids")).alias("raw")))
+    return (actions.select(F.inline(offers)).where(F.col("raw").isNotNull())
+            .select("kind", F.explode(F.split("raw", ",")).alias("e"))
+            .select(F.trim("e").try_cast("bigint").alias("category_id"), "kind")
+            .where(F.col("category_id").isNotNull()))
+
+
 def category_counts(actions: DataFrame, independent: bool = False) -> DataFrame:
     """Per category: clicks, orders and pays, from first-match or independent counting.
 
@@ -34,7 +57,7 @@ def category_counts(actions: DataFrame, independent: bool = False) -> DataFrame:
     exploded, and counted with three conditional counts.  Spark aggregates partially
     before the shuffle, so the exchange carries one row per category per task.
     """
-    exploded = A.category_events(
+    exploded = category_events(
         actions.select("click_category_id", "order_category_ids", "pay_category_ids"), independent)
     return exploded.groupBy("category_id").agg(
         F.count_if(F.col("kind") == A.KIND_CLICK).alias("clicks"),
