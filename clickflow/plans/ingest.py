@@ -97,7 +97,7 @@ def ingest_action_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFram
     One write, partitioned by ``valid``: ``valid=true`` holds the typed table and
     ``valid=false`` the quarantined lines' text, so the input is read and parsed once.
     """
-    _tag_action_lines(lines).write.mode("overwrite").partitionBy("valid").parquet(out)
+    _tag_action_lines(lines).write.partitionBy("valid").parquet(out)
     back = lines.sparkSession.read.parquet(out)
     # Partition values come back as text; the filter prunes to one folder.
     ok = F.col("valid").cast("string") == F.lit("true")

@@ -106,10 +106,10 @@ FOLD_ALL_SLICES_SQL = "SELECT CAST(coalesce(sum(age), 0) + 50 AS BIGINT) AS resu
 def compact(df: DataFrame, path: str, files: int = 8) -> DataFrame:
     """Rewrite ``df`` into at most ``files`` Parquet files at ``path`` and read it back.
 
-    ``coalesce`` merges partitions without a shuffle; the write is an overwrite, so a
-    retried job leaves one copy.
+    ``coalesce`` merges partitions without a shuffle.  ``path`` must not exist yet: the
+    job never replaces a folder it did not make.
     """
-    df.coalesce(files).write.mode("overwrite").parquet(path)
+    df.coalesce(files).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -130,7 +130,7 @@ def route_by_rule(actions: DataFrame, path: str) -> DataFrame:
     One write with ``partitionBy(route)`` gives one folder per route; the counts are
     read back from the written folders.
     """
-    actions.withColumn("route", route()).write.mode("overwrite").partitionBy("route").parquet(path)
+    actions.withColumn("route", route()).write.partitionBy("route").parquet(path)
     back = actions.sparkSession.read.parquet(path)
     return back.groupBy(F.col("route").cast("int").alias("route")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -152,7 +152,7 @@ def partition_by_key(df: DataFrame, key: str, path: str, files: int = 16) -> Dat
     ``repartition(files, key)`` hash-partitions on the key: each task writes one file
     holding whole keys.  Reads back per key its row count and the number of files.
     """
-    df.repartition(files, key).write.mode("overwrite").parquet(path)
+    df.repartition(files, key).write.parquet(path)
     back = df.sparkSession.read.parquet(path).select(key, F.col("_metadata.file_path").alias("__f"))
     return back.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("__f").alias("files"))
 

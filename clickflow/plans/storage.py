@@ -99,7 +99,7 @@ def observed_write(actions: DataFrame, path: str) -> DataFrame:
     obs = Observation("action_totals")
     observed = actions.observe(obs, F.count(F.lit(1)).alias("rows"),
                                F.count_if(A.is_click()).alias("clicks"))
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.parquet(path)
     m = obs.get
     return actions.sparkSession.createDataFrame([(int(m["rows"]), int(m["clicks"]))], "rows bigint, clicks bigint")
 
