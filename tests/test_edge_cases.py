@@ -271,3 +271,14 @@ def test_salted_join_equals_plain_join(spark, small_dir):
         want = plain if how == "inner" else acts.join(profs, "user_id", "left")
         cols = ["user_id", "session_id", "action_time", "username", "age"]
         assert rows_of_spark(salted.select(*cols)) == rows_of_spark(want.select(*cols))
+
+
+def test_batch_blacklist_equals_reference_sql(spark, data_root):
+    from compare import assert_same, duck
+    from clickflow.sources.tables import read_table
+    data_dir = f"{data_root}/odd"
+    clicks = ads.valid_clicks(read_table(spark, data_dir, "ad_messages"))
+    bans = ads.final_blacklist(clicks, read_table(spark, data_dir, "banned_users"))
+    assert_same(bans, duck(data_dir), ads.AD_BLACKLIST_SQL)
+    geo = ads.ingest_ad_messages(read_table(spark, data_dir, "ad_messages"))
+    assert_same(geo, duck(data_dir), ads.INGEST_AD_MESSAGES_SQL)
