@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions import actions as A
 from clickflow.functions import ads as AD
 from clickflow.operators.relational import bounded_broadcast
 from clickflow.operators.topk import top_k, top_k_per_group
@@ -453,3 +454,49 @@ AD_DAILY_REACH_SQL = f"""
 SELECT strftime(event_time, '%Y-%m-%d') AS dt, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users,
        count(*) / count(DISTINCT user_id) AS clicks_per_user
 FROM ({D.VALID_CLICKS}) GROUP BY ALL"""
+
+
+def ad_click_through(clicks: DataFrame, actions: DataFrame, horizon_s: int = 86_400) -> DataFrame:
+    """Per ad: clicks, clicks followed by a shop order of the same user within ``horizon_s``
+    seconds (order time at or after the click, before click + horizon), and the rate.
+
+    The next order after each click is found without putting a user's whole history in
+    one task: inside each (user, hour) a window over clicks and orders gives the first
+    order at or after the click; a small per-(user, hour) table, with the earliest order
+    of all later hours, covers clicks whose hour has no later order.
+    """
+    c = clicks.select("ad_id", "user_id", F.col("event_time").alias("t"), F.lit(0).alias("kind"))
+    o = (actions.where(A.is_order())
+         .select(F.lit(None).cast("bigint").alias("ad_id"), "user_id", A.action_utc().alias("t"),
+                 F.lit(1).alias("kind"))
+         .where(F.col("t").isNotNull()))
+    ev = c.unionByName(o).withColumn("h", F.date_trunc("hour", "t"))
+    order_t = F.when(F.col("kind") == 1, F.col("t"))
+    w_in = (Window.partitionBy("user_id", "h").orderBy("t", "kind")
+            .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ev = ev.withColumn("same_hour", F.min(order_t).over(w_in))
+    hours = ev.groupBy("user_id", "h").agg(F.min(order_t).alias("first_order"))
+    w_later = Window.partitionBy("user_id").orderBy("h").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.select("user_id", "h", F.min("first_order").over(w_later).alias("later"))
+    hit = (ev.where(F.col("kind") == 0).join(hours, ["user_id", "h"])
+           .withColumn("next_order", F.coalesce("same_hour", "later"))
+           .withColumn("converted", F.coalesce(
+               F.unix_millis("next_order") < F.unix_millis("t") + F.lit(horizon_s * 1000), F.lit(False))))
+    return (hit.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"),
+                                     F.count_if("converted").alias("converted"))
+            .withColumn("rate", F.col("converted") / F.col("clicks")))
+
+
+def run_ad_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_click_through(_clicks(spark, data_dir), read_table(spark, data_dir, "user_actions"))
+
+
+AD_CLICK_THROUGH_SQL = f"""
+WITH c AS (SELECT ad_id, user_id, event_time AS t FROM ({D.VALID_CLICKS})),
+o AS (SELECT user_id, timezone('UTC', try_strptime(action_time, '%Y-%m-%d %H:%M:%S')) AS ot FROM user_actions
+      WHERE {D.ORDER} AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+m AS (SELECT c.ad_id, EXISTS (SELECT 1 FROM o WHERE o.user_id = c.user_id AND o.ot >= c.t
+                                AND o.ot < c.t + INTERVAL 86400 SECOND) AS conv FROM c)
+SELECT ad_id, count(*) AS clicks, count(*) FILTER (WHERE conv) AS converted,
+       count(*) FILTER (WHERE conv) / count(*) AS rate
+FROM m GROUP BY ad_id"""

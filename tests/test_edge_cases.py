@@ -282,3 +282,16 @@ def test_batch_blacklist_equals_reference_sql(spark, data_root):
     assert_same(bans, duck(data_dir), ads.AD_BLACKLIST_SQL)
     geo = ads.ingest_ad_messages(read_table(spark, data_dir, "ad_messages"))
     assert_same(geo, duck(data_dir), ads.INGEST_AD_MESSAGES_SQL)
+
+
+def test_click_through_finds_the_next_order_across_hours(spark):
+    t = dt.datetime(2024, 3, 4, 10, 0, tzinfo=dt.timezone.utc)
+    # Made-up clicks of users 1..4 on ad 9 and their orders.
+    clicks = spark.createDataFrame([(9, u, t) for u in (1, 2, 3, 4)] + [(9, 1, t + dt.timedelta(hours=30))],
+                                   "ad_id long, user_id long, event_time timestamp")
+    orders = [action(user=1, time="2024-03-04 10:00:00", orders="5"),      # same instant: counts
+              action(user=2, time="2024-03-05 09:59:59", orders="5"),      # next day, within 24 h
+              action(user=3, time="2024-03-05 10:00:00", orders="5"),      # exactly 24 h: too late
+              action(user=4, time="2024-03-04 09:59:59", orders="5")]      # before the click
+    out = ads.ad_click_through(clicks, spark.createDataFrame(orders, USER_ACTIONS)).first()
+    assert (out.clicks, out.converted) == (5, 2)

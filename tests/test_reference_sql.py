@@ -54,6 +54,7 @@ JOBS = [
     ("clickflow.plans.ads", "run_union_click_events", "UNION_CLICK_EVENTS_SQL"),
     ("clickflow.plans.ads", "run_intersect_users", "INTERSECT_USERS_SQL"),
     ("clickflow.plans.ads", "run_ad_daily_reach", "AD_DAILY_REACH_SQL"),
+    ("clickflow.plans.ads", "run_ad_click_through", "AD_CLICK_THROUGH_SQL"),
     ("clickflow.plans.weblog", "run_access_urls", "ACCESS_URLS_SQL"),
     ("clickflow.plans.weblog", "run_access_hourly", "ACCESS_HOURLY_SQL"),
     ("clickflow.plans.weblog", "run_access_on_day", "ACCESS_ON_DAY_SQL"),
