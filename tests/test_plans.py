@@ -15,7 +15,7 @@ HEADLINE = [clickstream.run_hot_categories, clickstream.run_hot_categories_indep
             clickstream.run_session_summary, clickstream.run_category_conversion_funnel,
             products.run_area_top_products, products.run_area_top_products_remark,
             ads.run_top_ads_per_province, ads.run_ad_user_daily_counts, ads.run_ad_click_trend,
-            ads.run_ad_trend_json, weblog.run_access_urls, weblog.run_access_hourly,
+            ads.run_ad_trend_json, ads.run_ad_click_through, weblog.run_access_urls, weblog.run_access_hourly,
             weblog.run_access_on_day, text.run_word_count]
 
 FORBIDDEN = ["ArrowEvalPython", "BatchEvalPython", "InPandas", "CartesianProduct",
