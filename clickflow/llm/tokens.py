@@ -16,7 +16,8 @@ from functools import lru_cache
 from typing import Any
 
 # Characters with the Unicode White_Space property: what ``\s`` means to the tokenizer.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r " + "".join(map(chr, [
+    0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _PIECE = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _CUT = re.compile(f"(?<=[^{_BLANK}])[{_BLANK}]")
 
