@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import components
@@ -185,5 +185,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the smallest doc_id of each group stays.
+
+    Of rows with equal ids one stays; rows without a doc_id all do.
+    """
+    others = (near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("_other")))
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return (docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+            .withColumn("_nth", nth).where("_nth = 1 OR doc_id IS NULL").drop("_nth"))
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, data_dir, "documents"))

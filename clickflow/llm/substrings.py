@@ -11,6 +11,7 @@ shorter run inside each window.  It occurs at least as often as the window does.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -30,6 +31,8 @@ MAX_CELLS = 1 << 29       # per sketch row: two rows of 64 MB at most are sent t
 BYTES_PER_CELL = 10       # of text; about four cells for each anchor
 FLUSH_ANCHORS = 1 << 22
 
+_SPACED_WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
+
 # Odd multipliers: two for the halves of a window's 128-bit key, two for the sketch rows.
 _KEY_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _ROW_FACTORS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -169,11 +172,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word covered by a window that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id or before it in the same one; windows
-    are judged on the texts as given.  Returns (doc_id, n_words, n_removed, kept), where
-    ``kept`` joins the remaining words by single spaces.  Null and short texts lose nothing.
-    Rows with equal doc_id and text are one document; a row without a doc_id is left as it is.
+    are judged on the texts as given.  Returns the columns of ``docs`` as ``row``, and
+    n_words, n_removed and the new ``text``.  Removed words take the white space before them
+    along; all else stays as it was, so null and short texts don't change.  Rows with equal
+    doc_id and text are one document; a row without a doc_id is left as it is.
     """
-    docs = docs.selectExpr("cast(doc_id AS long) AS doc_id", "text")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = min(MAX_CELLS, max(SHARD_CELLS, size // BYTES_PER_CELL))
     spans = (repeated_windows(docs, window, repeated_cells(docs, window, width), width)
@@ -182,30 +187,33 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, texts = [], [], []
-            for text, starts, runs in zip(_text_bytes(batch.column("text")), batch.column("starts"),
-                                          batch.column("runs")):
-                words = text.split()
-                gone = 0
+            for value, starts, runs in zip(batch.column("text"), batch.column("starts"), batch.column("runs")):
+                text = value.as_buffer().to_pybytes() if value.is_valid else None
+                total, gone = len((text or b"").split()), 0
                 if starts.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
+                    edges = np.zeros(total + 1, np.int64)
                     begin = starts.values.to_numpy()
                     np.add.at(edges, begin, 1)
                     np.add.at(edges, begin + runs.values.to_numpy() + window - 1, -1)
                     keep = np.cumsum(edges[:-1]) == 0
-                    gone = len(words) - int(keep.sum())
-                    words_kept = compress(words, keep.tolist())
-                totals.append(len(words))
+                    gone = total - int(keep.sum())
+                    text = b"".join(compress(_SPACED_WORD.findall(text), keep.tolist()))
+                totals.append(total)
                 removed.append(gone)
-                texts.append(b" ".join(words_kept if gone else words))
+                texts.append(text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.binary()).cast(pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"])
+                names=["row", "n_words", "n_removed", "text"])
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(
-        remove, "doc_id long, n_words long, n_removed long, kept string")
+    joined = docs.join(spans, "doc_id", "left").select("row", "text", "starts", "runs")
+    schema = joined.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text").schema
+    return joined.mapInArrow(remove, schema)
 
 
 def run_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_repeats(read_corpus(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    """Digests of what is left: the words joined by single spaces."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return without_repeats(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

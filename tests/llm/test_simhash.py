@@ -44,6 +44,9 @@ def test_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     odd = docs.unionByName(docs.limit(7)).selectExpr("nullif(doc_id, 13) AS doc_id", "text")
     assert simhash.near_duplicates(odd).count() == len(texts) + 7
+    kept = simhash.one_of_each_group(docs.unionByName(docs))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id - 10 for r in kept.collect()) == sorted(set(roots))
 
 
 def test_tree_shards_lose_no_link(monkeypatch):

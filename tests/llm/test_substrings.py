@@ -41,13 +41,16 @@ def test_removal_equals_a_direct_scan(spark, monkeypatch):
     texts = made_up_texts()
     rows = [(i, t, "x", 5) for i, t in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string, n int").repartition(5)
-    got = {r[0]: tuple(r[1:]) for r in substrings.without_repeats(docs).collect()}
-    assert got == slow(texts, 20)
+    result = lambda rows: [(r.row.doc_id, r.n_words, r.n_removed, r.text) for r in rows]
+    joined = lambda text: " ".join(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    got = {r[0]: r[1:] for r in result(substrings.without_repeats(docs).collect())}
+    assert {i: (*r[:2], joined(r[2])) for i, r in got.items()} == slow(texts, 20)
+    assert all(r[2] == texts[i] for i, r in got.items() if not r[1])
     assert substrings.without_repeats(docs.limit(0)).count() == 0
     twice = docs.unionByName(docs.limit(5)).unionByName(docs.limit(1).selectExpr("null doc_id", "text", "start", "n"))
-    again = substrings.without_repeats(twice).collect()
+    again = result(substrings.without_repeats(twice).collect())
     assert len(again) == len(rows) + 6
-    assert all(tuple(r[1:]) == got[r[0]] for r in again if r[0] is not None)
+    assert all(r[1:] == got[r[0]] for r in again if r[0] is not None)
 
 
 def test_equal_windows_select_equal_anchors():
