@@ -19,7 +19,6 @@ from clickflow.llm.tables import read_corpus, saved
 SEED = 17
 MAX_EPOCHS = 4
 _BUCKET_SHIFT = 52       # the order of a leaf is cut into 4096 buckets
-_LAST = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -119,7 +118,8 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
             .withColumn("_fits", F.col("_before") + F.sum("_tokens").over(within) <= F.col("_rest"))
             .groupBy(*names).agg(F.coalesce(
                 F.max(F.when(F.col("_fits"), F.col("_key"))),
-                F.shiftleft(F.min("_bucket"), _BUCKET_SHIFT) - 1).alias("_end")))
+                # None of the bucket fits: end on its first possible key, which no row has.
+                F.shiftleft(F.min("_bucket"), _BUCKET_SHIFT)).alias("_end")))
     plan = saved(plan.join(ends, names, "left").select(*names, "_full", "_end"), "mix-ends")
     drawn = rows.join(plan, names).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_full"))))
     chosen = (F.col("epoch") < F.col("_full")) | (key(F.col("epoch")) <= F.col("_end"))
