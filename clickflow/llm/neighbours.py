@@ -19,8 +19,8 @@ from clickflow.llm.tables import read_corpus
 NEAREST = 20
 QUERY_EVERY = 20
 LINES = 64
-COLLISIONS = 36          # of LINES; a vector at the covered distance has 44 on average
-FIRST_RADIUS, WIDEN = 0.25, 1.25
+COLLISIONS = 40          # of LINES; a vector at the covered distance has 44 on average
+FIRST_RADIUS, WIDEN = 0.75, 1.25
 BLOCK_ROWS, BLOCK_QUERIES = 32_768, 512
 SEED = 7
 
@@ -62,7 +62,7 @@ class CollisionIndex:
                 counts += np.bincount(np.concatenate(fresh), minlength=n)
             low, high = below, above
             new = np.nonzero((counts >= COLLISIONS) & ~verified)[0]
-            scores[new] = (self.vectors[new] * query).sum(1)
+            scores[new] = np.einsum("ij,j->i", self.vectors[new], query)
             verified[new] = True
             # Unit vectors at distance r have an inner product of 1 - r * r / 2.
             covered = (1 - radius * radius / 2) * self.longest * length
