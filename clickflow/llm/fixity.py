@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.tables import saved
 
 FILE_PAGES = 1000
-RANGE_BITS = [16, 20, 24, 28]   # offset ranges of 64 KB, then 16 times as much a level
+RANGE_BITS = [16, 22]    # offset ranges of 64 KB, then of 4 MB, then whole files
 ROOT_BITS = 62
 
 _LENGTH = re.compile(rb"\r\ncontent-length:\s*(\d+)", re.I)
@@ -105,11 +105,12 @@ def differences(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     for records, name in ((ours, "our-records"), (theirs, "their-records")):
         levels = [saved(records.select("file", "offset", "length", "record_id", "digest"), name)]
         for bits in [*RANGE_BITS, ROOT_BITS]:
-            levels.append(_level(levels[-1], bits))
+            levels.append(saved(_level(levels[-1], bits), name))
         trees.append(levels)
     within, bits = None, None
     for depth, above in zip(range(len(trees[0]) - 1, 0, -1), [ROOT_BITS, *reversed(RANGE_BITS)]):
-        within = _apart(trees[0][depth], trees[1][depth], within, bits).select("file", "offset")
+        found = _apart(trees[0][depth], trees[1][depth], within, bits)
+        within = saved(found.select("file", "offset"), "differing-ranges")
         bits = above
     own = lambda name: F.coalesce(F.col(f"a.{name}"), F.col(f"b.{name}")).alias(name)
     status = (F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added")
