@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A valid message value: five single-space separated fields, fields 1, 4 and 5 all digits.
 VALID_MESSAGE = r"^[0-9]+ [^ ]* [^ ]* [0-9]+ [0-9]+\z"
 
+LAST_EPOCH_MS = 253_402_300_799_999  # the end of year 9999; later times are no valid message
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -19,7 +21,8 @@ def _c(col: str | Column) -> Column:
 
 def is_valid_message(col: str | Column = "value") -> Column:
     c = _c(col)
-    return F.coalesce(c.rlike(VALID_MESSAGE), F.lit(False))
+    in_range = F.split(c, " ")[0].try_cast("bigint") <= LAST_EPOCH_MS
+    return F.coalesce(c.rlike(VALID_MESSAGE) & in_range, F.lit(False))
 
 
 def message_fields(col: str | Column = "value") -> list[Column]:
@@ -27,7 +30,7 @@ def message_fields(col: str | Column = "value") -> list[Column]:
     parts = F.split(_c(col), " ")
     ms = F.get(parts, 0).try_cast("bigint")
     return [
-        F.timestamp_millis(ms).alias("event_time"),
+        F.timestamp_millis(F.when(ms.between(0, LAST_EPOCH_MS), ms)).alias("event_time"),
         F.get(parts, 1).alias("area"),
         F.get(parts, 2).alias("city"),
         F.get(parts, 3).try_cast("bigint").alias("user_id"),

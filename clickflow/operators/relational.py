@@ -3,7 +3,8 @@
 * :func:`cogroup` -- one list per input for every key of any input.
 * :func:`subtract_rows` -- left rows whose key is absent on the right, left repeats kept.
 * :func:`lookup` -- add a value from a small dimension, with a default.
-* :func:`bounded_broadcast` -- broadcast a side only after checking its size.
+
+Joins carry no hints: Spark broadcasts a side by its measured size and splits hot keys.
 """
 
 from __future__ import annotations
@@ -14,24 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of the (usually pruned) side, so it
-    is cheap for dimensions and bounded for anything else.  Past the bound the join
-    falls back to a shuffle join, which adaptive execution may still convert.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
 
 def cogroup(sides: Sequence[DataFrame], key: str, values: Sequence[str | Column],
             names: Sequence[str], sort: Sequence[bool] | None = None) -> DataFrame:
@@ -80,36 +63,8 @@ def subtract_rows(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, default,
-           out: str | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           out: str | None = None) -> DataFrame:
     """Add ``dim.value`` by ``key`` (keys of ``dim`` must be unique), ``default`` if absent or NULL."""
     d = dim.select(F.col(key), F.col(value).alias("__lookup"))
-    joined = df.join(bounded_broadcast(d, max_rows), key, "left")
+    joined = df.join(d, key, "left")
     return joined.withColumn(out or value, F.coalesce(F.col("__lookup"), F.lit(default))).drop("__lookup")
-
-
-# A key is hot when one side holds at least this many of its rows.
-DEFAULT_HOT_ROWS = 1_000_000
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = 32) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key``, spreading hot keys of ``big`` over ``salts`` tasks.
-
-    Hot keys are those with at least ``hot_rows`` rows in ``big``, found with a partial
-    aggregate; there are at most ``rows / hot_rows`` of them, so their list is broadcast.
-    Rows of a hot key get a salt from a hash of the whole row (deterministic, so a
-    retried task salts the same way); the ``small`` rows of hot keys are copied once
-    per salt.  Other keys keep salt 0.  ``how`` is ``inner`` or ``left`` (``big`` kept).
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-           .where(F.col("__n") >= hot_rows).select(key, F.lit(True).alias("__hot")))
-    hot = F.broadcast(hot)
-    b = big.join(hot, key, "left").withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
-        .otherwise(F.lit(0)).cast("int")).drop("__hot")
-    s = small.join(hot, key, "left").withColumn(
-        "__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                            .otherwise(F.array(F.lit(0))))).drop("__hot")
-    return b.join(s, [key, "__salt"], how).drop("__salt")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
 from clickflow.functions import ads as AD
-from clickflow.operators.relational import bounded_broadcast
 from clickflow.operators.topk import top_k, top_k_per_group
 from clickflow.plans import duck as D
 from clickflow.sources.tables import read_table
@@ -277,7 +276,7 @@ FROM c JOIN a ON c.user_id = a.user_id AND c.w = a.w"""
 def banned_user_clicks_report(clicks: DataFrame, banned: DataFrame) -> DataFrame:
     """Per externally banned user and ad: clicks at or after the user's first ban."""
     first = banned.groupBy("user_id").agg(F.min("banned_at").alias("first_ban"))
-    joined = clicks.select("user_id", "ad_id", "event_time").join(bounded_broadcast(first), "user_id")
+    joined = clicks.select("user_id", "ad_id", "event_time").join(first, "user_id")
     return (joined.where(F.col("event_time") >= F.col("first_ban"))
             .groupBy("user_id", "ad_id", "first_ban").agg(F.count(F.lit(1)).alias("clicks")))
 
@@ -377,7 +376,7 @@ def late_daily_totals(clicks: DataFrame, delay_ms: int = 10 * 60 * 1000) -> Data
     per_batch = clicks.groupBy("batch").agg(F.max(AD.event_ms("event_time")).alias("__max"))
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("batch", (F.max("__max").over(w) - F.lit(delay_ms)).alias("__wm"))
-    flagged = clicks.join(bounded_broadcast(marks), "batch").withColumn(
+    flagged = clicks.join(marks, "batch").withColumn(
         "__late", F.coalesce(AD.event_ms("event_time") < F.col("__wm"), F.lit(False)))
     return flagged.groupBy("dt", "ad_id").agg(
         F.count_if(~F.col("__late")).alias("clicks"), F.count_if(F.col("__late")).alias("late_dropped"))

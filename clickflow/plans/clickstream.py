@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
 from clickflow.operators.aggregates import count_map
-from clickflow.operators.relational import DEFAULT_HOT_ROWS, bounded_broadcast, salted_join
 from clickflow.operators.sequence import next_in_sequence
 from clickflow.operators.topk import top_k, top_k_per_group
 from clickflow.plans import duck as D
@@ -189,7 +188,7 @@ def page_conversion(actions: DataFrame, path=DEFAULT_PATH) -> DataFrame:
     (see :func:`clickflow.operators.sequence.next_in_sequence`).
     """
     path = [int(p) for p in path]
-    hops = list(zip(path[:-1], path[1:]))
+    hops = list(dict.fromkeys(zip(path[:-1], path[1:])))  # a repeated hop gives one row
     froms = sorted({a for a, _ in hops})
     rows = (actions.select("session_id", "page_id", "action_time")
             .where(F.col("page_id").isNotNull() & F.col("action_time").isNotNull()))
@@ -424,7 +423,7 @@ WHERE {D.has_list('order_product_ids')}"""
 
 def actions_left_city(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Every action with its city name and area; NULL when the city is unknown."""
-    dim = bounded_broadcast(cities.select("city_id", "city_name", "area"))
+    dim = cities.select("city_id", "city_name", "area")
     return (actions.select("session_id", "action_time", "city_id")
             .join(dim, "city_id", "left")
             .select("session_id", "action_time", "city_id", "city_name", "area"))
@@ -442,7 +441,7 @@ FROM user_actions a LEFT JOIN city_info c ON a.city_id = c.city_id"""
 def city_lookup_default(actions: DataFrame, cities: DataFrame, default: str = "unknown") -> DataFrame:
     """Actions per city with the area from the city map, ``default`` when absent or NULL."""
     counts = actions.groupBy("city_id").agg(F.count(F.lit(1)).alias("actions"))
-    dim = bounded_broadcast(cities.select("city_id", F.col("area").alias("__area")))
+    dim = cities.select("city_id", F.col("area").alias("__area"))
     return (counts.join(dim, "city_id", "left")
             .select("city_id", F.coalesce("__area", F.lit(default)).alias("area"), "actions"))
 
@@ -457,15 +456,13 @@ FROM user_actions a LEFT JOIN city_info c ON a.city_id = c.city_id
 GROUP BY a.city_id, c.area"""
 
 
-def actions_with_profiles(actions: DataFrame, profiles: DataFrame,
-                          hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def actions_with_profiles(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Inner join by user: a user with k profile rows has each action repeated k times.
 
-    A shuffle join on ``user_id`` in which users with at least ``hot_rows`` actions (a
-    crawler) are salted over several tasks; adaptive execution may split further.
+    A plain join on ``user_id``: adaptive execution splits the partition of a crawler.
     """
-    return (salted_join(actions.select("session_id", "action_time", "user_id"),
-                        profiles.select("user_id", "username", "age"), "user_id", "inner", hot_rows)
+    return (actions.select("session_id", "action_time", "user_id")
+            .join(profiles.select("user_id", "username", "age"), "user_id")
             .select("session_id", "action_time", "user_id", "username", "age"))
 
 

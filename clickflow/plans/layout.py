@@ -3,6 +3,8 @@ table, files per route or per user, compaction, and random samples."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,12 +169,26 @@ PARTITION_ACTIONS_BY_USER_SQL = "SELECT user_id, count(*) AS rows, 1 AS files FR
 
 # ---------------------------------------------------------------- sampling
 
+def _with_draw(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Action rows with a number from 0 to 1 that depends on seed, file and row only, so the
+    same seed draws the same rows however the files are split into tasks."""
+    rows = read_table(spark, data_dir, "user_actions").select("*", "_metadata.file_name", "_metadata.row_index")
+    bits = F.shiftrightunsigned(F.xxhash64("file_name", "row_index", F.lit(seed)), 11)
+    return rows.select(*ACTION_COLUMNS, (bits / float(1 << 53)).alias("__draw"))
+
+
 def run_sample_actions(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return read_table(spark, data_dir, "user_actions").sample(False, fraction, seed).select(*ACTION_COLUMNS)
+    return _with_draw(spark, data_dir, seed).where(F.col("__draw") < fraction).select(*ACTION_COLUMNS)
 
 
 def run_sample_actions_replacement(spark: SparkSession, data_dir: str, mean: float = 2.0,
                                    seed: int = 7) -> DataFrame:
     """Sample with replacement: each row repeated a Poisson(``mean``) number of times."""
-    return read_table(spark, data_dir, "user_actions").sample(True, mean, seed).select(*ACTION_COLUMNS)
+    below, term, copies = 0.0, math.exp(-mean), F.lit(0)
+    for n in range(1, int(mean + 12 * math.sqrt(mean)) + 20):
+        below += term  # the probability of fewer than n copies
+        term *= mean / n
+        copies = copies + (F.col("__draw") >= min(below, 1.0)).cast("int")
+    return (_with_draw(spark, data_dir, seed)
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*ACTION_COLUMNS))

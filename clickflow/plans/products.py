@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.aggregates import share_remark
-from clickflow.operators.relational import bounded_broadcast
 from clickflow.operators.slices import with_position
 from clickflow.operators.topk import rank_in_group
 from clickflow.sources.tables import read_table
@@ -26,8 +25,8 @@ def clicks_with_names(actions: DataFrame, products: DataFrame, cities: DataFrame
     the inner joins drop clicks on unknown products or cities.
     """
     clicks = actions.select("click_product_id", "city_id").where(F.col("click_product_id") > -1)
-    prod = bounded_broadcast(products.select(F.col("product_id").alias("click_product_id"), "product_name"))
-    city = bounded_broadcast(cities.select("city_id", "city_name", "area"))
+    prod = products.select(F.col("product_id").alias("click_product_id"), "product_name")
+    city = cities.select("city_id", "city_name", "area")
     return clicks.join(prod, "click_product_id").join(city, "city_id")
 
 
@@ -118,7 +117,7 @@ def products_right_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
     clicks = (actions.select(F.col("click_product_id").alias("product_id"), "session_id", "action_time")
               .where(F.col("product_id") > -1))
     prod = products.select("product_id", "product_name")
-    matched = clicks.join(bounded_broadcast(prod), "product_id")
+    matched = clicks.join(prod, "product_id")
     clicked = clicks.select("product_id").distinct()
     never = (prod.join(clicked, "product_id", "left_anti")
              .select("product_id", "product_name",

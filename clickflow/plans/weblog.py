@@ -79,8 +79,9 @@ def sort_product_ids_numeric(lines: DataFrame) -> DataFrame:
     url = WL.field("value", 6)
     ids = (lines.where((WL.n_fields() >= 7) & url.rlike(r"^/product/[0-9]+\z"))
            .select(F.substring(url, 10, 1 << 30).alias("product_id")).distinct())
-    keyed = ids.withColumn("__num", F.col("product_id").cast("decimal(38,0)"))
-    ranked = with_position(keyed, [F.col("__num").desc(), F.col("product_id").asc()], "__pos")
+    # Without leading zeros, the longer number is larger and equally long ones sort as text.
+    keyed = ids.withColumn("__num", F.regexp_replace("product_id", "^0+", ""))
+    ranked = with_position(keyed, [F.length("__num").desc(), F.col("__num").desc(), F.col("product_id").asc()], "__pos")
     return ranked.select("product_id", (F.col("__pos") + 1).cast("int").alias("position"))
 
 
@@ -100,6 +101,14 @@ FROM u"""
 ACCESS_SCHEMA = "ip string, ts timestamp, method string, url string, status int, bytes bigint"
 
 
+def _integers(text: pd.Series, bits: int) -> pd.Series:
+    """Exact integers of ``bits`` bits; missing where the text is none or out of range."""
+    limit = 1 << (bits - 1)
+    digits = text.str.fullmatch(r"-?0*[0-9]{1,19}").fillna(False).astype(bool)
+    values = [int(t) if ok else limit for t, ok in zip(text, digits)]
+    return pd.Series([v if -limit <= v < limit else None for v in values], index=text.index, dtype=f"Int{bits}")
+
+
 def _parse_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parse one partition's lines, batch by batch, into typed request rows."""
     for b in batches:
@@ -111,10 +120,8 @@ def _parse_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "ts": pd.to_datetime(p.str[3], format="%d/%m/%Y:%H:%M:%S", errors="coerce", utc=True),
             "method": p.str[5],
             "url": p.str[6],
-            "status": pd.to_numeric(p.str[8].where(p.str[8].str.fullmatch(r"-?[0-9]+")),
-                                    errors="coerce").astype("Int32"),
-            "bytes": pd.to_numeric(p.str[9].where(p.str[9].str.fullmatch(r"-?[0-9]+")),
-                                   errors="coerce").astype("Int64"),
+            "status": _integers(p.str[8], 32),
+            "bytes": _integers(p.str[9], 64),
         })
         yield out
 

@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A path that does not exist yet holds no state; any other error must be seen."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class BatchLog:
     """Per-batch folders of several named tables with one shared commit log."""
 
@@ -39,7 +45,8 @@ class BatchLog:
         try:
             return (self.spark.read.schema("batch_id long").json(self._commits_path())
                     .select("batch_id").distinct())
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return self.spark.createDataFrame([], "batch_id long")
 
     def is_committed(self, batch_id: int) -> bool:
@@ -65,14 +72,16 @@ class BatchLog:
     def _read_folder(self, name: str, path: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(self._full_schema(name)).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return None
 
     def latest_snapshot(self, name: str, before: int | None = None) -> int | None:
         """The latest recorded snapshot of ``name`` (below ``before`` if given)."""
         try:
             snaps = self.spark.read.schema("name string, batch_id long").json(f"{self.root}/_snapshots")
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return None
         snaps = snaps.where(F.col("name") == name)
         if before is not None:

@@ -261,18 +261,6 @@ def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path):
     assert sum(r.late_dropped for r in got) == 2
 
 
-def test_salted_join_equals_plain_join(spark, small_dir):
-    from clickflow.operators.relational import salted_join
-    acts = spark.read.parquet(f"{small_dir}/user_actions.parquet").select("session_id", "action_time", "user_id")
-    profs = spark.read.parquet(f"{small_dir}/user_profiles.parquet").select("user_id", "username", "age")
-    plain = acts.join(profs, "user_id")
-    for how in ("inner", "left"):
-        salted = salted_join(acts, profs, "user_id", how, hot_rows=50, salts=4)
-        want = plain if how == "inner" else acts.join(profs, "user_id", "left")
-        cols = ["user_id", "session_id", "action_time", "username", "age"]
-        assert rows_of_spark(salted.select(*cols)) == rows_of_spark(want.select(*cols))
-
-
 def test_batch_blacklist_equals_reference_sql(spark, data_root):
     from compare import assert_same, duck
     from clickflow.sources.tables import read_table
