@@ -47,12 +47,10 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def valid_clicks(messages: DataFrame) -> DataFrame:
     """Distinct valid messages as click rows.
 
-    Copies of a message repeat its whole row, so invalid values can be dropped before
-    the dedupe shuffle; only the identifiers, value and arrival time travel through it.
+    Copies of a message repeat its whole row, so the parsed rows are made distinct: that
+    hashes where keeping one raw value per key would sort, and moves less data.
     """
-    raw = (messages.where(AD.is_valid_message("value"))
-           .select(*MESSAGE_KEY, "value", "arrival_time"))
-    return parse_clicks(dedupe_messages(raw))
+    return parse_clicks(messages).distinct()
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,7 +420,7 @@ SELECT 'ad', user_id, event_time FROM ({D.VALID_CLICKS})"""
 
 def intersect_users(actions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Users who acted in the shop and clicked an ad, once each (distinct on both sides first)."""
-    return actions.select("user_id").intersect(clicks.select("user_id"))
+    return actions.select("user_id").distinct().intersect(clicks.select("user_id").distinct())
 
 
 def run_intersect_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,6 @@ from clickflow.plans import ads
 from clickflow.plans.text import word_count
 from clickflow.streaming.state import BatchLog
 
-DEDUPE_DELAY = "1 hour"
-
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
     w = df.writeStream.option("checkpointLocation", checkpoint)
@@ -32,10 +30,13 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def deduped(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered messages across micro-batches, keeping state for ``delay`` of arrival time."""
-    return (messages.withWatermark("arrival_time", delay)
-            .dropDuplicatesWithinWatermark(ads.MESSAGE_KEY))
+def deduped(messages: DataFrame) -> DataFrame:
+    """Drop redelivered messages across micro-batches, however late they or others arrive.
+
+    The identifiers of all messages stay in the state store, so none is dropped for being
+    late; keep that store on disk (RocksDB) for long-running streams.
+    """
+    return messages.dropDuplicates(ads.MESSAGE_KEY)
 
 
 def _per_batch_folder(path: str, batch_id: int) -> str:

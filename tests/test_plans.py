@@ -43,3 +43,8 @@ def test_action_scan_reads_only_the_needed_columns(spark, small_dir):
 def test_page_filters_reach_the_scan(spark, small_dir):
     plan = _plan(clickstream.run_page_conversion(spark, small_dir))
     assert "PushedFilters: [IsNotNull(page_id), IsNotNull(action_time)" in plan
+
+
+def test_ad_clicks_are_made_distinct_by_hashing(spark, small_dir):
+    from clickflow.plans import ads
+    assert "SortAggregate" not in _plan(ads.run_top_ads_per_province(spark, small_dir))

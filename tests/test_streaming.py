@@ -118,3 +118,17 @@ def test_stream_windows_and_join_equal_batch_forms(spark, tmp_path):
     want = ads.join_ads_actions(batch_clicks, spark.createDataFrame(acts, USER_ACTIONS))
     assert sorted(spark.read.parquet(out).collect()) == sorted(want.collect())
     assert want.count() > 0
+
+
+def test_a_message_hours_behind_is_kept_once(spark, tmp_path):
+    schema = "topic string, topic_partition int, msg_offset long, arrival_time timestamp"
+    source = str(tmp_path / "in")
+    for n, rows in enumerate([["(0, 5, '2024-03-04 12:00:00')"], ["(1, 1, '2024-03-04 03:00:00')", "(0, 5, '2024-03-04 12:00:00')"]]):
+        spark.sql(f"SELECT 't' AS topic, p AS topic_partition, cast(o AS long) AS msg_offset, cast(t AS timestamp) AS arrival_time "
+                  f"FROM VALUES {', '.join(rows)} AS v(p, o, t)").coalesce(1).write.mode("append").parquet(source)
+        query = (jobs.deduped(spark.readStream.schema(schema).parquet(source)).writeStream.format("parquet")
+                 .option("checkpointLocation", str(tmp_path / "ckpt")).option("path", str(tmp_path / "out"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted((r.topic_partition, r.msg_offset) for r in got) == [(0, 5), (1, 1)]
