@@ -4,12 +4,13 @@
 * :func:`upsert_add` adds a batch of counts to the stored totals.
 * :func:`upsert_replace` stores the latest value of each key.
 
-All three are idempotent by batch id: a batch id already committed changes nothing.
+All three are idempotent: a batch that its stream has committed already changes nothing.
+:func:`summed`, :func:`latest` and :func:`first_stored` merge the rows that batches leave.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,42 +18,49 @@ from pyspark.sql import functions as F
 from clickflow.streaming.state import BatchLog
 
 
+def summed(key_cols: Sequence[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*key_cols).agg(F.sum(value).alias(value))
+
+
+def latest(key_cols: Sequence[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*key_cols).agg(F.max_by(value, "batch_id").alias(value))
+
+
+def first_stored(key_cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.select(*key_cols).distinct()
+
+
 def upsert_keys(log: BatchLog, name: str, keys: DataFrame, key_cols: Sequence[str], batch_id: int) -> None:
     """Append the keys of ``keys`` that ``name`` does not hold yet, then commit."""
-    if log.is_committed(batch_id):
+    if log.repeats(batch_id, keys):
         return
     stored = log.read(name).select(*key_cols)
-    new = keys.dropDuplicates(list(key_cols)).join(stored, list(key_cols), "left_anti")
-    log.write(name, new, batch_id)
+    log.write(name, keys.select(*key_cols).distinct().join(stored, list(key_cols), "left_anti"))
     log.commit(batch_id)
 
 
-def stored_keys(log: BatchLog, name: str) -> DataFrame:
-    return log.read(name).drop("batch_id")
-
-
 def upsert_add(log: BatchLog, name: str, delta: DataFrame, key_cols: Sequence[str], value: str,
                batch_id: int) -> None:
-    """Record ``delta``'s values for batch ``batch_id``; totals are sums over batches."""
-    if log.is_committed(batch_id):
+    """Add ``delta``'s values to the stored totals, then commit."""
+    if log.repeats(batch_id, delta):
         return
-    log.write(name, delta.groupBy(*key_cols).agg(F.sum(value).alias(value)), batch_id)
+    log.write(name, summed(key_cols, value)(delta))
     log.commit(batch_id)
 
 
 def totals(log: BatchLog, name: str, key_cols: Sequence[str], value: str) -> DataFrame:
     """Stored totals: per key, the sum of its values over committed batches."""
-    return log.read(name).groupBy(*key_cols).agg(F.sum(value).alias(value))
+    return summed(key_cols, value)(log.read(name))
 
 
 def upsert_replace(log: BatchLog, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Record the new values of the keys in ``rows`` for batch ``batch_id``."""
-    if log.is_committed(batch_id):
+    """Store the new values of the keys in ``rows``, then commit."""
+    if log.repeats(batch_id, rows):
         return
-    log.write(name, rows, batch_id)
+    log.write(name, rows)
     log.commit(batch_id)
 
 
 def latest_values(log: BatchLog, name: str, key_cols: Sequence[str], value: str) -> DataFrame:
     """Stored values: per key, the value written by the latest committed batch."""
-    return log.read(name).groupBy(*key_cols).agg(F.max_by(value, "batch_id").alias(value))
+    return latest(key_cols, value)(log.read(name))

@@ -147,23 +147,29 @@ AD_COUNTS_SQL = f"SELECT ad_id, count(*) AS clicks FROM ({D.VALID_CLICKS}) GROUP
 
 # ---------------------------------------------------------------- trend
 
-def click_trend(clicks: DataFrame, bucket_ms: int = TREND_BUCKET_MS,
-                window_ms: int = TREND_WINDOW_MS, slide_ms: int = TREND_BUCKET_MS) -> DataFrame:
-    """Clicks per bucket within each sliding window, all ads together.
+def bucket_counts(clicks: DataFrame, bucket_ms: int = TREND_BUCKET_MS) -> DataFrame:
+    """Clicks per time bucket, all ads together; empty buckets give no row."""
+    return (clicks.select((F.call_function("div", AD.event_ms("event_time"), F.lit(bucket_ms))
+                           * F.lit(bucket_ms)).alias("bucket_ms"))
+            .groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def trend_windows(buckets: DataFrame, bucket_ms: int = TREND_BUCKET_MS,
+                  window_ms: int = TREND_WINDOW_MS, slide_ms: int = TREND_BUCKET_MS) -> DataFrame:
+    """Copy each bucket's count to the ``window_ms / slide_ms`` windows that contain it.
 
     Windows are ``[end - window_ms, end)`` with ``end`` a multiple of ``slide_ms``.
-    Counting happens once per bucket; each bucket count is then copied to the
-    ``window_ms / slide_ms`` windows that contain it, so the raw rows are never
-    multiplied.  Empty buckets and windows give no row.
     """
-    per_bucket = (clicks.select((F.call_function("div", AD.event_ms("event_time"), F.lit(bucket_ms))
-                                 * F.lit(bucket_ms)).alias("bucket_ms"))
-                  .groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("clicks")))
     first_end = F.call_function("div", F.col("bucket_ms") + F.lit(bucket_ms) + F.lit(slide_ms - 1),
                                 F.lit(slide_ms)) * F.lit(slide_ms)
     last_end = F.call_function("div", F.col("bucket_ms") + F.lit(window_ms), F.lit(slide_ms)) * F.lit(slide_ms)
     ends = F.sequence(first_end, last_end, F.lit(slide_ms).cast("bigint"))
-    return per_bucket.select(F.explode(ends).alias("window_end_ms"), "bucket_ms", "clicks")
+    return buckets.select(F.explode(ends).alias("window_end_ms"), "bucket_ms", "clicks")
+
+
+def click_trend(clicks: DataFrame) -> DataFrame:
+    """Clicks per bucket within each sliding window; raw rows are never multiplied."""
+    return trend_windows(bucket_counts(clicks))
 
 
 def run_ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,22 +210,33 @@ FROM t GROUP BY window_end_ms"""
 
 # ---------------------------------------------------------------- stream windows, batch form
 
-def tumbling_counts(clicks: DataFrame, length: str = "6 seconds") -> DataFrame:
-    """Clicks per ad in non-overlapping event-time windows."""
-    w = F.window("event_time", length)
-    return (clicks.groupBy(w.alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "ad_id", "clicks"))
+TUMBLING = ("6 seconds", None)
+SLIDING = ("9 seconds", "3 seconds")
 
 
-def sliding_counts(clicks: DataFrame, length: str = "9 seconds", slide: str = "3 seconds") -> DataFrame:
-    """Clicks per ad in sliding event-time windows; windows with no click give no row."""
+def in_windows(clicks: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """One row per click and event-time window that holds it."""
+    return (clicks.select(F.window("event_time", length, slide).alias("w"), "ad_id")
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id"))
+
+
+def _window_counts(clicks: DataFrame, length: str, slide: str | None) -> DataFrame:
     w = F.window("event_time", length, slide)
     return (clicks.groupBy(w.alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "ad_id", "clicks"))
 
 
+def tumbling_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per ad in non-overlapping event-time windows."""
+    return _window_counts(clicks, *TUMBLING)
+
+
+def sliding_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per ad in sliding event-time windows; windows with no click give no row."""
+    return _window_counts(clicks, *SLIDING)
+
+
 def run_stream_tumbling_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_counts(_clicks(spark, data_dir))
 
@@ -297,15 +314,16 @@ def with_arrival_batch(clicks: DataFrame, seconds: int = 3) -> DataFrame:
 
 
 def user_daily_counts_by_batches(clicks: DataFrame, banned: DataFrame,
-                                 threshold: int = BAN_THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """The blacklist job's final state for given micro-batches, computed in one pass.
+                                 threshold: int = BAN_THRESHOLD,
+                                 stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """What given batches of clicks add to the blacklist and its counts, in one pass.
 
     ``clicks`` carries a ``batch`` column.  Per (batch, dt, user, ad) let ``n`` be the
     batch count and ``cum`` its running sum over batches.  A user's ban batch is the
     first batch where any key reaches ``cum >= threshold``.  The stored count is the
     sum of ``n`` over batches with ``n < threshold`` not after the ban batch.  Returns
     (counts, stream-banned users with their ban batch).  Users of ``banned`` are
-    ignored throughout.
+    ignored throughout.  The running sums start from the ``clicks`` of ``stored``, if given.
     """
     external = banned.select("user_id").distinct()
     accepted = clicks.join(external, "user_id", "left_anti")
@@ -313,6 +331,9 @@ def user_daily_counts_by_batches(clicks: DataFrame, banned: DataFrame,
     w = (Window.partitionBy("dt", "user_id", "ad_id").orderBy("batch")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     n = n.withColumn("cum", F.sum("n").over(w))
+    if stored is not None:
+        n = (n.join(stored, ["dt", "user_id", "ad_id"], "left")
+             .withColumn("cum", F.col("cum") + F.coalesce("clicks", F.lit(0))).drop("clicks"))
     bans = (n.where(F.col("cum") >= threshold).groupBy("user_id")
             .agg(F.min("batch").alias("banned_batch")))
     kept = (n.join(bans, "user_id", "left")

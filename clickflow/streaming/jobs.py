@@ -1,8 +1,12 @@
 """Structured Streaming jobs.
 
-Every job writes through ``foreachBatch`` into folders keyed by micro-batch id, or
-through a :class:`~clickflow.streaming.state.BatchLog`, so a retried batch rewrites
-the same output and a restart from the checkpoint neither loses nor repeats rows.
+Every job writes through ``foreachBatch`` and commits what a micro-batch did in one record
+of a :class:`~clickflow.streaming.state.BatchLog`, so a retried batch, a restart from the
+checkpoint and a fresh checkpoint on old results neither lose nor repeat rows.
+
+Jobs on messages store in the same record how far each topic partition was read.  A
+partition delivers its offsets in order, so a message at or below that mark is a copy.
+That takes one row per partition, and a partition may lag behind others by any time.
 Jobs return the started ``StreamingQuery``; callers pick the trigger.
 """
 
@@ -10,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +24,7 @@ from clickflow.functions import ads as AD
 from clickflow.operators import upsert
 from clickflow.plans import ads
 from clickflow.plans.text import word_count
-from clickflow.streaming.state import BatchLog
+from clickflow.streaming.state import MERGE_EVERY, BatchLog, Table
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
@@ -30,13 +34,46 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def deduped(messages: DataFrame) -> DataFrame:
-    """Drop redelivered messages across micro-batches, however late they or others arrive.
+# ---------------------------------------------------------------- messages, each once
+
+def _furthest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "topic_partition").agg(F.max("msg_offset").alias("msg_offset"))
+
+
+OFFSETS = {"offsets": Table("topic string, topic_partition int, msg_offset long", _furthest)}
+
+
+def unseen(log: BatchLog, messages: DataFrame) -> DataFrame:
+    """The distinct messages of a micro-batch that no committed batch held."""
+    seen = _furthest(log.read("offsets")).withColumnRenamed("msg_offset", "_seen")
+    return (messages.dropDuplicates(ads.MESSAGE_KEY).join(seen, ["topic", "topic_partition"], "left")
+            .where("_seen IS NULL OR msg_offset IS NULL OR msg_offset > _seen").select(*messages.columns))
+
+
+def _each_once(log: BatchLog, apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A batch function that gives new messages to ``apply``, which ends with the commit."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.repeats(batch_id, batch):
+            return
+        fresh = unseen(log, batch).persist()
+        log.write("offsets", _furthest(fresh))
+        apply(fresh, batch_id)
+        fresh.unpersist()
+    return run
 
-    The identifiers of all messages stay in the state store, so none is dropped for being
-    late; keep that store on disk (RocksDB) for long-running streams.
+
+def _to_folders(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None,
+                write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start a job whose ``write(new messages, version)`` fills one new folder per batch.
+
+    The log lies in a subfolder of ``out`` that readers of ``out`` skip.
     """
-    return messages.dropDuplicates(ads.MESSAGE_KEY)
+    log = BatchLog(messages.sparkSession, f"{out.rstrip('/')}/_delivered", OFFSETS, stream=checkpoint)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        write(fresh, log.version)
+        log.commit(batch_id)
+    return _writer(messages, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
 
 
 def _per_batch_folder(path: str, batch_id: int) -> str:
@@ -49,151 +86,171 @@ def ingest(messages: DataFrame, out: str, quarantine: str, checkpoint: str,
            trigger: dict | None = None) -> StreamingQuery:
     """Parse the message stream into typed clicks and set invalid messages aside.
 
-    Valid rows go to ``out``, invalid ones with their identifiers to ``quarantine``;
-    each micro-batch overwrites its own folder in both.
+    Valid rows go to ``out``, invalid ones with their identifiers to ``quarantine``.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ads.parse_clicks(batch).select(*ads.CLICK_COLUMNS).write.mode("overwrite").parquet(
-            _per_batch_folder(out, batch_id))
-        ads.quarantine(batch).write.mode("overwrite").parquet(_per_batch_folder(quarantine, batch_id))
-        batch.unpersist()
-    return _writer(deduped(messages), checkpoint, trigger).foreachBatch(write).start()
+    def write(fresh: DataFrame, version: int) -> None:
+        ads.parse_clicks(fresh).select(*ads.CLICK_COLUMNS).write.mode("overwrite").parquet(
+            _per_batch_folder(out, version))
+        ads.quarantine(fresh).write.mode("overwrite").parquet(_per_batch_folder(quarantine, version))
+    return _to_folders(messages, out, checkpoint, trigger, write)
 
 
 def batch_sink_files(clicks: DataFrame, out: str, checkpoint: str, columns: list[str],
                      trigger: dict | None = None) -> StreamingQuery:
-    """Write each micro-batch to ``out/batch_id=<id>``, replacing that folder on retry."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(_per_batch_folder(out, batch_id))
-    return _writer(clicks, checkpoint, trigger).foreachBatch(write).start()
+    """Write each micro-batch's clicks to a folder of ``out``, replacing that folder on retry."""
+    def write(fresh: DataFrame, version: int) -> None:
+        fresh.select(*columns).write.mode("overwrite").parquet(_per_batch_folder(out, version))
+    return _to_folders(clicks, out, checkpoint, trigger, write)
 
 
 def filter_side_table(clicks: DataFrame, side: Callable[[], DataFrame], key: str, out: str,
                       checkpoint: str, columns: list[str], trigger: dict | None = None) -> StreamingQuery:
-    """Per micro-batch, re-read the side table and drop rows whose ``key`` is on it."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        banned = side().select(key).distinct()
-        (batch.join(banned, key, "left_anti").select(*columns)
-         .write.mode("overwrite").parquet(_per_batch_folder(out, batch_id)))
-    return _writer(clicks, checkpoint, trigger).foreachBatch(write).start()
+    """Per micro-batch, re-read the side table and drop clicks whose ``key`` is on it."""
+    def write(fresh: DataFrame, version: int) -> None:
+        (fresh.join(side().select(key).distinct(), key, "left_anti").select(*columns)
+         .write.mode("overwrite").parquet(_per_batch_folder(out, version)))
+    return _to_folders(clicks, out, checkpoint, trigger, write)
 
 
 # ---------------------------------------------------------------- blacklist
 
-BLACKLIST_SCHEMAS = {
-    "bans": T.StructType([T.StructField("user_id", T.LongType())]),
-    "counts": T.StructType([T.StructField("dt", T.StringType()), T.StructField("user_id", T.LongType()),
-                            T.StructField("ad_id", T.LongType()), T.StructField("clicks", T.LongType())]),
+USER_COUNT_KEYS = ["dt", "user_id", "ad_id"]
+BLACKLIST = OFFSETS | {
+    "bans": Table("user_id long", upsert.first_stored(["user_id"])),
+    "counts": Table("dt string, user_id long, ad_id long, clicks long",
+                    upsert.summed(USER_COUNT_KEYS, "clicks"), ("dt",)),
 }
 
 
-BLACKLIST_PARTITIONS = {"counts": ["dt"]}
-COMPACT_EVERY = 50
-
-
-def blacklist_log(spark, state: str) -> BatchLog:
-    """The blacklist's state: banned users and per-batch count deltas partitioned by day."""
-    return BatchLog(spark, state, BLACKLIST_SCHEMAS, BLACKLIST_PARTITIONS)
-
-
-def _compact_blacklist(log: BatchLog, batch_id: int) -> None:
-    keys = ["dt", "user_id", "ad_id"]
-    log.compact("counts", batch_id, lambda rows: rows.groupBy(*keys).agg(F.sum("clicks").alias("clicks")))
-    log.compact("bans", batch_id, lambda rows: rows.select("user_id").distinct())
+def blacklist_log(spark: SparkSession, state: str, stream: str = "", merge_every: int = MERGE_EVERY) -> BatchLog:
+    """The blacklist's state: banned users and accepted clicks, partitioned by day."""
+    return BatchLog(spark, state, BLACKLIST, stream, merge_every)
 
 
 def blacklist_batch(log: BatchLog, clicks: DataFrame, external: DataFrame, batch_id: int,
-                    threshold: int = ads.BAN_THRESHOLD, compact_every: int = COMPACT_EVERY) -> None:
+                    threshold: int = ads.BAN_THRESHOLD) -> None:
     """Apply one micro-batch of clicks to the blacklist and the stored daily counts.
 
-    1. Users on the stored or external list as it stands before the batch are ignored.
-    2. The rest are counted per (dt, user, ad).
-    3. A batch count of at least ``threshold`` bans the user and is not stored.
-    4. Other counts are added to the stored ones; a total of at least ``threshold``
-       bans the user.
-    Both tables are written under the batch id and committed together.  Every
-    ``compact_every`` batches the state is compacted, so a batch reads one snapshot
-    and at most ``compact_every`` later batch folders, and only the touched days'
-    partitions of them.
+    Users on the stored or external list are ignored; the rest follow the rules of
+    :func:`~clickflow.plans.ads.user_daily_counts_by_batches`, going on from the stored
+    counts.  A ``batch`` column splits the micro-batch into slices that count as batches of
+    their own.  Bans and counts are committed together.
     """
-    if log.is_committed(batch_id):
+    if log.repeats(batch_id, clicks):
         return
-    banned = (log.read("bans").select("user_id")
-              .unionByName(external.select("user_id")).distinct())
-    accepted = clicks.join(banned, "user_id", "left_anti")
-    n = accepted.groupBy("dt", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n")).persist()
-    keys = ["dt", "user_id", "ad_id"]
-    stored = (log.read("counts").join(n.select(*keys), keys, "left_semi")
-              .groupBy(*keys).agg(F.sum("clicks").alias("stored")))
-    burst = n.where(F.col("n") >= threshold).select("user_id")
-    rest = n.where(F.col("n") < threshold)
-    crossed = (rest.join(stored, keys, "left")
-               .where(F.coalesce(F.col("stored"), F.lit(0)) + F.col("n") >= threshold)
-               .select("user_id"))
-    log.write("bans", burst.unionByName(crossed).distinct(), batch_id)
-    log.write("counts", rest.select(*keys, F.col("n").alias("clicks")), batch_id)
+    if "batch" not in clicks.columns:
+        clicks = clicks.withColumn("batch", F.lit(0))
+    banned = log.read("bans").select("user_id").unionByName(external.select("user_id"))
+    touched = clicks.select(*USER_COUNT_KEYS).distinct()
+    stored = upsert.summed(USER_COUNT_KEYS, "clicks")(
+        log.read("counts").join(touched, USER_COUNT_KEYS, "left_semi"))
+    counts, bans = ads.user_daily_counts_by_batches(clicks, banned, threshold, stored)
+    log.write("bans", bans)
+    log.write("counts", counts)
     log.commit(batch_id)
-    n.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        _compact_blacklist(log, batch_id)
 
 
 def blacklist(clicks: DataFrame, external: Callable[[], DataFrame], state: str, checkpoint: str,
-              threshold: int = ads.BAN_THRESHOLD, trigger: dict | None = None) -> StreamingQuery:
-    """The streaming blacklist: ``external`` is re-read every micro-batch."""
-    log = blacklist_log(clicks.sparkSession, state)
+              threshold: int = ads.BAN_THRESHOLD, slice_seconds: int | None = None,
+              trigger: dict | None = None) -> StreamingQuery:
+    """The streaming blacklist: ``external`` is re-read every micro-batch.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        blacklist_batch(log, batch, external(), batch_id, threshold)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(run).start()
+    With ``slice_seconds`` the stored counts depend on slices of arrival time of that
+    length and no longer on how messages fall into micro-batches.
+    """
+    log = blacklist_log(clicks.sparkSession, state, checkpoint)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        sliced = ads.with_arrival_batch(fresh, slice_seconds) if slice_seconds else fresh
+        blacklist_batch(log, sliced, external(), batch_id, threshold)
+    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
 
 
-def blacklist_result(spark, state: str, external: DataFrame) -> tuple[DataFrame, DataFrame]:
+def blacklist_result(spark: SparkSession, state: str, external: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(blacklist with source, stored daily counts) as committed in ``state``."""
     log = blacklist_log(spark, state)
     ext = external.select("user_id").distinct()
     stream = log.read("bans").select("user_id").distinct().join(ext, "user_id", "left_anti")
     bans = (ext.withColumn("source", F.lit("external"))
             .unionByName(stream.withColumn("source", F.lit("stream"))))
-    counts = upsert.totals(log, "counts", ["dt", "user_id", "ad_id"], "clicks")
-    return bans, counts
+    return bans, upsert.totals(log, "counts", USER_COUNT_KEYS, "clicks")
 
 
 # ---------------------------------------------------------------- running totals
 
-GEO_SCHEMAS = {"totals": T.StructType([
-    T.StructField("dt", T.StringType()), T.StructField("area", T.StringType()),
-    T.StructField("city", T.StringType()), T.StructField("ad_id", T.LongType()),
-    T.StructField("clicks", T.LongType())])}
+GEO_KEYS = "dt string, area string, city string, ad_id long"
+
+
+def _totals_log(spark: SparkSession, state: str, keys: str, stream: str = "") -> tuple[BatchLog, list[str]]:
+    names = T.StructType.fromDDL(keys).names
+    tables = OFFSETS | {"totals": Table(f"{keys}, clicks long", upsert.summed(names, "clicks"))}
+    return BatchLog(spark, state, tables, stream), names
+
+
+def click_totals(clicks: DataFrame, keys: str, state: str, checkpoint: str,
+                 publish: Callable[[DataFrame], None] | None = None,
+                 expand: Callable[[DataFrame], DataFrame] | None = None,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Running clicks per ``keys`` (columns with types), added to a stored table each batch.
+
+    ``expand`` turns the new clicks into the rows to count, such as one per window.
+    ``publish`` gets the new totals of the keys that a batch touched before they are
+    committed; a retried batch publishes the same values again.
+    """
+    log, names = _totals_log(clicks.sparkSession, state, keys, checkpoint)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        rows = expand(fresh) if expand else fresh
+        new = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("clicks"))
+        if publish:
+            old = log.read("totals").join(new.select(*names), names, "left_semi")
+            publish(upsert.summed(names, "clicks")(new.unionByName(old.drop("batch_id"))))
+        upsert.upsert_add(log, "totals", new, names, "clicks", batch_id)
+    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
+
+
+def click_totals_result(spark: SparkSession, state: str, keys: str) -> DataFrame:
+    log, names = _totals_log(spark, state, keys)
+    return upsert.totals(log, "totals", names, "clicks")
 
 
 def geo_daily_totals(clicks: DataFrame, state: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Running clicks per (dt, area, city, ad) upserted into a stored table each batch.
+    """Running clicks per day, area, city and ad."""
+    return click_totals(clicks, GEO_KEYS, state, checkpoint, trigger=trigger)
 
-    The streaming aggregate is already cumulative, so the sink replaces each touched
-    key's value (never adds to it) and is idempotent by batch id.
-    """
-    log = BatchLog(clicks.sparkSession, state, GEO_SCHEMAS)
-    agg = ads.geo_daily_counts(clicks)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_replace(log, "totals", batch, batch_id)
-    return _writer(agg, checkpoint, trigger).outputMode("update").foreachBatch(run).start()
+def geo_daily_totals_result(spark: SparkSession, state: str) -> DataFrame:
+    return click_totals_result(spark, state, GEO_KEYS)
+
+
+WINDOW_KEYS = "window_start timestamp, window_end timestamp, ad_id long"
+
+
+def window_totals(clicks: DataFrame, length: str, slide: str | None, state: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Clicks per ad in tumbling or sliding event-time windows; late clicks still count."""
+    return click_totals(clicks, WINDOW_KEYS, state, checkpoint,
+                        expand=lambda rows: ads.in_windows(rows, length, slide), trigger=trigger)
+
+
+def window_totals_result(spark: SparkSession, state: str) -> DataFrame:
+    return click_totals_result(spark, state, WINDOW_KEYS)
 
 
-def geo_daily_totals_result(spark, state: str) -> DataFrame:
-    return upsert.latest_values(BatchLog(spark, state, GEO_SCHEMAS), "totals",
-                                ["dt", "area", "city", "ad_id"], "clicks")
+def _running_log(spark: SparkSession, state: str, key: str, dtype: T.DataType, out: str, stream: str = "") -> BatchLog:
+    columns = f"`{key}` {dtype.simpleString()}, `{out}` long"
+    return BatchLog(spark, state, {"counts": Table(columns, upsert.latest([key], out))}, stream)
 
 
 def running_count(values: DataFrame, key: str, state: str, checkpoint: str, out: str = "n",
                   trigger: dict | None = None) -> StreamingQuery:
-    """Running count of each distinct ``key`` since the stream started, kept across restarts."""
-    schema = {"counts": T.StructType([T.StructField(key, values.schema[key].dataType),
-                                      T.StructField(out, T.LongType())])}
-    log = BatchLog(values.sparkSession, state, schema)
+    """Running count of each distinct ``key`` since the stream started, kept across restarts.
+
+    For streams without message identifiers: the counts live in the checkpoint's keyed
+    state, and each batch stores the new values of the keys it touched.
+    """
+    log = _running_log(values.sparkSession, state, key, values.schema[key].dataType, out, checkpoint)
     agg = values.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -201,11 +258,44 @@ def running_count(values: DataFrame, key: str, state: str, checkpoint: str, out:
     return _writer(agg, checkpoint, trigger).outputMode("update").foreachBatch(run).start()
 
 
-def running_count_result(spark, state: str, key: str, dtype: T.DataType, out: str = "n") -> DataFrame:
-    schema = {"counts": T.StructType([T.StructField(key, dtype), T.StructField(out, T.LongType())])}
-    return upsert.latest_values(BatchLog(spark, state, schema), "counts", [key], out)
+def running_count_result(spark: SparkSession, state: str, key: str, dtype: T.DataType, out: str = "n") -> DataFrame:
+    return upsert.latest_values(_running_log(spark, state, key, dtype, out), "counts", [key], out)
+
+
+# ---------------------------------------------------------------- live trend
+
+TREND = OFFSETS | {
+    "buckets": Table("bucket_ms long, clicks long", upsert.summed(["bucket_ms"], "clicks")),
+    "payloads": Table("window_end_ms long, payload string", upsert.latest(["window_end_ms"], "payload")),
+}
 
 
+def live_trend(clicks: DataFrame, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the rolling click trend of a dashboard up to date.
+
+    Each micro-batch adds its clicks to the stored buckets and stores a new JSON payload
+    for every window that they fall into, late clicks included.
+    """
+    log = BatchLog(clicks.sparkSession, state, TREND, checkpoint)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        new = ads.bucket_counts(fresh)
+        buckets = upsert.summed(["bucket_ms"], "clicks")(
+            log.read("buckets").drop("batch_id").unionByName(new))
+        changed = ads.trend_windows(new).select("window_end_ms").distinct()
+        log.write("payloads", ads.trend_json(ads.trend_windows(buckets).join(changed, "window_end_ms", "left_semi")))
+        log.write("buckets", new)
+        log.commit(batch_id)
+    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
+
+
+def live_trend_result(spark: SparkSession, state: str) -> DataFrame:
+    """The latest payload of each window."""
+    return upsert.latest_values(BatchLog(spark, state, TREND), "payloads", ["window_end_ms"], "payload")
+
+
+# ---------------------------------------------------------------- stateless jobs
+
 def per_batch_word_count(lines: DataFrame, out: str, checkpoint: str, by: list[str] | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Word counts of each micro-batch alone, written to that batch's folder."""
@@ -243,14 +333,11 @@ def foreach_partition_sink(df: DataFrame, connect: Callable[[], object]) -> None
     df.foreachPartition(send)
 
 
-def totals_to_store(clicks: DataFrame, connect: Callable[[], object], keys: list[str], checkpoint: str,
+def totals_to_store(clicks: DataFrame, connect: Callable[[], object], keys: str, state: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Running click totals per ``keys`` sent to a store every micro-batch (values replaced)."""
-    agg = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        foreach_partition_sink(batch, connect)
-    return _writer(agg, checkpoint, trigger).outputMode("update").foreachBatch(run).start()
+    return click_totals(clicks, keys, state, checkpoint,
+                        publish=lambda totals: foreach_partition_sink(totals, connect), trigger=trigger)
 
 
 def replay_batches(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -268,10 +355,14 @@ def replay_batches(messages: DataFrame, out: str, checkpoint: str, trigger: dict
 
 # ---------------------------------------------------------------- event-time watermark with a side output
 
-LATE_SCHEMAS = {
-    "marks": T.StructType([T.StructField("max_event_ms", T.LongType())]),
-    "totals": T.StructType([T.StructField("dt", T.StringType()), T.StructField("ad_id", T.LongType()),
-                            T.StructField("clicks", T.LongType()), T.StructField("late_dropped", T.LongType())]),
+def _late_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dt", "ad_id").agg(F.sum("clicks").alias("clicks"),
+                                           F.sum("late_dropped").alias("late_dropped"))
+
+
+LATE = OFFSETS | {
+    "marks": Table("max_event_ms long", lambda rows: rows.agg(F.max("max_event_ms").alias("max_event_ms"))),
+    "totals": Table("dt string, ad_id long, clicks long, late_dropped long", _late_sums),
 }
 
 
@@ -282,29 +373,27 @@ def late_totals_batch(log: BatchLog, clicks: DataFrame, batch_id: int, delay_ms:
     earlier than it are dropped from ``clicks`` and counted in ``late_dropped``.  The
     batch's largest event time is stored for the next batch; both are committed together.
     """
-    if log.is_committed(batch_id):
+    if log.repeats(batch_id, clicks):
         return
     prev = log.read("marks").agg(F.max("max_event_ms")).first()[0]
     ms = AD.event_ms("event_time")
     late = F.lit(False) if prev is None else F.coalesce(ms < F.lit(prev - delay_ms), F.lit(False))
     counted = (clicks.withColumn("__late", late).groupBy("dt", "ad_id").agg(
         F.count_if(~F.col("__late")).alias("clicks"), F.count_if(F.col("__late")).alias("late_dropped")))
-    log.write("totals", counted, batch_id)
-    log.write("marks", clicks.agg(F.max(ms).alias("max_event_ms")), batch_id)
+    log.write("totals", counted)
+    log.write("marks", clicks.agg(F.max(ms).alias("max_event_ms")))
     log.commit(batch_id)
 
 
 def late_daily_totals(clicks: DataFrame, state: str, checkpoint: str, delay_ms: int = 10 * 60 * 1000,
                       trigger: dict | None = None) -> StreamingQuery:
     """Daily clicks per ad with an event-time watermark; dropped rows are counted, not lost."""
-    log = BatchLog(clicks.sparkSession, state, LATE_SCHEMAS)
+    log = BatchLog(clicks.sparkSession, state, LATE, checkpoint)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        late_totals_batch(log, batch, batch_id, delay_ms)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(run).start()
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        late_totals_batch(log, fresh, batch_id, delay_ms)
+    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
 
 
-def late_daily_totals_result(spark, state: str) -> DataFrame:
-    rows = BatchLog(spark, state, LATE_SCHEMAS).read("totals")
-    return rows.groupBy("dt", "ad_id").agg(F.sum("clicks").alias("clicks"),
-                                           F.sum("late_dropped").alias("late_dropped"))
+def late_daily_totals_result(spark: SparkSession, state: str) -> DataFrame:
+    return _late_sums(BatchLog(spark, state, LATE).read("totals"))

@@ -1,119 +1,157 @@
-"""A table kept as one folder per micro-batch plus a commit log.
-
-Each micro-batch writes its rows to ``<root>/<name>/batch_id=<b>`` (overwriting the
-folder, so a retried batch leaves one copy) and, after all its folders are written,
-appends ``b`` to ``<root>/_commits``.  Readers see only committed batches, so a batch
-that failed half-way is invisible, and a batch already committed can be skipped when
-it is delivered again.  Nothing is ever rewritten in place.
-
-So that readers do not scan the whole history, a table can be compacted: its merged
-state up to batch ``s`` is written to ``<root>/<name>__snapshot/batch_id=<s>`` and
-recorded in ``<root>/_snapshots``.  A read then takes the latest recorded snapshot plus
-the committed batches after it.  A snapshot that was not recorded is ignored, so a
-failure while compacting never changes what readers see.
+"""Tables kept as one folder per micro-batch plus a commit log.
+
+A micro-batch writes its rows to ``<root>/<table>/batch_id=<version>`` and, once all its
+tables are written, appends one record to ``<root>/_commits``.  Readers see only committed
+versions, so a batch that failed half-way is invisible and its retry replaces what it left.
+
+Versions number the commits of the log, not the batches of a stream: a stream that starts
+over with a new checkpoint counts its batches from zero again, and they are new batches.
+Each record therefore names the stream and its batch, and only the batch that the same
+stream committed last can come a second time.
+
+After every ``merge_every`` commits the tables are merged, so a read opens one merged folder
+and at most that many later ones, however long the stream runs.  One stream at a time
+writes to a log.  Nothing is ever deleted or rewritten in place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MERGE_EVERY = 50
+_RECORD = "version long, stream string, batch_id long, tables array<string>, merged boolean"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table: its columns, how rows of several batches merge, and its partitions."""
+    columns: str
+    merge: Callable[[DataFrame], DataFrame]
+    partition_by: tuple[str, ...] = ()
 
-def _only_missing(error: AnalysisException) -> None:
-    """A path that does not exist yet holds no state; any other error must be seen."""
-    if error.getCondition() != "PATH_NOT_FOUND":
-        raise error
+    def schema(self) -> T.StructType:
+        return T.StructType.fromDDL(self.columns)
+
+
+@dataclass
+class _Position:
+    """Where the log stands: read once, then kept up by each commit."""
+    version: int = 0                   # of the next commit
+    merged: int | None = None          # latest merged version
+    after: dict[str, list[int]] = field(default_factory=dict)  # later versions of each table
+    commits_after: int = 0
+    last_batch: int | None = None      # committed by this stream
 
 
 class BatchLog:
-    """Per-batch folders of several named tables with one shared commit log."""
+    """Named tables of per-batch folders with one shared commit log.
+
+    ``stream`` identifies the writing stream; its checkpoint folder serves well.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitions: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Table], stream: str = "",
+                 merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = schemas
-        self.partitions = partitions or {}
-
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame:
-        """Committed batch ids, one row each."""
+        self.tables = tables
+        self.stream = stream
+        self.merge_every = merge_every
+        self._known: _Position | None = None
+        self._written: list[str] = []
+
+    def _position(self) -> _Position:
+        if self._known is None:
+            self._known = self._load()
+        return self._known
+
+    def _load(self) -> _Position:
         try:
-            return (self.spark.read.schema("batch_id long").json(self._commits_path())
-                    .select("batch_id").distinct())
+            records = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits")
         except AnalysisException as error:
-            _only_missing(error)
-            return self.spark.createDataFrame([], "batch_id long")
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def _write(self, df: DataFrame, name: str, path: str) -> None:
-        cols = [f.name for f in self.schemas[name].fields]
-        writer = df.select(*cols).write.mode("overwrite")
-        if self.partitions.get(name):
-            writer = writer.partitionBy(*self.partitions[name])
+            if error.getCondition() != "PATH_NOT_FOUND":  # only a missing log is an empty one
+                raise
+            return _Position()
+        commits = records.where("NOT merged")
+        merged = records.where("merged").agg(F.max("version")).first()[0]
+        own = F.col("stream") == self.stream
+        last, batch = commits.agg(
+            F.max("version"), F.max(F.when(own, F.struct("version", "batch_id")))).first()
+        at = _Position(last + 1, merged, last_batch=batch and batch.batch_id)
+        for row in commits.where(F.col("version") > (-1 if merged is None else merged)).orderBy("version").collect():
+            at.commits_after += 1
+            for name in row.tables:
+                at.after.setdefault(name, []).append(row.version)
+        return at
+
+    @property
+    def version(self) -> int:
+        """The version that the next commit gets."""
+        return self._position().version
+
+    def repeats(self, batch_id: int, batch: DataFrame) -> bool:
+        """Whether this stream has committed ``batch_id`` before, as after a failure.
+
+        Spark then repeats the batch and expects its stateful operators to run again, so
+        ``batch`` is computed although nothing is stored.
+        """
+        if self._position().last_batch != batch_id:
+            return False
+        batch.write.format("noop").mode("overwrite").save()
+        return True
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write the rows of table ``name`` that the next commit adds."""
+        self._write(name, rows, f"{self.root}/{name}/batch_id={self.version}")
+        self._written.append(name)
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        table = self.tables[name]
+        writer = rows.select(*table.schema().names).write.mode("overwrite")
+        if table.partition_by:
+            writer = writer.partitionBy(*table.partition_by)
         writer.parquet(path)
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        self._write(df, name, f"{self.root}/{name}/batch_id={batch_id}")
+    def _record(self, version: int, batch_id: int | None, tables: list[str], merged: bool) -> None:
+        (self.spark.createDataFrame([(version, self.stream, batch_id, tables, merged)], _RECORD)
+         .coalesce(1).write.mode("append").json(f"{self.root}/_commits"))
 
     def commit(self, batch_id: int) -> None:
-        (self.spark.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1)
-         .write.mode("append").json(self._commits_path()))
-
-    def _full_schema(self, name: str) -> T.StructType:
-        return T.StructType(list(self.schemas[name].fields) + [T.StructField("batch_id", T.LongType())])
-
-    def _read_folder(self, name: str, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._full_schema(name)).parquet(path)
-        except AnalysisException as error:
-            _only_missing(error)
-            return None
-
-    def latest_snapshot(self, name: str, before: int | None = None) -> int | None:
-        """The latest recorded snapshot of ``name`` (below ``before`` if given)."""
-        try:
-            snaps = self.spark.read.schema("name string, batch_id long").json(f"{self.root}/_snapshots")
-        except AnalysisException as error:
-            _only_missing(error)
-            return None
-        snaps = snaps.where(F.col("name") == name)
-        if before is not None:
-            snaps = snaps.where(F.col("batch_id") < before)
-        return snaps.agg(F.max("batch_id")).first()[0]
-
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """Rows of ``name`` as of the committed batches (below ``before`` if given), with
-        their ``batch_id``: the latest snapshot's rows plus the batches after it."""
-        commits = self.commits()
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        snap = self.latest_snapshot(name, before)
-        rows = self._read_folder(name, f"{self.root}/{name}")
-        if rows is None:
-            rows = self.spark.createDataFrame([], self._full_schema(name))
-        if snap is not None:
-            commits = commits.where(F.col("batch_id") > snap)
-        # The commit list is one row per batch; the semi join also prunes batch folders.
-        rows = rows.join(F.broadcast(commits), "batch_id", "left_semi")
-        if snap is not None:
-            base = self._read_folder(name, f"{self.root}/{name}__snapshot").where(F.col("batch_id") == snap)
-            rows = base.unionByName(rows)
-        return rows
-
-    def compact(self, name: str, batch_id: int, merge) -> None:
-        """Write ``merge(rows up to batch_id)`` as the snapshot at ``batch_id`` and record it.
-
-        ``merge`` maps the rows of ``name`` (with ``batch_id``) to the same columns
-        without ``batch_id``: a sum per key, the latest value per key, distinct keys.
-        """
-        state = merge(self.read(name, before=batch_id + 1))
-        self._write(state, name, f"{self.root}/{name}__snapshot/batch_id={batch_id}")
-        (self.spark.createDataFrame([(name, int(batch_id))], "name string, batch_id long").coalesce(1)
-         .write.mode("append").json(f"{self.root}/_snapshots"))
+        """Make everything written since the last commit visible at once."""
+        at, names = self._position(), sorted(set(self._written))
+        self._record(at.version, int(batch_id), names, False)
+        for name in names:
+            at.after.setdefault(name, []).append(at.version)
+        at.version, at.last_batch, self._written = at.version + 1, batch_id, []
+        at.commits_after += 1
+        if self.merge_every and at.commits_after >= self.merge_every:
+            self._merge(at)
+
+    def _merge(self, at: _Position) -> None:
+        version = at.version - 1
+        for name, table in self.tables.items():
+            self._write(name, table.merge(self.read(name)), f"{self.root}/{name}__merged/batch_id={version}")
+        self._record(version, None, sorted(self.tables), True)
+        at.merged, at.after, at.commits_after = version, {}, 0
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the committed rows of ``name``."""
+        at = self._position()
+        merged = [] if at.merged is None else [f"{self.root}/{name}__merged/batch_id={at.merged}"]
+        return merged + [f"{self.root}/{name}/batch_id={v}" for v in at.after.get(name, [])]
+
+    def read(self, name: str) -> DataFrame:
+        """Committed rows of ``name`` with the version that added or merged them as ``batch_id``."""
+        schema = self.tables[name].schema().add("batch_id", T.LongType())
+        by_base: dict[str, list[str]] = {}
+        for folder in self.folders(name):
+            by_base.setdefault(folder.rpartition("/")[0], []).append(folder)
+        parts = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+                 for base, paths in by_base.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)

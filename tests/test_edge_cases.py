@@ -218,16 +218,15 @@ def test_blacklist_counts_days_and_ads_apart_and_ignores_repeats(spark, tmp_path
     assert bans.count() == 0 and sorted(r.clicks for r in counts.collect()) == [29, 29, 29]
 
 
-@pytest.mark.parametrize("compact_every", [0, 2])
-def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("merge_every", [0, 2])
+def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path, merge_every):
     rng = random.Random(3)
     rows = [(b, "2024-03-04", rng.randint(1, 4), rng.randint(1, 2)) for b in range(5) for _ in range(40)]
     clicks = spark.createDataFrame(rows, "batch long, dt string, user_id long, ad_id long")
     external = spark.createDataFrame([(4,)], "user_id long")
-    log = blacklist_log(spark, str(tmp_path / "state"))
+    log = blacklist_log(spark, str(tmp_path / "state"), merge_every=merge_every)
     for b in range(5):
-        blacklist_batch(log, clicks.where(F.col("batch") == b), external, b, threshold=8,
-                        compact_every=compact_every)
+        blacklist_batch(log, clicks.where(F.col("batch") == b), external, b, threshold=8)
     _, counts = blacklist_result(spark, str(tmp_path / "state"), external)
     want, _ = ads.user_daily_counts_by_batches(clicks, external, threshold=8)
     assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
@@ -244,7 +243,7 @@ def test_hot_category_plan_stays_in_the_jvm(spark, small_dir):
 
 
 def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path):
-    from clickflow.streaming.jobs import LATE_SCHEMAS, late_daily_totals_result, late_totals_batch
+    from clickflow.streaming.jobs import LATE, late_daily_totals_result, late_totals_batch
     from clickflow.streaming.state import BatchLog
     base = dt.datetime(2024, 3, 4, 23, 50, tzinfo=dt.timezone.utc)
     # (batch, minutes after base) -- batch 2 carries messages 20 and 5 minutes late.
@@ -252,7 +251,7 @@ def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path):
     clicks = spark.createDataFrame(
         [(b, base + dt.timedelta(minutes=m), 7) for b, m in rows],
         "batch long, event_time timestamp, ad_id long").withColumn("dt", F.date_format("event_time", "yyyy-MM-dd"))
-    log = BatchLog(spark, str(tmp_path / "late"), LATE_SCHEMAS)
+    log = BatchLog(spark, str(tmp_path / "late"), LATE)
     for b in range(4):
         late_totals_batch(log, clicks.where(F.col("batch") == b), b)
     got = sorted(late_daily_totals_result(spark, str(tmp_path / "late")).collect())

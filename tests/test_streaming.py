@@ -6,12 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clickflow.operators import upsert
 from clickflow.plans import ads
 from clickflow.sources.tables import AD_MESSAGES
 from clickflow.streaming import jobs
 from clickflow.streaming.sources import replay_files
+from clickflow.streaming.state import BatchLog, Table
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -68,7 +72,7 @@ def test_geo_totals_replace_not_add(spark, tmp_path):
     batch = [("1709546400000 north c1 5 9", i, i) for i in range(3)]
     _drop(spark, _messages(spark, batch), src, 0)
     _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 10, 20)]), src, 1)
-    stream = ads.parse_clicks(jobs.deduped(_replay(spark, src, AD_MESSAGES, files_per_batch=1)))
+    stream = ads.parse_clicks(_replay(spark, src, AD_MESSAGES, files_per_batch=1))
     jobs.geo_daily_totals(stream, state, ckpt).awaitTermination()
     rows = jobs.geo_daily_totals_result(spark, state).collect()
     assert [(r.dt, r.area, r.city, r.ad_id, r.clicks) for r in rows] == [("2024-03-04", "north", "c1", 9, 4)]
@@ -122,13 +126,121 @@ def test_stream_windows_and_join_equal_batch_forms(spark, tmp_path):
 
 def test_a_message_hours_behind_is_kept_once(spark, tmp_path):
     schema = "topic string, topic_partition int, msg_offset long, arrival_time timestamp"
-    source = str(tmp_path / "in")
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
     for n, rows in enumerate([["(0, 5, '2024-03-04 12:00:00')"], ["(1, 1, '2024-03-04 03:00:00')", "(0, 5, '2024-03-04 12:00:00')"]]):
         spark.sql(f"SELECT 't' AS topic, p AS topic_partition, cast(o AS long) AS msg_offset, cast(t AS timestamp) AS arrival_time "
                   f"FROM VALUES {', '.join(rows)} AS v(p, o, t)").coalesce(1).write.mode("append").parquet(source)
-        query = (jobs.deduped(spark.readStream.schema(schema).parquet(source)).writeStream.format("parquet")
-                 .option("checkpointLocation", str(tmp_path / "ckpt")).option("path", str(tmp_path / "out"))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).collect()
+        jobs.batch_sink_files(spark.readStream.schema(schema).parquet(source), out, str(tmp_path / "ckpt"),
+                              ["topic_partition", "msg_offset"]).awaitTermination()
+    got = spark.read.parquet(out).collect()
     assert sorted((r.topic_partition, r.msg_offset) for r in got) == [(0, 5), (1, 1)]
+
+
+class Killed(Exception):
+    """Stands for a process that dies right after the state was committed."""
+
+
+def _fail_after_commit(monkeypatch):
+    commit = BatchLog.commit
+
+    def dying(log, batch_id):
+        commit(log, batch_id)
+        raise Killed
+    monkeypatch.setattr(BatchLog, "commit", dying)
+
+
+def _end(query):
+    """Wait for the end; True if the query failed."""
+    try:
+        query.awaitTermination()
+        return False
+    except StreamingQueryException:
+        return True
+
+
+def test_a_crash_after_the_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    src, lines = str(tmp_path / "src"), str(tmp_path / "lines")
+    clicks = [("1709546400000 north c1 5 9", i, i) for i in range(3)]
+    _drop(spark, _messages(spark, clicks), src, 0)
+    values = spark.createDataFrame([("a",), ("a",)], "value string")
+    _drop(spark, values, lines, 0)
+
+    def totals():
+        return jobs.geo_daily_totals(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)),
+                                     str(tmp_path / "geo"), str(tmp_path / "geo-ckpt"))
+
+    def running():
+        return jobs.running_count(_replay(spark, lines, values.schema), "value",
+                                  str(tmp_path / "run"), str(tmp_path / "run-ckpt"))
+
+    with monkeypatch.context() as patch:
+        _fail_after_commit(patch)
+        assert _end(totals()) and _end(running())
+    _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 3, 9)]), src, 1)
+    _drop(spark, values, lines, 1)
+    assert not _end(totals()) and not _end(running())
+    assert [r.clicks for r in jobs.geo_daily_totals_result(spark, str(tmp_path / "geo")).collect()] == [4]
+    assert [r.n for r in jobs.running_count_result(spark, str(tmp_path / "run"), "value", T.StringType()).collect()] == [4]
+
+
+def test_a_fresh_checkpoint_goes_on_from_stored_results(spark, tmp_path):
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    for n in range(2):  # the second stream reads another folder with a checkpoint of its own
+        src = str(tmp_path / f"src{n}")
+        _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 10 * n + i, i) for i in range(2)]), src, 0)
+        clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
+        jobs.geo_daily_totals(clicks, state, str(tmp_path / f"a{n}")).awaitTermination()
+        jobs.batch_sink_files(clicks, out, str(tmp_path / f"b{n}"), ["msg_offset"]).awaitTermination()
+    assert [r.clicks for r in jobs.geo_daily_totals_result(spark, state).collect()] == [4]
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [0, 1, 10, 11]
+
+
+def test_reads_stay_small_however_many_batches_came(spark, tmp_path):
+    table = Table("k long, n long", upsert.summed(["k"], "n"))
+    log = BatchLog(spark, str(tmp_path / "log"), {"t": table}, merge_every=5)
+    one = spark.createDataFrame([(1, 1)], "k long, n long").coalesce(1)
+    for b in range(23):
+        upsert.upsert_add(log, "t", one, ["k"], "n", b)
+        assert len(log.folders("t")) <= 5
+    again = BatchLog(spark, str(tmp_path / "log"), {"t": table})
+    assert again.folders("t") == log.folders("t")
+    assert upsert.totals(again, "t", ["k"], "n").first().n == 23
+
+
+def test_live_trend_equals_the_batch_trend(spark, tmp_path):
+    src = str(tmp_path / "src")
+    rows = [(f"{1709546390000 + 7000 * i} north c1 5 9", i, i) for i in range(20)]
+    _drop(spark, _messages(spark, rows[::2]), src, 0)
+    late = [(v, 100 + o, s) for v, o, s in rows[1::2]]
+    _drop(spark, _messages(spark, late), src, 1)
+    clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
+    jobs.live_trend(clicks, str(tmp_path / "trend"), str(tmp_path / "ckpt")).awaitTermination()
+    want = ads.trend_json(ads.click_trend(ads.parse_clicks(_messages(spark, rows))))
+    assert sorted(jobs.live_trend_result(spark, str(tmp_path / "trend")).collect()) == sorted(want.collect())
+
+
+def test_window_totals_count_each_message_once_per_window(spark, tmp_path):
+    src = str(tmp_path / "src")
+    rows = [(f"{1709546400000 + 1000 * i} north c1 5 9", i, i) for i in range(6)]
+    _drop(spark, _messages(spark, rows[:4] + rows[:1]), src, 0)
+    _drop(spark, _messages(spark, rows[3:]), src, 1)
+    jobs.window_totals(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)), *ads.SLIDING, str(tmp_path / "state"),
+                       str(tmp_path / "ckpt")).awaitTermination()
+    want = ads.sliding_counts(ads.parse_clicks(_messages(spark, rows)))
+    assert sorted(jobs.window_totals_result(spark, str(tmp_path / "state")).collect()) == sorted(want.collect())
+
+
+def test_blacklist_slices_do_not_depend_on_micro_batches(spark, tmp_path):
+    # Made-up clicks: user 5 reaches the threshold over several slices, user 6 does not.
+    rows = [(f"1709546400000 north c1 {5 + (i % 4 == 0)} 9", i, i) for i in range(24)]
+    external = spark.createDataFrame([], "user_id long")
+    want, _ = ads.user_daily_counts_by_batches(
+        ads.with_arrival_batch(ads.parse_clicks(_messages(spark, rows))), external, threshold=8)
+    src = str(tmp_path / "src")
+    _drop(spark, _messages(spark, rows[:9]), src, 0)
+    _drop(spark, _messages(spark, rows[9:]), src, 1)
+    jobs.blacklist(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)), lambda: external, str(tmp_path / "state"),
+                   str(tmp_path / "ckpt"), threshold=8, slice_seconds=3).awaitTermination()
+    bans, counts = jobs.blacklist_result(spark, str(tmp_path / "state"), external)
+    assert [r.user_id for r in bans.collect()] == [5]
+    assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
