@@ -67,11 +67,11 @@ def run_sql_on_parquet_path(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_ON_PARQUET_PATH_SQL = "SELECT city_id, city_name, area FROM city_info WHERE area IS NOT NULL"
 
 
-def catalog_listing(spark: SparkSession, tables: dict[str, DataFrame], database: str = "shop",
-                    location: str | None = None) -> DataFrame:
-    """Create and select ``database``, save ``tables`` in it and list them with row counts."""
+def catalog_listing(spark: SparkSession, tables: dict[str, DataFrame], location: str,
+                    database: str = "shop") -> DataFrame:
+    """Create and select ``database``, save ``tables`` at ``location`` and list them with row counts."""
     catalog.use_database(spark, database, location)
-    catalog.save_tables(spark, database, tables)
+    catalog.save_tables(spark, database, tables, location)
     return catalog.list_tables_with_counts(spark, database)
 
 
@@ -79,7 +79,7 @@ def run_catalog_listing(spark: SparkSession, data_dir: str, database: str = "sho
     tables = {n: read_table(spark, data_dir, n) for n in ("user_actions", "product_info", "city_info")}
     current = spark.catalog.currentDatabase()
     try:
-        return catalog_listing(spark, tables, database, work_dir(spark, f"db-{database}"))
+        return catalog_listing(spark, tables, work_dir(spark, f"db-{database}"), database)
     finally:
         spark.catalog.setCurrentDatabase(current)
 

@@ -18,9 +18,21 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
     spark.catalog.setCurrentDatabase(name)
 
 
-def save_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+def save_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame], location: str) -> None:
+    """Save each DataFrame in a new folder of ``location`` and name it in the catalog.
+
+    A name saved this way before moves on to the new files and leaves the old ones alone.
+    Replacing a managed table would delete its data, so such a name is an error.
+    """
     for name, df in tables.items():
-        df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+        table = f"`{database}`.`{name}`"
+        known = spark.catalog.tableExists(table)
+        if known and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} exists and holds its own data")
+        df.write.parquet(f"{location}/{name}")
+        if known:
+            spark.sql(f"DROP TABLE {table}")
+        spark.catalog.createTable(table, path=f"{location}/{name}", source="parquet")
 
 
 def list_tables_with_counts(spark: SparkSession, database: str) -> DataFrame:
@@ -41,8 +53,8 @@ def list_tables_with_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType) -> None:
-    """Declare an empty catalog table with ``schema`` (Parquet storage)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+    """Declare an empty catalog table with ``schema`` (Parquet storage) unless it exists."""
+    spark.createDataFrame([], schema).write.mode("ignore").saveAsTable(f"`{database}`.`{name}`")
 
 
 def load_delimited_table(spark: SparkSession, database: str, name: str, schema: T.StructType,

@@ -282,3 +282,22 @@ def test_click_through_finds_the_next_order_across_hours(spark):
               action(user=4, time="2024-03-04 09:59:59", orders="5")]      # before the click
     out = ads.ad_click_through(clicks, spark.createDataFrame(orders, USER_ACTIONS)).first()
     assert (out.clicks, out.converted) == (5, 2)
+
+
+def test_saving_tables_keeps_earlier_files_and_managed_tables(spark, tmp_path):
+    from clickflow.sources import catalog
+    current = spark.catalog.currentDatabase()
+    db = f"kept_{tmp_path.name[-1]}_{random.randrange(10**9)}"
+    catalog.use_database(spark, db, str(tmp_path / "db"))
+    try:
+        for n in (1, 2):
+            catalog.save_tables(spark, db, {"t": spark.range(n)}, str(tmp_path / str(n)))
+            assert spark.table(f"{db}.t").count() == n
+        assert spark.read.parquet(str(tmp_path / "1" / "t")).count() == 1
+        spark.range(3).write.saveAsTable(f"{db}.own")
+        with pytest.raises(ValueError):
+            catalog.save_tables(spark, db, {"own": spark.range(1)}, str(tmp_path / "3"))
+        catalog.create_table(spark, db, "own", spark.range(1).schema)
+        assert spark.table(f"{db}.own").count() == 3
+    finally:
+        spark.catalog.setCurrentDatabase(current)
