@@ -1,7 +1,8 @@
 """Expressions over ad-click messages: ``<epoch ms> <area> <city> <user_id> <ad_id>``.
 
 A value is valid when, split on single spaces, it has exactly five fields and the
-first, fourth and fifth are all digits.  Anything else, NULL included, is invalid.
+first, fourth and fifth are all digits that fit a time and 64-bit ids.  Anything else,
+NULL included, is invalid.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ def _c(col: str | Column) -> Column:
 
 def is_valid_message(col: str | Column = "value") -> Column:
     c = _c(col)
-    in_range = F.split(c, " ")[0].try_cast("bigint") <= LAST_EPOCH_MS
+    parts = F.split(c, " ")
+    in_range = ((F.get(parts, 0).try_cast("bigint") <= LAST_EPOCH_MS)
+                & F.get(parts, 3).try_cast("bigint").isNotNull() & F.get(parts, 4).try_cast("bigint").isNotNull())
     return F.coalesce(c.rlike(VALID_MESSAGE) & in_range, F.lit(False))
 
 

@@ -518,3 +518,38 @@ m AS (SELECT c.ad_id, EXISTS (SELECT 1 FROM o WHERE o.user_id = c.user_id AND o.
 SELECT ad_id, count(*) AS clicks, count(*) FILTER (WHERE conv) AS converted,
        count(*) FILTER (WHERE conv) / count(*) AS rate
 FROM m GROUP BY ad_id"""
+
+
+# ---------------------------------------------------------------- delivery
+
+def delivery_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition: lost, repeated and invalid messages, and how late messages arrive.
+
+    Copies are merged per offset first, so a partition with most of the topic costs one row
+    per task afterwards.  ``p99_delay_ms`` is a real delay within 0.01 % of that rank.
+    """
+    sent = F.when(AD.is_valid_message("value"), F.split("value", " ")[0].try_cast("bigint"))
+    each = (messages.select(*MESSAGE_KEY, (F.unix_millis("arrival_time") - sent).alias("delay"))
+            .groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("delay")))
+    found = F.count(F.lit(1))
+    return each.groupBy("topic", "topic_partition").agg(
+        found.alias("messages"), (F.sum("n") - found).alias("redelivered"),
+        (F.max("msg_offset") - F.min("msg_offset") + 1 - found).alias("missing"),
+        F.count_if(F.col("delay").isNull()).alias("invalid"), F.max("delay").alias("max_delay_ms"),
+        F.percentile_approx("delay", 0.99, 10_000).alias("p99_delay_ms"))
+
+
+def run_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_audit(read_table(spark, data_dir, "ad_messages"))
+
+
+# With an exact percentile, which the job's estimate equals on partitions of under 10,000 messages.
+DELIVERY_AUDIT_SQL = f"""
+WITH m AS (SELECT topic, topic_partition, msg_offset, count(*) AS n, any_value(value) AS value,
+                  any_value(arrival_time) AS arrived FROM ad_messages GROUP BY 1, 2, 3),
+d AS (SELECT *, CASE WHEN {D.AD_VALID}
+                     THEN epoch_ms(arrived) - CAST(split_part(value, ' ', 1) AS BIGINT) END AS delay FROM m)
+SELECT topic, topic_partition, count(*) AS messages, CAST(sum(n) - count(*) AS BIGINT) AS redelivered,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing, count(*) FILTER (WHERE delay IS NULL) AS invalid,
+       max(delay) AS max_delay_ms, quantile_disc(delay, 0.99) AS p99_delay_ms
+FROM d GROUP BY 1, 2"""

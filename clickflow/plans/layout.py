@@ -121,6 +121,23 @@ def run_compact_action_files(spark: SparkSession, data_dir: str, files: int = 8)
 
 COMPACT_ACTION_FILES_SQL = "SELECT * FROM user_actions"
 
+
+def rebalance(df: DataFrame, path: str, files: int = 3) -> DataFrame:
+    """Spread the rows of ``df`` evenly over ``files`` new Parquet files at ``path``.
+
+    Rows are dealt out in turn, whatever their keys.  Returns the rows read back per file.
+    """
+    df.repartition(files).write.parquet(path)
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.select(number.alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_rebalance_actions(spark: SparkSession, data_dir: str, files: int = 3) -> DataFrame:
+    return rebalance(read_table(spark, data_dir, "user_actions"), work_dir(spark, "rebalanced"), files)
+
+
+
 def route() -> Column:
     """0 for clicks, 1 for other orders, 2 for everything else."""
     return F.when(A.is_click(), F.lit(0)).when(A.is_order(), F.lit(1)).otherwise(F.lit(2))

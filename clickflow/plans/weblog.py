@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import weblog as WL
@@ -145,3 +145,81 @@ SELECT f[1] AS ip, timezone('UTC', try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')) AS t
        CASE WHEN regexp_matches(f[9], '^-?[0-9]+$') THEN TRY_CAST(f[9] AS INTEGER) END AS status,
        CASE WHEN regexp_matches(f[10], '^-?[0-9]+$') THEN TRY_CAST(f[10] AS BIGINT) END AS bytes
 FROM p"""
+
+
+def web_visits(lines: DataFrame, break_s: int = 1800) -> DataFrame:
+    """Visits: requests of one address without a break of more than ``break_s`` seconds.
+
+    Requests of an address within the same ``break_s`` seconds belong to one visit, so they
+    are merged first.  Only those merged slots are put in order per address: a busy address
+    costs one row per slot there, however many requests it sends.
+    """
+    requests = (lines.where(WL.n_fields() >= 7)
+                .select(WL.field("value", 0).alias("ip"), F.unix_seconds(WL.log_time()).alias("t"),
+                        WL.field("value", 6).alias("url")).where("t IS NOT NULL")
+                .withColumn("slot", F.floor(F.col("t") / break_s)))
+    urls = requests.groupBy("ip", "slot", "url").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"))
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    slots = requests.groupBy("ip", "slot").agg(F.min("t").alias("from"), F.max("t").alias("to"))
+    gap = F.col("from") - F.lag("to").over(in_order)
+    slots = (slots.withColumn("opens", F.when(gap.isNull() | (gap > break_s), F.col("from")))
+             .select("ip", "slot", F.max("opens").over(in_order).alias("start")))
+    visits = urls.join(slots, ["ip", "slot"]).groupBy("ip", "start").agg(
+        F.max("last").alias("end"), F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"),
+        F.min(F.struct("first", "url"))["url"].alias("entry_url"),
+        F.min(F.struct(-F.col("last"), "url"))["url"].alias("exit_url"))
+    return visits.select("ip", F.timestamp_seconds("start").alias("visit_start"),
+                         F.timestamp_seconds("end").alias("visit_end"), "requests", "urls", "entry_url", "exit_url")
+
+
+def run_web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web_visits(_lines(spark, data_dir))
+
+
+WEB_VISITS_SQL = """
+WITH r AS (SELECT string_split(value, ' ')[1] AS ip, string_split(value, ' ')[7] AS url,
+                  timezone('UTC', try_strptime(string_split(value, ' ')[4], '%d/%m/%Y:%H:%M:%S')) AS t
+           FROM access_log WHERE len(string_split(value, ' ')) >= 7),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY ip ORDER BY t) > INTERVAL 30 MINUTE, true) AS opens
+      FROM r WHERE t IS NOT NULL),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+e AS (SELECT *, min(t) OVER (PARTITION BY ip, visit) AS a, max(t) OVER (PARTITION BY ip, visit) AS b FROM v)
+SELECT ip, a AS visit_start, b AS visit_end, count(*) AS requests, count(DISTINCT url) AS urls,
+       min(url) FILTER (WHERE t = a) AS entry_url, min(url) FILTER (WHERE t = b) AS exit_url
+FROM e GROUP BY ip, visit, a, b"""
+
+
+def url_health(lines: DataFrame) -> DataFrame:
+    """Per path, hits, visitors, failed requests and response sizes.
+
+    ``p95_bytes`` is a real response size within 0.01 % of the 95th percentile's rank.  The
+    visitors are counted apart, so that the size sketches are kept per path and not per
+    path and visitor.
+    """
+    requests = lines.where(WL.n_fields() >= 10).select(
+        F.substring_index(WL.field("value", 6), "?", 1).alias("path"), WL.field("value", 0).alias("ip"),
+        WL.field("value", 8).try_cast("bigint").alias("status"), WL.field("value", 9).try_cast("bigint").alias("bytes"))
+    visitors = requests.groupBy("path").agg(F.count_distinct("ip").alias("visitors"))
+    traffic = requests.groupBy("path").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status") >= 400).alias("errors"),
+        F.try_sum("bytes").alias("total_bytes"), F.percentile_approx("bytes", 0.95, 10_000).alias("p95_bytes"))
+    return traffic.join(visitors, "path").select(
+        "path", "hits", "visitors", "errors", (F.col("errors") / F.col("hits")).alias("error_rate"),
+        "total_bytes", "p95_bytes")
+
+
+def run_url_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return url_health(_lines(spark, data_dir))
+
+
+# With an exact percentile, which the job's estimate equals on paths of under 10,000 lines.
+URL_HEALTH_SQL = """
+WITH f AS (SELECT string_split(value, ' ') AS f FROM access_log WHERE len(string_split(value, ' ')) >= 10),
+r AS (SELECT split_part(f[7], '?', 1) AS path, f[1] AS ip,
+             CASE WHEN regexp_matches(f[9], '^[-+]?[0-9]+$') THEN TRY_CAST(f[9] AS BIGINT) END AS status,
+             CASE WHEN regexp_matches(f[10], '^[-+]?[0-9]+$') THEN TRY_CAST(f[10] AS BIGINT) END AS bytes FROM f)
+SELECT path, count(*) AS hits, count(DISTINCT ip) AS visitors, count(*) FILTER (WHERE status >= 400) AS errors,
+       count(*) FILTER (WHERE status >= 400) / count(*) AS error_rate, CAST(sum(bytes) AS BIGINT) AS total_bytes,
+       quantile_disc(bytes, 0.95) AS p95_bytes
+FROM r GROUP BY path"""

@@ -86,6 +86,15 @@ JOBS = [
     ("clickflow.plans.storage", "run_sql_on_parquet_path", "SQL_ON_PARQUET_PATH_SQL"),
     ("clickflow.plans.storage", "run_catalog_listing", "CATALOG_LISTING_SQL"),
     ("clickflow.plans.storage", "run_observed_action_totals", "OBSERVED_ACTION_TOTALS_SQL"),
+    ("clickflow.plans.shop", "run_daily_report", "DAILY_REPORT_SQL"),
+    ("clickflow.plans.shop", "run_search_outcomes", "SEARCH_OUTCOMES_SQL"),
+    ("clickflow.plans.shop", "run_also_ordered", "ALSO_ORDERED_SQL"),
+    ("clickflow.plans.shop", "run_unpaid_orders", "UNPAID_ORDERS_SQL"),
+    ("clickflow.plans.shop", "run_weekly_retention", "WEEKLY_RETENTION_SQL"),
+    ("clickflow.plans.shop", "run_audit_tables", "AUDIT_TABLES_SQL"),
+    ("clickflow.plans.weblog", "run_web_visits", "WEB_VISITS_SQL"),
+    ("clickflow.plans.weblog", "run_url_health", "URL_HEALTH_SQL"),
+    ("clickflow.plans.ads", "run_delivery_audit", "DELIVERY_AUDIT_SQL"),
     ("clickflow.plans.ingest", "run_ingest_action_lines", "INGEST_ACTION_LINES_SQL"),
 ]
 
