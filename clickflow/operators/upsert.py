@@ -22,8 +22,8 @@ def summed(key_cols: Sequence[str], value: str) -> Callable[[DataFrame], DataFra
     return lambda rows: rows.groupBy(*key_cols).agg(F.sum(value).alias(value))
 
 
-def latest(key_cols: Sequence[str], value: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key_cols).agg(F.max_by(value, "batch_id").alias(value))
+def latest(key_cols: Sequence[str], *values: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*key_cols).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
 
 
 def first_stored(key_cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -61,6 +61,6 @@ def upsert_replace(log: BatchLog, name: str, rows: DataFrame, batch_id: int) ->
     log.commit(batch_id)
 
 
-def latest_values(log: BatchLog, name: str, key_cols: Sequence[str], value: str) -> DataFrame:
-    """Stored values: per key, the value written by the latest committed batch."""
-    return latest(key_cols, value)(log.read(name))
+def latest_values(log: BatchLog, name: str, key_cols: Sequence[str], *values: str) -> DataFrame:
+    """Stored values: per key, the values written by the latest committed batch."""
+    return latest(key_cols, *values)(log.read(name))

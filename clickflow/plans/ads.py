@@ -12,7 +12,7 @@ computed in one pass for given batch boundaries, for back-fills and audits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
@@ -182,17 +182,20 @@ SELECT bucket_ms + 10000 * j AS window_end_ms, bucket_ms, clicks
 FROM b, range(1, 7) t(j)"""
 
 
-def trend_json(trend: DataFrame) -> DataFrame:
-    """Each window's buckets as a compact JSON array ordered by full bucket time.
+def buckets_json() -> Column:
+    """Aggregate of (bucket_ms, clicks): a compact JSON array ordered by full bucket time.
 
-    Sorting uses the full bucket time before formatting as ``mm:ss``, which wraps
-    every hour.  A window holds at most ``window / bucket`` entries.
+    Sorting uses the full bucket time before formatting as ``mm:ss``, which wraps every hour.
     """
     entries = F.array_sort(F.collect_list(F.struct("bucket_ms", "clicks")))
-    as_json = F.to_json(F.transform(entries, lambda e: F.struct(
+    return F.to_json(F.transform(entries, lambda e: F.struct(
         F.date_format(F.timestamp_millis(e["bucket_ms"]), "mm:ss").alias("xtime"),
         e["clicks"].cast("string").alias("yval"))))
-    return trend.groupBy("window_end_ms").agg(as_json.alias("payload"))
+
+
+def trend_json(trend: DataFrame) -> DataFrame:
+    """Each window's buckets as JSON; a window holds at most ``window / bucket`` of them."""
+    return trend.groupBy("window_end_ms").agg(buckets_json().alias("payload"))
 
 
 def run_ad_trend_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +211,44 @@ SELECT window_end_ms,
 FROM t GROUP BY window_end_ms"""
 
 
+# ---------------------------------------------------------------- dashboard
+
+REFRESH_MS = 10_000
+COVERED_MS = 60_000
+
+
+def received_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per refresh interval in which they arrived and time bucket in which they were made."""
+    def start(ms: Column, step: int) -> Column:
+        return F.floor(ms / step) * step
+    return (clicks.select(start(F.unix_millis("arrival_time"), REFRESH_MS).alias("received_ms"),
+                          start(AD.event_ms("event_time"), TREND_BUCKET_MS).alias("bucket_ms"))
+            .groupBy("received_ms", "bucket_ms").agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def refresh_times() -> Column:
+    """The refreshes that cover an interval of arrival: all within a minute after it."""
+    received = F.col("received_ms")
+    return F.sequence(received + REFRESH_MS, received + COVERED_MS, F.lit(REFRESH_MS).cast("long"))
+
+
+def dashboard(received: DataFrame) -> DataFrame:
+    """Per refresh, the clicks of the minute before it and their JSON over the time they were made."""
+    covered = (received.select(F.explode(refresh_times()).alias("refresh_ms"), "bucket_ms", "clicks")
+               .groupBy("refresh_ms", "bucket_ms").agg(F.sum("clicks").alias("clicks")))
+    return covered.groupBy("refresh_ms").agg(buckets_json().alias("payload"), F.sum("clicks").alias("clicks"))
+
+
+DASHBOARD_SQL = f"""
+WITH r AS (SELECT epoch_ms(arrival_time) // 10000 * 10000 + 10000 * j AS refresh_ms,
+                  event_ms // 10000 * 10000 AS bucket_ms, count(*) AS clicks
+           FROM ({D.VALID_CLICKS}), range(1, 7) t(j) GROUP BY ALL)
+SELECT timezone('UTC', make_timestamp(refresh_ms * 1000)) AS refresh_time, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(to_json(list({{'xtime': strftime(make_timestamp(bucket_ms * 1000), '%M:%S'),
+                          'yval': CAST(clicks AS VARCHAR)}} ORDER BY bucket_ms)) AS VARCHAR) AS payload
+FROM r GROUP BY refresh_ms"""
+
+
 # ---------------------------------------------------------------- stream windows, batch form
 
 TUMBLING = ("6 seconds", None)
@@ -258,19 +299,28 @@ SELECT timezone('UTC', make_timestamp(s * 1000)) AS window_start,
 FROM w GROUP BY ALL"""
 
 
-def join_ads_actions(clicks: DataFrame, actions: DataFrame, length: str = "5 seconds") -> DataFrame:
-    """Pairs of an ad click and an action of the same user in the same tumbling window.
+JOIN_WINDOW = "5 seconds"
 
-    Each side gets its own window start from its own event time; the join is an
-    equi-join on (user_id, window_start), so even a very active user's rows spread
-    over many join keys.
-    """
-    a = (actions.select("user_id", "session_id", "page_id",
-                        F.try_to_timestamp("action_time", F.lit("yyyy-MM-dd HH:mm:ss")).alias("t"))
-         .where(F.col("t").isNotNull())
-         .select("user_id", "session_id", "page_id", F.window("t", length).start.alias("window_start")))
-    c = clicks.select("user_id", "ad_id", F.window("event_time", length).start.alias("window_start"))
-    return c.join(a, ["user_id", "window_start"]).select("window_start", "user_id", "ad_id", "session_id", "page_id")
+
+def click_windows(clicks: DataFrame) -> DataFrame:
+    return clicks.select("user_id", "ad_id", F.window("event_time", JOIN_WINDOW).start.alias("window_start"))
+
+
+def action_windows(actions: DataFrame) -> DataFrame:
+    """Actions with a valid time and the window that holds them."""
+    timed = actions.select("user_id", "session_id", "page_id", A.action_utc().alias("t")).where("t IS NOT NULL")
+    return timed.select("user_id", "session_id", "page_id", F.window("t", JOIN_WINDOW).start.alias("window_start"))
+
+
+def same_window(clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """Pairs of the same user and window; even a very active user has many such keys."""
+    return clicks.join(actions, ["user_id", "window_start"]).select(
+        "window_start", "user_id", "ad_id", "session_id", "page_id")
+
+
+def join_ads_actions(clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """Pairs of an ad click and an action of the same user in the same tumbling window."""
+    return same_window(click_windows(clicks), action_windows(actions))
 
 
 def run_stream_join_ads_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -294,6 +294,101 @@ def live_trend_result(spark: SparkSession, state: str) -> DataFrame:
     return upsert.latest_values(BatchLog(spark, state, TREND), "payloads", ["window_end_ms"], "payload")
 
 
+# ---------------------------------------------------------------- live dashboard
+
+BOARD = "ad_clicks"
+DASHBOARD = OFFSETS | {
+    "received": Table("received_ms long, bucket_ms long, clicks long",
+                      upsert.summed(["received_ms", "bucket_ms"], "clicks")),
+    "refreshes": Table("refresh_ms long, clicks long, payload string",
+                       upsert.latest(["refresh_ms"], "clicks", "payload")),
+}
+
+
+def live_dashboard(clicks: DataFrame, connect: Callable[[], object], state: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Refresh the ad dashboard with the clicks received during the last minute.
+
+    Each micro-batch stores the refreshes that its clicks change, and replaces the row of the
+    board in the store behind ``connect`` by the newest of them.  With a trigger of 10 seconds
+    that is one refresh a batch.  Of earlier clicks only those received within a minute of the
+    batch's are read again.
+    """
+    log = BatchLog(clicks.sparkSession, state, DASHBOARD, checkpoint)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        new = ads.received_clicks(fresh).persist()
+        first, last = new.agg(F.min("received_ms"), F.max("received_ms")).first()
+        if first is not None:
+            near = log.read("received").drop("batch_id").where(
+                F.col("received_ms").between(first - ads.COVERED_MS, last + ads.COVERED_MS))
+            changed = new.select(F.explode(ads.refresh_times()).alias("refresh_ms")).distinct()
+            feed = ads.dashboard(near.unionByName(new)).join(changed, "refresh_ms", "left_semi").persist()
+            shown = log.read("refreshes").agg(F.max("refresh_ms")).first()[0]
+            newest = feed.orderBy(F.desc("refresh_ms")).limit(1).where(F.col("refresh_ms") >= (shown or 0))
+            foreach_partition_sink(newest.select(F.lit(BOARD).alias("board"), "*"), connect)
+            log.write("refreshes", feed)
+            log.write("received", new)
+            feed.unpersist()
+        log.commit(batch_id)
+        new.unpersist()
+    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
+
+
+def live_dashboard_result(spark: SparkSession, state: str) -> DataFrame:
+    """Every refresh as it was last shown."""
+    feed = upsert.latest_values(BatchLog(spark, state, DASHBOARD), "refreshes", ["refresh_ms"], "clicks", "payload")
+    return feed.select(F.timestamp_millis("refresh_ms").alias("refresh_time"), "clicks", "payload")
+
+
+# ---------------------------------------------------------------- join of two streams
+
+SIDES = OFFSETS | {
+    "clicks": Table("user_id long, ad_id long, window_start timestamp, day string", lambda rows: rows, ("day",)),
+    "actions": Table("user_id long, session_id string, page_id long, window_start timestamp, day string",
+                     lambda rows: rows, ("day",)),
+}
+
+
+def join_ads_actions(clicks: DataFrame, actions: DataFrame, out: str, state: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Pair ad clicks with actions of the same user in the same window, however late either comes.
+
+    Both sides are kept by day on shared storage, not in executor memory.  A micro-batch pairs
+    its new rows with each other and with the stored rows of the days that they fall on, and
+    writes the pairs to its folder of ``out``.  Actions carry no identifier, so only the
+    checkpoint keeps them from being read twice.
+    """
+    log = BatchLog(clicks.sparkSession, state, SIDES, checkpoint)
+    click, action = (F.struct(*side.columns) for side in (clicks, actions))
+    none = [F.lit(None).cast(side.schema) for side in (clicks, actions)]
+    both = clicks.select(click.alias("click"), none[1].alias("action")).union(
+        actions.select(none[0].alias("click"), action.alias("action")))
+
+    def by_day(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        rows = rows.withColumn("day", F.date_format("window_start", "yyyy-MM-dd")).persist()
+        return rows, [r.day for r in rows.select("day").distinct().collect()]
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.repeats(batch_id, batch):
+            return
+        fresh = unseen(log, batch.where("click IS NOT NULL").select("click.*")).persist()
+        new_clicks, click_days = by_day(ads.click_windows(fresh))
+        new_actions, action_days = by_day(ads.action_windows(batch.where("action IS NOT NULL").select("action.*")))
+        old_clicks = log.read("clicks").where(F.col("day").isin(action_days)).drop("batch_id")
+        old_actions = log.read("actions").where(F.col("day").isin(click_days)).drop("batch_id")
+        pairs = ads.same_window(new_clicks, new_actions.unionByName(old_actions)).unionByName(
+            ads.same_window(old_clicks, new_actions))
+        pairs.write.mode("overwrite").parquet(_per_batch_folder(out, log.version))
+        log.write("offsets", _furthest(fresh))
+        log.write("clicks", new_clicks)
+        log.write("actions", new_actions)
+        log.commit(batch_id)
+        for rows in (fresh, new_clicks, new_actions):
+            rows.unpersist()
+    return _writer(both, checkpoint, trigger).foreachBatch(run).start()
+
+
 # ---------------------------------------------------------------- stateless jobs
 
 def per_batch_word_count(lines: DataFrame, out: str, checkpoint: str, by: list[str] | None = None,

@@ -244,3 +244,42 @@ def test_blacklist_slices_do_not_depend_on_micro_batches(spark, tmp_path):
     bans, counts = jobs.blacklist_result(spark, str(tmp_path / "state"), external)
     assert [r.user_id for r in bans.collect()] == [5]
     assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
+
+
+def test_dashboard_shows_the_newest_refresh(spark, tmp_path):
+    import json
+
+    from clickflow.sources.kvstore import connector
+    src, state, ckpt, board = (str(tmp_path / n) for n in ("src", "state", "ckpt", "board"))
+    ms = int(T0.timestamp() * 1000)
+    # Made-up clicks: one an hour old when it arrives, the last one received a minute after the others.
+    _drop(spark, _messages(spark, [(f"{ms} n c 5 9", 0, 1), (f"{ms - 3_600_000} n c 5 9", 1, 12)]), src, 0)
+    _drop(spark, _messages(spark, [(f"{ms} n c 5 9", 2, 15), (f"{ms} n c 5 9", 2, 15), (f"{ms} n c 5 9", 3, 61)]), src, 1)
+    clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES, files_per_batch=1))
+    jobs.live_dashboard(clicks, connector(board, ["board"]), state, ckpt).awaitTermination()
+    feed = {int(r.refresh_time.timestamp()) - ms // 1000: (r.clicks, r.payload)
+            for r in jobs.live_dashboard_result(spark, state).collect()}
+    assert sorted(feed) == list(range(10, 130, 10))
+    assert feed[20] == (3, '[{"xtime":"00:00","yval":"1"},{"xtime":"00:00","yval":"2"}]')
+    assert feed[10][0] == 1 and feed[70][0] == 3 and feed[120][0] == 1
+    shown = [json.load(open(os.path.join(board, f))) for f in os.listdir(board) if not f.startswith(".")]
+    assert [r["refresh_ms"] - ms for r in shown] == [120_000]
+
+
+def test_stream_join_finds_pairs_however_late(spark, tmp_path):
+    clicks, actions, out, state, ckpt = (str(tmp_path / n) for n in ("clicks", "actions", "out", "state", "ckpt"))
+    schema = T.StructType.fromDDL("user_id long, session_id string, page_id long, action_time string")
+    ms = int(T0.timestamp() * 1000)
+
+    def run():
+        jobs.join_ads_actions(ads.parse_clicks(_replay(spark, clicks, AD_MESSAGES)), _replay(spark, actions, schema),
+                              out, state, ckpt).awaitTermination()
+        return sorted((r.ad_id, r.session_id) for r in spark.read.parquet(out).collect())
+
+    # Made-up rows: each side brings one partner of the other side's earlier rows.
+    _drop(spark, _messages(spark, [(f"{ms} n c 5 1", 0, 0), (f"{ms + 5000} n c 5 2", 1, 1)]), clicks, 0)
+    _drop(spark, spark.createDataFrame([(5, "a", 1, "2024-03-04 10:00:04"), (5, "b", 1, "bad")], schema), actions, 0)
+    assert run() == [(1, "a")]
+    _drop(spark, _messages(spark, [(f"{ms + 1000} n c 5 3", 2, 90_000), (f"{ms} n c 5 1", 0, 0)]), clicks, 1)
+    _drop(spark, spark.createDataFrame([(5, "c", 1, "2024-03-04 10:00:06")] * 2, schema), actions, 1)
+    assert run() == [(1, "a"), (2, "c"), (2, "c"), (3, "a")]
