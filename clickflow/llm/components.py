@@ -1,13 +1,25 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components: of small graphs in one task, and of those too large for one machine."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import saved
 
 
+def join_sets(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the sets of ``a`` and ``b``; every parent is its set's smallest position."""
+    while len(a):
+        low, high = np.minimum(parent[a], parent[b]), np.maximum(parent[a], parent[b])
+        apart = low != high
+        a, b, low, high = a[apart], b[apart], low[apart], high[apart]
+        np.minimum.at(parent, high, low)
+        while (above := parent[parent]).tobytes() != parent.tobytes():
+            parent[:] = above
+
+
 def _to_least(links: DataFrame, keep_self: bool) -> DataFrame:
     """Links (a, b): point every b, and a itself if asked, at the least neighbour of a."""
     least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))

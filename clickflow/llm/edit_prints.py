@@ -11,6 +11,7 @@ for, hence texts of nearly equal length read nearly the same steps.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.components import components
+from clickflow.llm.components import components, join_sets
 from clickflow.llm.tables import read_corpus, saved
 
 SLOTS = 128
 SEED = 20_011
 GROUP_CHARS = 1 << 22    # walked side by side
-BANDS = 16
 MIN_LIKENESS = 0.8
+BLOCK_ROWS = 8192       # fingerprints of one band compared in one task
 
 _STEPS_PER_CHAR = 2      # a pointer moves on at every other step on average
 _NOISE_STEPS = 1 << 16
@@ -188,24 +189,45 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
                  "edited_fingerprint string, near_edited double, near_next double")
 
 
+def _links(rows: pa.Table, min_equal: int) -> pa.Table:
+    """Links (a, b) that join similar rows: within one block, or between two."""
+    rows = rows.sort_by("id")
+    ids, own = rows.column("id").to_numpy(), rows.column("own").to_numpy()
+    prints = np.frombuffer(b"".join(rows.column("print").to_pylist()), np.uint8).reshape(-1, SLOTS)
+    two, parent = own.min() != own.max(), np.arange(len(ids))
+    for i in range(len(ids) - 1):
+        others = np.arange(i + 1, len(ids))
+        if two:
+            others = others[own[i + 1:] != own[i]]
+        near = others[(prints[others] == prints[i]).sum(1) >= min_equal]
+        join_sets(parent, np.full(len(near), i), near)
+    linked = np.nonzero(parent != np.arange(len(ids)))[0]
+    return pa.table({"a": ids[linked], "b": ids[parent[linked]]})
+
+
 def similar_documents(prints: DataFrame, min_likeness: float = MIN_LIKENESS) -> DataFrame:
     """(doc_id, group_id) of documents with similar fingerprints, by the smallest doc_id.
 
-    ``prints`` has doc_id and fingerprint.  Equal fingerprints meet first.  The others are
-    cut into bands of sampled slots; whoever shares a band with others is compared with the
-    smallest of them, so work and links stay in proportion to the documents.
+    ``prints`` has doc_id and fingerprint.  Equal fingerprints meet first.  The others are cut
+    into one band of slots more than similar ones can differ in, so these agree in some band.
+    All rows of a band are compared, those of a common band in pairs of blocks, and only the
+    links that join groups leave a task.  Rows without a doc_id link no others.
     """
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "edit-prints")
-    width = 2 * SLOTS // BANDS
-    bands = nodes.select("id", F.posexplode(F.array(*(
-        F.xxhash64(F.substring("fingerprint", 1 + i * width, width)) for i in range(BANDS)))).alias("band", "key"))
-    least = bands.groupBy("band", "key").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(least, ["band", "key"]).where("id > other").select("id", "other").distinct()
-    slots = [F.substring("fingerprint", 1 + 2 * i, 2) == F.substring("other_print", 1 + 2 * i, 2) for i in range(SLOTS)]
-    equal = sum((s.cast("int") for s in slots[1:]), slots[0].cast("int"))
-    links = (pairs.join(nodes, "id")
-             .join(nodes.select(F.col("id").alias("other"), F.col("fingerprint").alias("other_print")), "other")
-             .where(equal >= min_likeness * SLOTS).select("id", "other"))
+    min_equal = math.ceil(min_likeness * SLOTS)
+    cuts = np.linspace(0, SLOTS, SLOTS - min_equal + 2).astype(int).tolist()
+    bands = nodes.where("id IS NOT NULL").select("id", F.posexplode(F.array(*(
+        F.xxhash64(F.substring("fingerprint", 1 + 2 * a, 2 * (b - a))) for a, b in zip(cuts, cuts[1:])))).alias("band", "key"))
+    shared = bands.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"),
+                                              F.count("*").alias("n")).where("n > 1")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = (bands.join(shared, ["band", "key"])
+            .select("id", "band", "key", F.pmod(F.xxhash64("id"), "blocks").alias("own"), other.alias("other"))
+            .join(nodes.select("id", F.unhex("fingerprint").alias("print")), "id")
+            .select("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "id", "own", "print"))
+    links = rows.groupBy("band", "key", "low", "high").applyInArrow(
+        lambda table: _links(table, min_equal), "a long, b long")
     roots = components(links)
     groups = nodes.join(roots, nodes.id == roots.node, "left").select(
         "fingerprint", F.coalesce("root", "id").alias("group_id"))

@@ -78,7 +78,7 @@ def leaf_budgets(leaves: DataFrame, tree: list[Level], budget: float) -> DataFra
     for depth, level in enumerate(tree):
         parent, own = names[:depth], names[:depth + 1]
         nodes = leaves.groupBy(*own).agg(F.sum("size").alias("size")).withColumn("weight", level.weight())
-        nodes = nodes.join(above, parent) if parent else nodes.crossJoin(F.broadcast(above))  # one row
+        nodes = nodes.join(above, parent) if parent else nodes.withColumn("budget", above.scalar())
         above = _divide(nodes, parent).select(*own, F.col("share").alias("budget"))
     return above.withColumnRenamed("budget", "share")
 

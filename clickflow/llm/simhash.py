@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.components import components
+from clickflow.llm.components import components, join_sets
 from clickflow.llm.tables import read_corpus, saved
 from clickflow.llm.words import word_chunks
 
@@ -109,17 +109,6 @@ def shards(points: np.ndarray, tree: list[tuple[np.uint64, int]], max_bits: int)
             todo += [(2 * node + 1, inside), (2 * node + 2, outside)]
 
 
-def _union(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the sets of ``a`` and ``b``; every parent is its set's smallest position."""
-    while len(a):
-        low, high = np.minimum(parent[a], parent[b]), np.maximum(parent[a], parent[b])
-        apart = low != high
-        a, b, low, high = a[apart], b[apart], low[apart], high[apart]
-        np.minimum.at(parent, high, low)
-        while (above := parent[parent]).tobytes() != parent.tobytes():
-            parent[:] = above
-
-
 def link_points(points: np.ndarray, max_bits: int) -> np.ndarray:
     """For each of the distinct ``points``, the smallest position linked to it by a chain."""
     parent = np.arange(len(points))
@@ -136,7 +125,7 @@ def link_points(points: np.ndarray, max_bits: int) -> np.ndarray:
         for start in range(0, len(at), BLOCK_ROWS):  # too close together to split further
             block, rest = at[start:start + BLOCK_ROWS], at[start:]
             i, j = np.nonzero(np.bitwise_count(points[block][:, None] ^ points[rest]) <= max_bits)
-            _union(parent, block[i], rest[j])
+            join_sets(parent, block[i], rest[j])
     return parent
 
 

@@ -59,3 +59,21 @@ def test_similar_documents_meet(spark):
     prints = [(i, p.tobytes().hex()) for i, p in enumerate(edit_prints.text_prints(texts))]
     got = dict(edit_prints.similar_documents(spark.createDataFrame(prints, "doc_id long, fingerprint string")).collect())
     assert got == {i: i for i in range(12)} | {12: 0, 13: 1, 14: 1}
+
+
+def test_no_similar_pair_is_lost_in_a_common_band(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [np.zeros(edit_prints.SLOTS, np.uint8)]
+    for _ in range(150):  # made-up prints that share many slots, some within the limit of each other
+        row = rows[int(rng.integers(len(rows)))].copy()
+        row[rng.choice(edit_prints.SLOTS, int(rng.integers(18, 34)), replace=False)] = rng.integers(1, 200)
+        rows.append(row)
+    near = np.array([[(a == b).mean() >= 0.8 for b in rows] for a in rows])
+    groups = np.arange(len(rows))
+    while (least := np.where(near, groups, len(rows)).min(1)).tolist() != groups.tolist():
+        groups = least
+    assert 20 < len(set(groups)) < 120
+    prints = spark.createDataFrame([(i, r.tobytes().hex()) for i, r in enumerate(rows)], "doc_id long, fingerprint string")
+    for block in (edit_prints.BLOCK_ROWS, 20):
+        monkeypatch.setattr(edit_prints, "BLOCK_ROWS", block)
+        assert dict(edit_prints.similar_documents(prints).collect()) == dict(enumerate(groups.tolist()))
