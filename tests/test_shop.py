@@ -90,3 +90,9 @@ def test_rebalanced_files_are_even_and_complete(spark, tmp_path):
     assert max(got.values()) - min(got.values()) <= 50
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+
+
+def test_compaction_leaves_the_given_number_of_files(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert layout.compact(spark.range(0, 100, 1, 12), out, 5).count() == 100
+    assert spark.read.parquet(out).select("_metadata.file_name").distinct().count() == 5
