@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.tables import read_corpus
 
-# Sentences of public licences and of usual notices that name one.
+# Sentences of public licences and of usual notices that name one.  Texts are cut after colons
+# and semicolons too, so none goes on after one.
 SENTENCES = {
     "mit-name": "Released under the MIT License.",
     "mit-name-2": "Licensed under the MIT License.",
@@ -29,9 +30,9 @@ SENTENCES = {
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-terms": "you may not use this file except in compliance with the License.",
     "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                 "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                 "License, or (at your option) any later version.",
+    "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                 "any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "

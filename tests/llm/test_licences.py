@@ -31,6 +31,30 @@ def test_rules(spark):
     assert licences.licences(docs.limit(0)).count() == 0
 
 
+def test_every_rule_is_found_in_its_own_sentences(spark):
+    rows = [(i, text(*rule)) for i, (_, rule) in enumerate(licences.RULES)]
+    got = licences.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(licences.RULES)]
+
+
+def test_gpl_file_header(spark):
+    header = """
+# {} is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# {} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+    docs = spark.createDataFrame([(i, header.format(n, n)) for i, n in enumerate(["This program", "Foobar"])],
+                                 "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in licences.licences(docs).collect()) == [
+        (0, "GPL-3.0-or-later"), (1, "GPL-3.0-or-later")]
+
+
 def test_every_known_sentence_has_a_cue():
     for sentence in licences.SENTENCES.values():
         assert re.search(licences.CUES, sentence)
