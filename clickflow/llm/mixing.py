@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import read_corpus, saved
+from clickflow.llm.token_counts import n_tokens
+from clickflow.llm.tokens import default_tokenizer
 
 SEED = 17
 MAX_EPOCHS = 4
@@ -45,11 +47,6 @@ CORPUS_TREE = [
 ]
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A quarter of the bytes, at least 1."""
-    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long") + 1
-
-
 def _divide(nodes: DataFrame, parent: list[str]) -> DataFrame:
     """Split each parent's ``budget`` among its nodes by ``weight``, none above its ``size``.
 
@@ -90,14 +87,15 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
     Returns the columns of ``docs`` and ``epoch``, from 0; a small leaf may give a document
     up to ``epochs`` times.  A leaf takes the longest prefix of its order that fits its
     share.  Null values of a level form their own branch; rows with equal ids go together.
+    ``tokens`` is the size of a row, by default the tokens of its text, and counts as 1 at least.
     """
-    tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
+    tokens = n_tokens(F.col("text"), default_tokenizer()) if tokens is None else tokens
     names = [level.name for level in tree]
     path = [F.coalesce(F.expr(level.value).cast("string"), F.lit("")).alias(level.name) for level in tree]
     key = lambda epoch: F.xxhash64("_id", epoch + seed)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
-                       F.col("doc_id").alias("_id"), tokens.cast("long").alias("_tokens"), *path)
-    light = rows.drop("_row")
+    own = [F.col("doc_id").alias("_id"), *path]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), *own)
+    light = saved(docs.select(*own, F.greatest(tokens.cast("long"), F.lit(1)).alias("_tokens")), "mix-sizes")
     leaves = saved(light.groupBy(*names).agg(F.sum("_tokens").alias("_all")), "mix-leaves")
     total = leaves.agg(F.sum("_all")).first()[0] or 0
     shares = leaf_budgets(leaves.withColumn("size", F.col("_all") * epochs), tree, total * budget_share)
@@ -127,5 +125,7 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mix(read_corpus(spark, data_dir, "documents"), CORPUS_TREE).select(
-        "doc_id", "epoch", "lang", "source", estimated_tokens(F.col("text")).alias("n_tokens"))
+    docs = read_corpus(spark, data_dir, "documents")
+    sizes = saved(docs.select("doc_id", "lang", "source", n_tokens(F.col("text"), default_tokenizer()).alias("n_tokens")),
+                  "mix-documents")
+    return mix(sizes, CORPUS_TREE, tokens=F.col("n_tokens")).select("doc_id", "epoch", "lang", "source", "n_tokens")

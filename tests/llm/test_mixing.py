@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import mixing
 from clickflow.llm.mixing import Level
+from clickflow.llm.tables import read_corpus
+from clickflow.llm.token_counts import token_counts
+from clickflow.llm.tokens import default_tokenizer
 
 TREE = [Level("_a", "a", {"x": 3.0, "y": 1.0}), Level("_b", "b", {"q": 0.0}, 2.0)]
 
@@ -57,3 +60,21 @@ def test_draws_fill_each_share_with_whole_epochs_first(spark):
     ys = sum(n for (a, _, _), n in drawn.items() if a == "y")
     assert 2700 - 4 <= len(got) <= 2700 and abs(ys - 0.8 * 2700) <= 3
     assert mixing.mix(docs.limit(0), tree).count() == 0
+
+
+def test_weights_hold_for_tokens_not_bytes(spark):
+    # Made-up texts of equal length, of which the second kind has many more tokens.
+    texts = {"words": " the people" * 20, "digits": "7 x9 q4 z!k" * 20}
+    kinds = ["words", "digits"] * 400
+    docs = spark.createDataFrame([(i, texts[k], k) for i, k in enumerate(kinds)], "doc_id long, text string, kind string")
+    size = {kinds[r.doc_id]: r.n_tokens for r in token_counts(docs, default_tokenizer()).collect()}
+    drawn = Counter(r.kind for r in mixing.mix(docs, [Level("_kind", "kind")], 0.2, epochs=1).collect())
+    assert size["digits"] > 2 * size["words"]
+    assert drawn["digits"] * size["digits"] == pytest.approx(drawn["words"] * size["words"], abs=size["digits"])
+
+
+def test_query_reports_true_token_counts(spark, small_dir):
+    counts = token_counts(read_corpus(spark, small_dir, "documents"), default_tokenizer())
+    want = {r.doc_id: r.n_tokens for r in counts.collect()}
+    got = mixing.run_mix(spark, small_dir).collect()
+    assert got and all(r.n_tokens == want[r.doc_id] for r in got)
