@@ -1,7 +1,8 @@
 """Document fingerprints that reflect edit distance.
 
 Every text is walked with the same random choices: step j reads the character under the
-pointer, and a random function of (j, character) says whether the pointer moves on.  After
+pointer, and a random function of (j, character) says whether the pointer moves on, until
+it has passed the last character.  After
 an insertion or deletion two walks soon fall into step again, so texts a few edits apart
 give character sequences of small Hamming distance.  A fingerprint samples that sequence:
 each slot reads the step with the least random rank among those the text is long enough
@@ -30,7 +31,6 @@ GROUP_CHARS = 1 << 22    # walked side by side
 MIN_LIKENESS = 0.8
 BLOCK_ROWS = 8192       # fingerprints of one band compared in one task
 
-_STEPS_PER_CHAR = 2      # a pointer moves on at every other step on average
 _NOISE_STEPS = 1 << 16
 _FEW = 40                # fewer walks than this are faster one at a time
 _SYMBOL = np.uint32(0x9E3779B1)
@@ -66,16 +66,20 @@ def _sampled(n_steps: int) -> np.ndarray:
     return table[np.arange(SLOTS), (table < n_steps).sum(1) - 1]
 
 
-def _walk_one(codes: np.ndarray, at: int, start: int, n_steps: int) -> np.ndarray:
-    """Characters read from step ``start`` on by one pointer that stands at ``at``."""
+def _walk_one(codes: np.ndarray, at: int, start: int) -> np.ndarray:
+    """Characters read from step ``start`` to the end by one pointer that stands at ``at``."""
     text, read = codes.tolist(), []
-    for begin in range(start - start % _NOISE_STEPS, n_steps, _NOISE_STEPS):
-        factors, addends = (x.tolist() for x in _noise(begin // _NOISE_STEPS))
-        for j in range(max(start - begin, 0), min(_NOISE_STEPS, n_steps - begin)):
+    block, first = divmod(start, _NOISE_STEPS)
+    while text[at]:
+        factors, addends = (x.tolist() for x in _noise(block))
+        for j in range(first, _NOISE_STEPS):
             char = text[at]
+            if not char:
+                break
             read.append(char)
-            if char and (char * factors[j] + addends[j]) & 0x80000000:
+            if (char * factors[j] + addends[j]) & 0x80000000:
                 at += 1
+        block, first = block + 1, 0
     return np.array(read, np.uint32)
 
 
@@ -90,27 +94,33 @@ def text_prints(texts: list[str]) -> np.ndarray:
         texts[i].encode("utf-32-le", "surrogatepass"), "<u4") + np.uint32(1), np.uint32(0)) for i in order])
     sizes = np.array([len(texts[i]) for i in order])
     starts = np.concatenate([[0], np.cumsum(sizes[:-1] + 1)])
-    steps = sizes * _STEPS_PER_CHAR
-    at, rows, step = starts.copy(), [], 0
-    together = int(steps[_FEW]) if len(order) > _FEW else 0  # steps walked side by side
-    active = np.searchsorted(-steps, -np.arange(together), "left")
-    for step in range(together):
-        factors, addends = _noise(step // _NOISE_STEPS)
-        j, here = step % _NOISE_STEPS, at[:active[step]]
+    at, rows, active, together = starts.copy(), [], [], 0
+    steps = np.zeros(len(order), np.int64)
+    walking = len(order)  # up to the last text that has not ended
+    while walking > _FEW:  # side by side
+        factors, addends = _noise(together // _NOISE_STEPS)
+        j, here = together % _NOISE_STEPS, at[:walking]
         chars = codes[here]
+        inside = chars != 0
         rows.append(chars)
-        here += ((chars * factors[j] + addends[j]) >> np.uint32(31)) & (chars != 0)
+        active.append(walking)
+        here += ((chars * factors[j] + addends[j]) >> np.uint32(31)) & inside
+        steps[:walking] += inside
+        together += 1
+        while walking and not codes[at[walking - 1]]:
+            walking -= 1
     read = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
-    before = np.concatenate([[0], np.cumsum(active)])
+    before = np.concatenate([[0], np.cumsum(active)]).astype(np.int64)
     for k, i in enumerate(order):
+        late = np.zeros(0, np.uint32)
+        if k < walking:
+            late = _walk_one(codes[starts[k]:starts[k] + sizes[k] + 1], int(at[k] - starts[k]), together)
+            steps[k] += len(late)
         sampled = _sampled(int(steps[k]))
         chars = np.zeros(SLOTS, np.uint32)
         early = sampled < together
         chars[early] = read[before[sampled[early]] + k]
-        if steps[k] > together:
-            own = codes[starts[k]:starts[k] + sizes[k] + 1]
-            late = _walk_one(own, int(at[k] - starts[k]), together, int(steps[k]))
-            chars[~early] = late[sampled[~early] - together]
+        chars[~early] = late[sampled[~early] - together]
         prints[i] = chars * _SYMBOL >> np.uint32(24)
     return prints
 

@@ -22,6 +22,16 @@ def test_walks_side_by_side_equal_single_walks():
     assert not together[0].any()
 
 
+def test_walks_reach_the_last_character(monkeypatch):
+    # With a slot for each of the last steps, every change at the end shows.
+    monkeypatch.setattr(edit_prints, "_sampled", lambda n: np.maximum(n - 1 - np.arange(edit_prints.SLOTS), 0))
+    texts = made_up_texts(200)
+    ended = edit_prints.text_prints([t + "x" for t in texts])
+    for row, other in zip(ended, edit_prints.text_prints([t + "y" for t in texts])):
+        assert row[0] != other[0]
+    assert len(set(ended[:, 0].tolist())) == 1
+
+
 def test_few_edits_keep_most_slots():
     rng = np.random.default_rng(8)
     near, far = [], []
