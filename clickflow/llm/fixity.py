@@ -36,13 +36,15 @@ def warc_record(url: Column, record_id: Column, body: Column) -> Column:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """(file, offset, length, record_id, digest) of pages archived in order of page_id,
-    ``FILE_PAGES`` ids to a file.  Pages are hashed where they are read; only digests move."""
+    ``FILE_PAGES`` ids to a file.  Pages are hashed where they are read; only digests move.
+    Repeated pages are records of their own.  Pages without an id fill files named by digest."""
     record = warc_record(F.col("url"), F.col("page_id"), F.col("html"))
     hashed = pages.select(
-        F.coalesce(F.floor(F.col("page_id") / FILE_PAGES), F.lit(-1)).cast("string").alias("file"),
+        F.floor(F.col("page_id") / FILE_PAGES).cast("string").alias("file"),
         F.col("page_id").cast("string").alias("record_id"), record.alias("_record")).select(
         "file", "record_id", F.octet_length("_record").cast("long").alias("length"),
-        F.sha2("_record", 256).alias("digest"))
+        F.sha2("_record", 256).alias("digest")).withColumn(
+        "file", F.coalesce("file", F.concat(F.lit("unnamed-"), F.left("digest", F.lit(4)))))
     order = Window.partitionBy("file").orderBy(F.col("record_id").cast("long"), "digest")
     return hashed.withColumn("offset", F.sum("length").over(order) - F.col("length"))
 
@@ -83,37 +85,54 @@ def _level(below: DataFrame, bits: int) -> DataFrame:
         "file", F.col("start").alias("offset"), "digest")
 
 
-def _apart(ours: DataFrame, theirs: DataFrame, within: DataFrame | None, bits: int | None) -> DataFrame:
-    """Places where two levels differ, below the differing nodes ``within``."""
-    if within is not None:
-        parent = F.shiftleft(F.shiftright("offset", bits), bits)
-        where = within.select("file", F.col("offset").alias("_parent"))
-        ours, theirs = (x.withColumn("_parent", parent).join(where, ["file", "_parent"], "left_semi").drop("_parent")
-                        for x in (ours, theirs))
-    return ours.alias("a").join(theirs.alias("b"), ["file", "offset"], "full").where(
-        ~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+def _below(level: DataFrame, within: DataFrame | None, bits: int | None) -> DataFrame:
+    """The part of a level below the differing nodes ``within``; all of it at the roots."""
+    if within is None:
+        return level
+    parent = F.shiftleft(F.shiftright("offset", bits), bits)
+    where = within.select("file", F.col("offset").alias("_parent"))
+    return level.withColumn("_parent", parent).join(where, ["file", "_parent"], "left_semi").drop("_parent")
 
 
-def differences(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+def _numbered(records: DataFrame, *same: str) -> DataFrame:
+    """Number the records that are alike in ``same``, in order of their place in the file."""
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy(*same).orderBy("offset")))
+
+
+def differences(ours: DataFrame, theirs: DataFrame, moved: bool = False) -> DataFrame:
     """Records that differ between two replicas.
 
     Returns (file, offset, length, record_id, status) with status ``altered``, ``missing`` or
-    ``added``, seen from ``ours``.  A record of another length moves all later ones of its
-    file, which then differ as well.  Equal replicas and empty tables give no rows.
+    ``added``, seen from ``ours``.  A record of another length moves all later ones of its file:
+    these are intact, recognised by record_id and digest, and come with status ``moved`` only if
+    ``moved`` is set.  Of repeated records the nth of one replica answers the nth of the other.
+    Equal replicas and empty tables give no rows.
     """
     trees = []
     for records, name in ((ours, "our-records"), (theirs, "their-records")):
-        levels = [saved(records.select("file", "offset", "length", "record_id", "digest"), name)]
+        named = F.coalesce("record_id", F.lit("")).alias("record_id")
+        levels = [saved(records.select("file", "offset", "length", named, "digest"), name)]
         for bits in [*RANGE_BITS, ROOT_BITS]:
             levels.append(saved(_level(levels[-1], bits), name))
         trees.append(levels)
     within, bits = None, None
     for depth, above in zip(range(len(trees[0]) - 1, 0, -1), [ROOT_BITS, *reversed(RANGE_BITS)]):
-        found = _apart(trees[0][depth], trees[1][depth], within, bits)
+        a, b = (_below(tree[depth], within, bits) for tree in trees)
+        found = a.alias("a").join(b.alias("b"), ["file", "offset"], "full").where(
+            ~F.col("a.digest").eqNullSafe(F.col("b.digest")))
         within = saved(found.select("file", "offset"), "differing-ranges")
         bits = above
-    own = lambda name: F.coalesce(F.col(f"a.{name}"), F.col(f"b.{name}")).alias(name)
+
+    place, alike, named = ["file", "offset", "digest"], ["file", "record_id", "digest"], ["file", "record_id"]
+    a, b = (_below(tree[0], within, bits) for tree in trees)
+    a, b = (saved(_numbered(x.join(y, place, "left_anti"), *alike), "records-apart") for x, y in ((a, b), (b, a)))
+    gone, new = (_numbered(x.join(y, [*alike, "nth"], "left_anti").drop("nth"), *named) for x, y in ((a, b), (b, a)))
     status = (F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added")
               .otherwise("altered"))
-    return _apart(trees[0][0], trees[1][0], within, bits).select(
-        "file", "offset", own("length"), own("record_id"), status.alias("status"))
+    own = lambda name: F.coalesce(F.col(f"a.{name}"), F.col(f"b.{name}")).alias(name)
+    damaged = gone.alias("a").join(new.alias("b"), [*named, "nth"], "full").select(
+        "file", own("offset"), own("length"), "record_id", status.alias("status"))
+    if moved:
+        damaged = damaged.unionByName(a.join(b, [*alike, "nth"], "left_semi").select(
+            "file", "offset", "length", "record_id", F.lit("moved").alias("status")))
+    return damaged.withColumn("record_id", F.nullif("record_id", F.lit("")))

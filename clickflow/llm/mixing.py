@@ -86,7 +86,8 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
 
     Returns the columns of ``docs`` and ``epoch``, from 0; a small leaf may give a document
     up to ``epochs`` times.  A leaf takes the longest prefix of its order that fits its
-    share.  Null values of a level form their own branch; rows with equal ids go together.
+    share.  Null values of a level form their own branch.  Rows with equal ids stand at one place
+    of the order and go together, and so do all rows without an id.
     ``tokens`` is the size of a row, by default the tokens of its text, and counts as 1 at least.
     """
     tokens = n_tokens(F.col("text"), default_tokenizer()) if tokens is None else tokens
@@ -99,9 +100,10 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
     leaves = saved(light.groupBy(*names).agg(F.sum("_tokens").alias("_all")), "mix-leaves")
     total = leaves.agg(F.sum("_all")).first()[0] or 0
     shares = leaf_budgets(leaves.withColumn("size", F.col("_all") * epochs), tree, total * budget_share)
+    full = F.floor(F.col("share") / F.col("_all") + 1e-9)
     plan = saved(shares.join(leaves, names).select(
-        *names, F.floor(F.col("share") / F.col("_all") + 1e-9).cast("int").alias("_full"),
-        (F.col("share") % F.col("_all")).alias("_rest")), "mix-plan")
+        *names, full.cast("int").alias("_full"),
+        F.greatest(F.col("share") - full * F.col("_all"), F.lit(0.0)).alias("_rest")), "mix-plan")
 
     # Find where the last, partial epoch of each leaf ends: first the bucket, then the row.
     keyed = light.join(plan, names).withColumn("_key", key(F.col("_full"))).withColumn(
@@ -125,6 +127,10 @@ def mix(docs: DataFrame, tree: list[Level], budget_share: float = 0.5, epochs: i
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all tokens of the documents, drawn to the weights of ``CORPUS_TREE``.
+
+    Returns (doc_id, epoch, lang, source, n_tokens), a row for each time a document is drawn.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     sizes = saved(docs.select("doc_id", "lang", "source", n_tokens(F.col("text"), default_tokenizer()).alias("n_tokens")),
                   "mix-documents")

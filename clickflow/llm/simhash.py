@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import components, join_sets
@@ -58,17 +58,20 @@ def text_fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<i8")[0])
 
 
+def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
+    """Signed 64-bit fingerprint of each text."""
+    @F.arrow_udf("long")
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([text_fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle)
+                         for t in texts], pa.int64())
+
+    return compute(text)
+
+
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint long) for each row."""
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [text_fingerprint(v.as_buffer().to_pybytes() if v.is_valid else b"", shingle)
-                      for v in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])
-
-    return docs.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(
-        compute, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       fingerprint(F.col("text"), shingle).alias("fingerprint"))
 
 
 def _distance(points: np.ndarray, vantage: np.uint64) -> np.ndarray:
@@ -129,8 +132,16 @@ def link_points(points: np.ndarray, max_bits: int) -> np.ndarray:
     return parent
 
 
+def _node(first_id: Column, fingerprint: Column) -> Column:
+    return F.struct(first_id.alias("first_id"), fingerprint.alias("fingerprint"))
+
+
 def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Enough links (a, b) between the first documents of fingerprints to join every group."""
+    """Enough links (a, b) between fingerprints to join every group.
+
+    Each end is a struct of the first document with the fingerprint and the fingerprint, as
+    different texts may share a doc_id.
+    """
     sample = np.array([r[0] for r in nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
                        .limit(SAMPLE_ROWS).collect()], np.int64).view(np.uint64)
     depth = min(MAX_DEPTH, max(0, (nodes.count() // SHARD_ROWS).bit_length()))
@@ -147,14 +158,26 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("first_id")
-        ids = table.column("first_id").to_numpy()
-        parent = link_points(table.column("fingerprint").to_numpy().view(np.uint64), max_bits)
+        ids, prints = table.column("first_id").to_numpy(), table.column("fingerprint").to_numpy()
+        parent = link_points(prints.view(np.uint64), max_bits)
         linked = np.nonzero(parent != np.arange(len(parent)))[0]
-        return pa.table({"a": ids[linked], "b": ids[parent[linked]]})
+        least = parent[linked]
+        return pa.table({"a_id": ids[linked], "a": prints[linked], "b_id": ids[least], "b": prints[least]})
 
     routed = nodes.select("fingerprint", "first_id").mapInArrow(
         route, "shard int, fingerprint long, first_id long")
-    return routed.groupBy("shard").applyInArrow(link, "a long, b long")
+    links = routed.groupBy("shard").applyInArrow(link, "a_id long, a long, b_id long, b long")
+    return links.select(_node(F.col("a_id"), F.col("a")).alias("a"), _node(F.col("b_id"), F.col("b")).alias("b"))
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """(doc_id, fingerprint, root) of each row; ``root`` is the least node of its group."""
+    prints = saved(fingerprints(docs, shingle), "fingerprints")
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = components(_links(nodes.where("first_id IS NOT NULL"), max_bits))
+    own = _node(F.col("first_id"), F.col("fingerprint"))
+    groups = nodes.join(roots, own == F.col("node"), "left").select("fingerprint", F.coalesce("root", own).alias("root"))
+    return prints.join(groups, "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -165,25 +188,31 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     fingerprint zero.  Copies meet as one fingerprint before anything is compared.  A row
     without a doc_id joins the group of its fingerprint but links no others.
     """
-    prints = saved(fingerprints(docs, shingle), "fingerprints")
-    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(_links(nodes.where("first_id IS NOT NULL"), max_bits))
-    groups = (nodes.join(roots, nodes.first_id == roots.node, "left")
-              .select("fingerprint", F.coalesce("root", "first_id").alias("component_id")))
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("root.first_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest doc_id of each group stays.
 
-    Of rows with equal ids one stays; rows without a doc_id all do.
+    Only rows whose fingerprints link are dropped, so different texts stay even if they share
+    a doc_id; of equal ids and fingerprints one row stays.  Rows without a doc_id all do.
     """
-    others = (near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_other")))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return (docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
-            .withColumn("_nth", nth).where("_nth = 1 OR doc_id IS NULL").drop("_nth"))
+    stays = (F.col("root.first_id") == F.col("doc_id")) & (F.col("root.fingerprint") == F.col("fingerprint"))
+    judged = saved(_grouped(docs, shingle, max_bits).where("doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_kept"), stays.alias("_stays")), "judged-documents")
+    # Most ids belong to one row, which goes or stays; texts are looked at only where rows share one.
+    thin = saved(judged.groupBy("_id").agg(F.count("*").alias("rows"), F.count_if("_stays").alias("kept"))
+                 .where("rows > 1 OR kept = 0"), "groups-to-thin")
+    alone = docs.join(thin, F.col("doc_id") == F.col("_id"), "left_anti")
+    shared = judged.where("_stays").join(thin, "_id", "left_semi").select("_id", "_kept").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
+                       F.col("doc_id").cast("long").alias("_id"), F.coalesce("text", F.lit("")).alias("_text"))
+    several = rows.join(thin.where("kept > 0"), "_id", "left_semi").withColumn(
+        "_kept", fingerprint(F.col("_text"), shingle))
+    thinned = several.join(shared, ["_id", "_kept"]).groupBy("_id", "_kept").agg(F.min_by("_row", "_text").alias("_row"))
+    return alone.unionByName(thinned.select("_row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.runs import anchors, run_hashes, sliding
-from clickflow.llm.tables import read_corpus
+from clickflow.llm.tables import read_corpus, saved
 from clickflow.llm.words import word_chunks
 
 WINDOW_WORDS = 20
@@ -31,6 +31,7 @@ MAX_CELLS = 1 << 29       # per sketch row: two rows of 64 MB at most are sent t
 BYTES_PER_CELL = 10       # of text; about four cells for each anchor
 FLUSH_ANCHORS = 1 << 22
 
+_BLANK = b" \t\n\v\f\r"
 _SPACED_WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 # Odd multipliers: two for the halves of a window's 128-bit key, two for the sketch rows.
@@ -118,54 +119,66 @@ def _candidates(words: np.ndarray, window: int, sketch: list[np.ndarray], width:
     return np.nonzero(sliding(np.minimum, repeated, span) == least)[0]
 
 
-def _settle(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(keys: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split windows, in order of document and start, into first ones and later repeats."""
     order = np.lexsort((keys[1], keys[0]))
     new = np.ones(len(order), bool)
     new[1:] = (keys[:, order[1:]] != keys[:, order[:-1]]).any(0)
     first = order[new][np.cumsum(new) - 1]
-    later = (ids[order] != ids[first]) | (starts[order] != starts[first])
+    later = (places[order] != places[first]) | (starts[order] != starts[first])
     return np.sort(order[new]), np.sort(order[later])
 
 
 def repeated_windows(docs: DataFrame, window: int, sketch: list[np.ndarray], width: int) -> DataFrame:
-    """(doc_id, start, n): ``n`` consecutive windows from ``start`` on occur earlier."""
+    """(doc_id, part, start, n): ``n`` consecutive windows from ``start`` on occur earlier."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("doc_id")
-            keys, ids, starts = [np.zeros((2, 0), np.uint64)], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), _text_bytes(batch.column("text"))):
+            batch = batch.sort_by([("doc_id", "ascending"), ("part", "ascending")])
+            ids, parts = batch.column("doc_id").to_numpy(), batch.column("part").to_numpy()
+            new = np.append(True, (ids[1:] != ids[:-1]) | (parts[1:] != parts[:-1]))
+            first_row, place = np.nonzero(new)[0], (np.cumsum(new) - 1).tolist()  # of each document
+            keys, places, starts = [np.zeros((2, 0), np.uint64)], [], []
+            for at_place, text in zip(place, _text_bytes(batch.column("text"))):
                 done = 0
                 for words in _word_hashes(text, window - 1):
                     at = _candidates(words, window, shared.value, width)
                     keys.append(np.stack([run_hashes(words, window, b)[at] for b in _KEY_BASES]))
-                    ids.append(np.full(len(at), doc_id))
+                    places.append(np.full(len(at), at_place))
                     starts.append(at + done)
                     done += max(0, len(words) - window + 1)
-            if not ids:
+            if not places:
                 continue
-            key, doc, start = np.concatenate(keys, 1), np.concatenate(ids), np.concatenate(starts)
+            key, doc, start = np.concatenate(keys, 1), np.concatenate(places), np.concatenate(starts)
             first, later = _settle(key, doc, start)
             head = np.ones(len(later), bool)  # of each row of neighbouring repeats
             head[1:] = (doc[later[1:]] != doc[later[:-1]]) | (start[later[1:]] != start[later[:-1]] + 1)
             runs = np.diff(np.append(np.nonzero(head)[0], len(later)))
             rows = np.concatenate([first, later[head]])
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(k[rows].view(np.int64)) for k in key), pa.array(doc[rows], pa.int64()),
+                [*(pa.array(k[rows].view(np.int64)) for k in key), *(pa.array(c[first_row[doc[rows]]]) for c in (ids, parts)),
                  pa.array(start[rows].astype(np.int32)),
                  pa.array(np.concatenate([np.zeros(len(first), np.int32), runs.astype(np.int32)]))],
-                names=["k1", "k2", "doc_id", "start", "n"])
+                names=["k1", "k2", "doc_id", "part", "start", "n"])
 
     # Each task sends a key once; its settled repeats (n > 0) are spread by their place.
-    found = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        find, "k1 long, k2 long, doc_id long, start int, n int")
-    place = F.when(F.col("n") > 0, F.xxhash64("doc_id", "start")).otherwise(F.col("k1"))
-    order = Window.partitionBy("key", "k2").orderBy("doc_id", "start")
-    return (found.select(place.alias("key"), "k2", "doc_id", "start", "n")
+    found = docs.where("doc_id IS NOT NULL").select("doc_id", "part", "text").mapInArrow(
+        find, "k1 long, k2 long, doc_id long, part int, start int, n int")
+    place = F.when(F.col("n") > 0, F.xxhash64("doc_id", "part", "start")).otherwise(F.col("k1"))
+    order = Window.partitionBy("key", "k2").orderBy("doc_id", "part", "start")
+    return (found.select(place.alias("key"), "k2", "doc_id", "part", "start", "n")
             .withColumn("rank", F.rank().over(order)).where("n > 0 OR rank > 1")
-            .select("doc_id", "start", F.greatest("n", F.lit(1)).alias("n")))
+            .select("doc_id", "part", "start", F.greatest("n", F.lit(1)).alias("n")))
+
+
+def _parts(docs: DataFrame) -> DataFrame:
+    """Add ``part``, which tells different texts with one doc_id apart; 0 where ids are unique."""
+    digest = F.hash("text")
+    reused = saved(docs.groupBy("doc_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most"))
+                   .where("least <> most").select("doc_id", F.lit(True).alias("_reused")), "reused-ids")
+    return docs.join(reused, "doc_id", "left").withColumn(
+        "part", F.when(F.col("_reused"), digest).otherwise(0)).drop("_reused")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -175,14 +188,15 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     are judged on the texts as given.  Returns the columns of ``docs`` as ``row``, and
     n_words, n_removed and the new ``text``.  Removed words take the white space before them
     along; all else stays as it was, so null and short texts don't change.  Rows with equal
-    doc_id and text are one document; a row without a doc_id is left as it is.
+    doc_id and text are one document, those with equal doc_id and different texts follow each
+    other in a fixed order, and a row without a doc_id is left as it is.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row)
+    docs = _parts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = min(MAX_CELLS, max(SHARD_CELLS, size // BYTES_PER_CELL))
     spans = (repeated_windows(docs, window, repeated_cells(docs, window, width), width)
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("runs")))
+             .groupBy("doc_id", "part").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("runs")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +211,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     np.add.at(edges, begin + runs.values.to_numpy() + window - 1, -1)
                     keep = np.cumsum(edges[:-1]) == 0
                     gone = total - int(keep.sum())
-                    text = b"".join(compress(_SPACED_WORD.findall(text), keep.tolist()))
+                    end = text[len(text.rstrip(_BLANK)):]
+                    text = b"".join(compress(_SPACED_WORD.findall(text), keep.tolist())) + end
                 totals.append(total)
                 removed.append(gone)
                 texts.append(text)
@@ -206,7 +221,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                  pa.array(texts, pa.binary()).cast(pa.string())],
                 names=["row", "n_words", "n_removed", "text"])
 
-    joined = docs.join(spans, "doc_id", "left").select("row", "text", "starts", "runs")
+    joined = docs.join(spans, ["doc_id", "part"], "left").select("row", "text", "starts", "runs")
     schema = joined.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text").schema
     return joined.mapInArrow(remove, schema)
 

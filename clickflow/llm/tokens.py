@@ -24,6 +24,7 @@ _CUT = re.compile(f"(?<=[^{_BLANK}])[{_BLANK}]")
 SLICE_CHARS = 1 << 20
 BATCH_BYTES = 1 << 18
 KNOWN_PIECES = 1_000_000
+KNOWN_CHARS = 1 << 26       # in all pieces remembered; a longer one is forgotten at the next new piece
 
 
 def default_tokenizer() -> str:
@@ -54,7 +55,8 @@ def balanced(pieces: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list[st
 
 
 class PieceEncoder:
-    """Maps pieces of text to ``keep(encoding)``, remembering at most ``KNOWN_PIECES``."""
+    """Maps pieces of text to ``keep(encoding)``, remembering at most ``KNOWN_PIECES`` of
+    ``KNOWN_CHARS`` characters."""
 
     def __init__(self, path: str, keep: Callable[[Any], Any]):
         from tokenizers import Tokenizer
@@ -63,6 +65,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._keep = keep
         self._known: dict[str, Any] = {}
+        self._chars = 0
 
     def encode(self, text: str) -> list[Any]:
         """What is kept of each piece of ``text``, in order."""
@@ -72,9 +75,11 @@ class PieceEncoder:
             return list(map(known.__getitem__, pieces))
         except KeyError:
             new = set(pieces).difference(known)
-            if len(known) + len(new) > KNOWN_PIECES:
+            self._chars += sum(map(len, new))
+            if len(known) + len(new) > KNOWN_PIECES or self._chars > KNOWN_CHARS:
                 known.clear()
                 new = set(pieces)
+                self._chars = sum(map(len, new))
             for batch in balanced(new):
                 encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
                 known.update(zip(batch, map(self._keep, encoded)))

@@ -103,5 +103,6 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
 
 
 def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = spark.createDataFrame(CORPUS_RULES, "verdict string, rule string")
+    rules = spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule")) for verdict, rule in CORPUS_RULES))))
     return judge(read_corpus(spark, data_dir, "pages"), rules)

@@ -25,6 +25,18 @@ def test_damage_is_located(spark, pages):
     assert fixity.differences(ours.limit(0), ours.limit(0)).count() == 0
 
 
+def test_a_longer_record_is_the_only_damage(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "<p>" * (i % 40)) for i in range(1000)] + [(9, "http://a/9", "again")] * 2
+                                  + [(2000, "u", "long " * 1_000_000)], "page_id long, url string, html string").cache()
+    longer = pages.withColumn("html", F.when(F.col("page_id") == 10, F.concat("html", F.lit("~"))).otherwise(F.col("html")))
+    ours, theirs = fixity.page_records(pages), fixity.page_records(longer.where("html <> 'again' OR page_id <> 9").unionByName(
+        pages.where("html = 'again'").limit(1)))
+    found = fixity.differences(ours, theirs, moved=True).collect()
+    assert sorted((r.record_id, r.status) for r in found if r.status != "moved") == [("10", "altered"), ("9", "missing")]
+    assert {int(r.record_id) for r in found if r.status == "moved"} >= set(range(11, 1000))
+    assert fixity.differences(ours, theirs).count() == 2
+
+
 def test_files_give_the_same_records(spark, pages, tmp_path):
     some = pages.where("page_id BETWEEN 100 AND 140").coalesce(1).sortWithinPartitions("page_id")
     record = fixity.warc_record(F.col("url"), F.col("page_id"), F.col("html"))

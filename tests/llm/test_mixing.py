@@ -62,6 +62,39 @@ def test_draws_fill_each_share_with_whole_epochs_first(spark):
     assert mixing.mix(docs.limit(0), tree).count() == 0
 
 
+def test_draws_equal_prefixes_in_key_order(spark):
+    rows = [(i if i % 50 else None, f"s{i % 3}", i * 7 % 23 + 1) for i in range(400)]
+    rows += [rows[1], rows[2]]
+    docs = spark.createDataFrame(rows, "doc_id long, s string, size int")
+    for budget, epochs in [(0.4, 1), (0.9, 3), (1.0, 1)]:
+        got = Counter((r.s, r.doc_id, r.epoch) for r in mixing.mix(
+            docs, [Level("_s", "s", {"s0": 5.0})], budget, epochs, tokens=F.col("size")).collect())
+        keys = {(r.doc_id, r.e): r.k for r in docs.selectExpr("doc_id", f"explode(sequence(0, {epochs})) AS e").select(
+            "doc_id", "e", F.xxhash64("doc_id", F.col("e") + mixing.SEED).alias("k")).collect()}
+        leaves = {s: [r for r in rows if r[1] == s] for s in ("s0", "s1", "s2")}
+        sizes = {s: sum(r[2] for r in own) for s, own in leaves.items()}
+        shares = divide(sum(sizes.values()) * budget, {s: (5 if s == "s0" else 1, n * epochs) for s, n in sizes.items()})
+        want = Counter()
+        for s, own in leaves.items():
+            full = int(shares[s] / sizes[s] + 1e-9)
+            want.update((s, r[0], e) for e in range(full) for r in own)
+            left = shares[s] - full * sizes[s]
+            for key in sorted({keys[r[0], full] for r in own}):
+                group = [r for r in own if keys[r[0], full] == key]
+                left -= sum(r[2] for r in group)
+                if left < 0:
+                    break
+                want.update((s, r[0], full) for r in group)
+        assert got == want
+
+
+def test_no_leaf_draws_more_than_its_share(spark):
+    docs = spark.createDataFrame([(i, s) for i in range(100) for s in "ab"], "doc_id long, s string")
+    for weight in [0.01, 0.07, 0.14, 0.28, 0.29, 0.56, 0.57, 0.58, 0.99]:
+        tree = [Level("_s", "s", {"a": weight, "b": 1 - weight})]
+        assert 98 <= mixing.mix(docs, tree, 0.5, epochs=1, tokens=F.lit(1)).count() <= 100
+
+
 def test_weights_hold_for_tokens_not_bytes(spark):
     # Made-up texts of equal length, of which the second kind has many more tokens.
     texts = {"words": " the people" * 20, "digits": "7 x9 q4 z!k" * 20}

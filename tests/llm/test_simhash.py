@@ -49,6 +49,16 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id - 10 for r in kept.collect()) == sorted(set(roots))
 
 
+def test_different_texts_with_one_id_stay(spark):
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 60))
+    rows = [(1, text(0), "a"), (1, text(100), "b"), (1, text(100), "b"), (2, text(100), "c"), (2, text(200), "d"), (3, text(0), "e"),
+            (None, text(0), "f"), (None, text(0), "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    assert sorted(r._row for r in simhash.one_of_each_group(docs).collect()) == ["a", "b", "d", "f", "f"]
+    groups = sorted(tuple(r)[::2] for r in simhash.near_duplicates(docs.where("doc_id > 0")).collect())
+    assert groups == [(1, 1), (1, 1), (1, 1), (2, 1), (2, 2), (3, 1)]
+
+
 def test_tree_shards_lose_no_link(monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(6)

@@ -53,6 +53,24 @@ def test_removal_equals_a_direct_scan(spark, monkeypatch):
     assert all(r[1:] == got[r[0]] for r in again if r[0] is not None)
 
 
+def test_different_texts_with_one_id(spark):
+    words = [f"w{i}" for i in range(90)]
+    texts = [" ".join(words[:40]) + " \n", " ".join(words[30:90]), " ".join(words[:25] + words[60:])]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (2, texts[2]), (2, texts[2])], "doc_id long, text string")
+    got = sorted((r.row.doc_id, r.n_words, r.n_removed) for r in substrings.without_repeats(docs).collect())
+    # w0 to w24 are in the first text; of w60 to w89 the later of the two texts with id 2 loses its copy.
+    assert got in ([(1, 40, 0), (2, 55, 25), (2, 55, 25), (2, 60, 30)], [(1, 40, 0), (2, 55, 55), (2, 55, 55), (2, 60, 0)])
+
+
+def test_a_text_of_several_megabytes(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    long = " ".join(f"w{i}" for i in range(700_000)) + "\n" + passage + "\n \n"
+    docs = spark.createDataFrame([(1, passage), (2, long)], "doc_id long, text string")
+    got = {r.row.doc_id: r for r in substrings.without_repeats(docs).collect()}
+    assert (got[2].n_words, got[2].n_removed) == (700_030, 30)
+    assert got[2].text == long.split("\n")[0] + "\n \n"
+
+
 def test_equal_windows_select_equal_anchors():
     rng = np.random.default_rng(2)
     words = rng.integers(0, 3, 3000).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
