@@ -1,66 +1,98 @@
-"""Keyed upserts into a batch-committed table (:class:`clickflow.streaming.state.BatchLog`).
+"""Tables that micro-batches change, for streams that may repeat their last batch.
 
-* :func:`upsert_keys` appends only keys not stored yet.
-* :func:`upsert_add` adds a batch of counts to the stored totals.
-* :func:`upsert_replace` stores the latest value of each key.
-
-All three are idempotent: a batch that its stream has committed already changes nothing.
-:func:`summed`, :func:`latest` and :func:`first_stored` merge the rows that batches leave.
+A :class:`PartTable` is split into parts, such as days or hash values of a key, and a batch
+rewrites only the parts that it touches.  Every part is kept twice: a batch starts from the
+newest copy of the batches before it and replaces the other copy.  So a batch that broke off
+or is repeated finds what it found the first time, and the rows of a part change together.
+:func:`add_keys` keeps a growing list of keys, to which a batch only appends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickflow.streaming import batches
+
+PARTS = 32
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-from clickflow.streaming.state import BatchLog
 
+def hashed_part(*keys: str, parts: int = PARTS) -> Column:
+    """The part of a row when parts are hash values of ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("string")
 
-def summed(key_cols: Sequence[str], value: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key_cols).agg(F.sum(value).alias(value))
 
+def newer(keys: Sequence[str]) -> Merge:
+    """New rows replace stored ones with the same ``keys``."""
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        values = [c for c in old.columns if c not in keys]
+        return both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("v")).select(*keys, "v.*")
+    return merge
 
-def latest(key_cols: Sequence[str], *values: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key_cols).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
 
+def added(keys: Sequence[str], value: str) -> Merge:
+    """The ``value`` of new rows is added to that of stored ones with the same ``keys``."""
+    return lambda old, new: old.unionByName(new).groupBy("part", *keys).agg(F.sum(value).alias(value))
 
-def first_stored(key_cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.select(*key_cols).distinct()
 
+class PartTable:
+    """The table at ``path``, created if absent.  One stream at a time changes it."""
 
-def upsert_keys(log: BatchLog, name: str, keys: DataFrame, key_cols: Sequence[str], batch_id: int) -> None:
-    """Append the keys of ``keys`` that ``name`` does not hold yet, then commit."""
-    if log.repeats(batch_id, keys):
-        return
-    stored = log.read(name).select(*key_cols)
-    log.write(name, keys.select(*key_cols).distinct().join(stored, list(key_cols), "left_anti"))
-    log.commit(batch_id)
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.spark, self.path = spark, path
+        self.names = T.StructType.fromDDL(columns).names
+        self._schema = T.StructType.fromDDL(f"{columns}, batch_id long, part string, copy int")
+        self._write(spark.createDataFrame([], self._schema), "append")
 
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("part", "copy")
+         .parquet(self.path))
 
-def upsert_add(log: BatchLog, name: str, delta: DataFrame, key_cols: Sequence[str], value: str,
-               batch_id: int) -> None:
-    """Add ``delta``'s values to the stored totals, then commit."""
-    if log.repeats(batch_id, delta):
-        return
-    log.write(name, summed(key_cols, value)(delta))
-    log.commit(batch_id)
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self.path)
 
+    def read(self) -> DataFrame:
+        rows = self._rows()
+        newest = (rows.groupBy("part", "copy").agg(F.max("batch_id").alias("batch_id"))
+                  .groupBy("part").agg(F.max_by("copy", "batch_id").alias("copy")))
+        return rows.join(newest, ["part", "copy"]).select(*self.names)
 
-def totals(log: BatchLog, name: str, key_cols: Sequence[str], value: str) -> DataFrame:
-    """Stored totals: per key, the sum of its values over committed batches."""
-    return summed(key_cols, value)(log.read(name))
+    def update(self, rows: DataFrame, batch_id: int, merge: Merge) -> DataFrame:
+        """Replace the parts that ``rows`` name in their column ``part``.
 
+        ``merge`` gets the stored rows of these parts and ``rows``, and returns all that the parts
+        hold from now on.  Returns the same rows as they were written.
+        """
+        touched = F.col("part").isin([r.part for r in rows.select("part").distinct().collect()])
+        copies = self._rows().where(touched).groupBy("part", "copy").agg(F.max("batch_id").alias("batch_id")).collect()
+        if any(c.batch_id > batch_id for c in copies):
+            raise ValueError(f"{self.path} already holds a later batch than {batch_id}")
+        current = {c.part: c.copy for c in sorted(copies, key=lambda c: c.batch_id) if c.batch_id < batch_id}
+        old = self._rows().where(touched & F.concat_ws("/", "part", "copy").isin(
+            [f"{part}/{copy}" for part, copy in current.items()])).select(*self.names, "part")
+        other = F.when(F.col("part").isin([part for part, copy in current.items() if copy == 0]), 1).otherwise(0)
+        changed = merge(old, rows).select(*self.names, F.lit(batch_id).cast("long").alias("batch_id"), "part",
+                                          other.alias("copy"))
+        self._write(changed.hint("rebalance", F.col("part")), "overwrite")
+        return self._rows().where(touched & (F.col("batch_id") == batch_id)).select(*self.names, "part")
 
-def upsert_replace(log: BatchLog, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Store the new values of the keys in ``rows``, then commit."""
-    if log.repeats(batch_id, rows):
-        return
-    log.write(name, rows)
-    log.commit(batch_id)
 
+def add_keys(keys: DataFrame, out: str, batch_id: int) -> None:
+    """Store the distinct rows of ``keys`` that no earlier batch has stored at ``out``.
 
-def latest_values(log: BatchLog, name: str, key_cols: Sequence[str], *values: str) -> DataFrame:
-    """Stored values: per key, the values written by the latest committed batch."""
-    return latest(key_cols, *values)(log.read(name))
+    Stored keys are never rewritten, and of them only the parts that ``keys`` touch are read.
+    """
+    new = keys.distinct().withColumn("part", hashed_part(*keys.columns)).persist()
+    if batch_id:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+        touched = [r.part for r in new.select("part").distinct().collect()]
+        stored = batches.read(keys.sparkSession, out, columns).where(
+            F.col("part").isin(touched) & (F.col("batch_id") < batch_id))
+        new = new.join(stored, new.columns, "left_anti")
+    batches.write(new, out, batch_id, "part")

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from clickflow.functions import actions as A
 from clickflow.functions import ads as AD
 from clickflow.operators.topk import top_k, top_k_per_group
+from clickflow.operators.upsert import PartTable, add_keys, added
 from clickflow.plans import duck as D
+from clickflow.session import work_dir
 from clickflow.sources.tables import read_table
+from clickflow.streaming.batches import read
 
 MESSAGE_KEY = ["topic", "topic_partition", "msg_offset"]
 BAN_THRESHOLD = 30
 TREND_BUCKET_MS = 10_000
 TREND_WINDOW_MS = 60_000
+LATE_MS = 10 * 60 * 1000
+BATCH_GROUP = 1 << 15   # batches whose running maximum one task takes; about a day of 3-second batches
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
@@ -198,6 +203,22 @@ def trend_json(trend: DataFrame) -> DataFrame:
     return trend.groupBy("window_end_ms").agg(buckets_json().alias("payload"))
 
 
+def running_trend(clicks: DataFrame) -> DataFrame:
+    """The payload of each window as one aggregate over the clicks, for streams.
+
+    A window has a fixed number of buckets, so it keeps one counter for each of them.
+    """
+    places = range(TREND_WINDOW_MS // TREND_BUCKET_MS, 0, -1)   # buckets before the window's end
+    bucket = F.floor(AD.event_ms("event_time") / TREND_BUCKET_MS) * TREND_BUCKET_MS
+    placed = (clicks.select(bucket.alias("bucket_ms"), F.explode(F.array(*map(F.lit, places))).alias("place"))
+              .select((F.col("bucket_ms") + F.col("place") * TREND_BUCKET_MS).alias("window_end_ms"), "place"))
+    counts = placed.groupBy("window_end_ms").agg(*(F.count_if(F.col("place") == p).alias(f"n{p}") for p in places))
+    buckets = F.array(*(F.struct(
+        F.date_format(F.timestamp_millis(F.col("window_end_ms") - p * TREND_BUCKET_MS), "mm:ss").alias("xtime"),
+        F.col(f"n{p}").cast("string").alias("yval")) for p in places))
+    return counts.select("window_end_ms", F.to_json(F.filter(buckets, lambda b: b["yval"] != "0")).alias("payload"))
+
+
 def run_ad_trend_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_json(click_trend(_clicks(spark, data_dir)))
 
@@ -217,26 +238,24 @@ REFRESH_MS = 10_000
 COVERED_MS = 60_000
 
 
-def received_clicks(clicks: DataFrame) -> DataFrame:
-    """Clicks per refresh interval in which they arrived and time bucket in which they were made."""
+def refresh_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per refresh and time bucket in which they were made.
+
+    The refreshes at multiples of ``REFRESH_MS`` that follow a click's arrival within a minute cover it.
+    """
     def start(ms: Column, step: int) -> Column:
         return F.floor(ms / step) * step
-    return (clicks.select(start(F.unix_millis("arrival_time"), REFRESH_MS).alias("received_ms"),
+    received = start(F.unix_millis("arrival_time"), REFRESH_MS)
+    after = F.array(*(F.lit(ms) for ms in range(REFRESH_MS, COVERED_MS + 1, REFRESH_MS)))
+    return (clicks.select(received.alias("received_ms"), F.explode(after).alias("after"),
                           start(AD.event_ms("event_time"), TREND_BUCKET_MS).alias("bucket_ms"))
-            .groupBy("received_ms", "bucket_ms").agg(F.count(F.lit(1)).alias("clicks")))
-
+            .groupBy((F.col("received_ms") + F.col("after")).alias("refresh_ms"), "bucket_ms")
+            .agg(F.count(F.lit(1)).alias("clicks")))
 
-def refresh_times() -> Column:
-    """The refreshes that cover an interval of arrival: all within a minute after it."""
-    received = F.col("received_ms")
-    return F.sequence(received + REFRESH_MS, received + COVERED_MS, F.lit(REFRESH_MS).cast("long"))
 
-
-def dashboard(received: DataFrame) -> DataFrame:
-    """Per refresh, the clicks of the minute before it and their JSON over the time they were made."""
-    covered = (received.select(F.explode(refresh_times()).alias("refresh_ms"), "bucket_ms", "clicks")
-               .groupBy("refresh_ms", "bucket_ms").agg(F.sum("clicks").alias("clicks")))
-    return covered.groupBy("refresh_ms").agg(buckets_json().alias("payload"), F.sum("clicks").alias("clicks"))
+def refreshes(counts: DataFrame) -> DataFrame:
+    """Per refresh, its clicks and their JSON over the time they were made."""
+    return counts.groupBy("refresh_ms").agg(F.sum("clicks").alias("clicks"), buckets_json().alias("payload"))
 
 
 DASHBOARD_SQL = f"""
@@ -255,13 +274,8 @@ TUMBLING = ("6 seconds", None)
 SLIDING = ("9 seconds", "3 seconds")
 
 
-def in_windows(clicks: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """One row per click and event-time window that holds it."""
-    return (clicks.select(F.window("event_time", length, slide).alias("w"), "ad_id")
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id"))
-
-
-def _window_counts(clicks: DataFrame, length: str, slide: str | None) -> DataFrame:
+def window_counts(clicks: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """Clicks per ad and event-time window; windows with no click give no row."""
     w = F.window("event_time", length, slide)
     return (clicks.groupBy(w.alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -270,12 +284,12 @@ def _window_counts(clicks: DataFrame, length: str, slide: str | None) -> DataFra
 
 def tumbling_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per ad in non-overlapping event-time windows."""
-    return _window_counts(clicks, *TUMBLING)
+    return window_counts(clicks, *TUMBLING)
 
 
 def sliding_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per ad in sliding event-time windows; windows with no click give no row."""
-    return _window_counts(clicks, *SLIDING)
+    return window_counts(clicks, *SLIDING)
 
 
 def run_stream_tumbling_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,17 +448,53 @@ UNION ALL
 SELECT DISTINCT user_id, 'stream' FROM n WHERE n >= 30"""
 
 
-def late_daily_totals(clicks: DataFrame, delay_ms: int = 10 * 60 * 1000) -> DataFrame:
+# ---------------------------------------------------------------- stored lists and totals
+
+def run_add_banned_users(spark: SparkSession, data_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Add users with too many clicks on an ad in one day to the stored blacklist, each user once."""
+    out = work_dir(spark, "banned-users")
+    add_keys(read_table(spark, data_dir, "banned_users").select("user_id"), out, 0)
+    counts = _clicks(spark, data_dir).groupBy("dt", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    add_keys(counts.where(F.col("n") >= threshold).select("user_id"), out, 1)
+    source = F.when(F.col("batch_id") == 0, "stored").otherwise("new").alias("source")
+    return read(spark, out, "user_id long").select("user_id", source)
+
+
+ADD_BANNED_USERS_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id FROM banned_users),
+n AS (SELECT DISTINCT user_id FROM ({D.VALID_CLICKS})
+      GROUP BY strftime(event_time, '%Y-%m-%d'), user_id, ad_id HAVING count(*) >= 30)
+SELECT user_id, 'stored' AS source FROM s
+UNION ALL SELECT user_id, 'new' FROM n WHERE user_id NOT IN (SELECT user_id FROM s)"""
+
+
+def run_add_geo_counts(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-07 00:00:00") -> DataFrame:
+    """Store the click totals of messages that came before ``cutoff``, then add the later ones."""
+    keys = ["dt", "area", "city", "ad_id"]
+    table = PartTable(spark, work_dir(spark, "geo-counts"), "dt string, area string, city string, ad_id long, clicks long")
+    clicks = _clicks(spark, data_dir)
+    later = F.col("arrival_time") >= F.to_timestamp(F.lit(cutoff))
+    for batch_id, some in enumerate((clicks.where(~later), clicks.where(later))):
+        table.update(geo_daily_counts(some).withColumn("part", F.col("dt")), batch_id, added(keys, "clicks"))
+    return table.read()
+
+
+def late_daily_totals(clicks: DataFrame, delay_ms: int = LATE_MS) -> DataFrame:
     """Daily clicks per ad with an event-time watermark, for given micro-batches.
 
     ``clicks`` carries ``batch``.  Before batch b the watermark is the largest event
     time of earlier batches minus the delay; a message earlier than it is dropped and
-    counted in ``late_dropped``.  The per-batch table has one row per batch, so the
-    running maximum over it is small.
+    counted in ``late_dropped``.  Running maxima are taken within groups of batches and
+    over the maxima of whole groups, so no task orders all batches.
     """
-    per_batch = clicks.groupBy("batch").agg(F.max(AD.event_ms("event_time")).alias("__max"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("__max").over(w) - F.lit(delay_ms)).alias("__wm"))
+    per_batch = (clicks.groupBy("batch").agg(F.max(AD.event_ms("event_time")).alias("__max"))
+                 .withColumn("__group", F.floor(F.col("batch") / BATCH_GROUP)))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    groups = per_batch.groupBy("__group").agg(F.max("__max").alias("__top")).select(
+        "__group", F.max("__top").over(before(Window.orderBy("__group"))).alias("__earlier"))
+    within = F.max("__max").over(before(Window.partitionBy("__group").orderBy("batch")))
+    marks = per_batch.withColumn("__within", within).join(groups, "__group").select(
+        "batch", (F.greatest("__within", "__earlier") - F.lit(delay_ms)).alias("__wm"))
     flagged = clicks.join(marks, "batch").withColumn(
         "__late", F.coalesce(AD.event_ms("event_time") < F.col("__wm"), F.lit(False)))
     return flagged.groupBy("dt", "ad_id").agg(

@@ -11,7 +11,8 @@ from clickflow.plans import ads
 from clickflow.plans import duck as D
 from clickflow.session import work_dir
 from clickflow.sources import catalog, files
-from clickflow.sources.tables import ACTION_COLUMNS, read_table, table_path
+from clickflow.sources.tables import (
+    ACTION_COLUMNS, CITY_INFO, PRODUCT_INFO, USER_ACTIONS, read_table, table_path)
 
 LIST_FIELDS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
@@ -110,3 +111,47 @@ def run_observed_action_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OBSERVED_ACTION_TOTALS_SQL = f"""
 SELECT count(*) AS rows, count(*) FILTER (WHERE {D.CLICK}) AS clicks FROM user_actions"""
+
+
+def load_tables(spark: SparkSession, folders: dict[str, str], location: str, database: str) -> DataFrame:
+    """Load tab-separated files into catalog tables of their names and count the rows of each.
+
+    Declares the action, product and city tables in ``database``, made at ``location`` if absent;
+    rows are added to those that a table has.
+    """
+    schemas = {"user_actions": USER_ACTIONS, "product_info": PRODUCT_INFO, "city_info": CITY_INFO}
+    current = spark.catalog.currentDatabase()
+    catalog.use_database(spark, database, location)
+    try:
+        for name, folder in folders.items():
+            catalog.create_table(spark, database, name, schemas[name])
+            catalog.load_delimited_table(spark, database, name, schemas[name], folder)
+        return catalog.list_tables_with_counts(spark, database).select("table_name", "rows")
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+
+
+def run_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three tables as tab-separated text and load them into a new database."""
+    location = work_dir(spark, "loaded")
+    folders = {name: f"{location}-{name}" for name in ("user_actions", "product_info", "city_info")}
+    for name, folder in folders.items():
+        files.write_delimited(read_table(spark, data_dir, name), folder, "\t", files.DELIMITED_NULL)
+    return load_tables(spark, folders, location, f"shop_{location[-12:]}")
+
+
+LOAD_TABLES_SQL = """
+SELECT 'user_actions' AS table_name, count(*) AS rows FROM user_actions
+UNION ALL SELECT 'product_info', count(*) FROM product_info
+UNION ALL SELECT 'city_info', count(*) FROM city_info"""
+
+
+def run_profiles_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the profiles as JSON lines and turn these into Parquet."""
+    exported = work_dir(spark, "profiles-json")
+    read_table(spark, data_dir, "user_profiles").write.json(exported)
+    back = files.json_to_parquet(spark, exported, work_dir(spark, "profiles-parquet"))
+    return back.select("age", "city_id", "salary", "user_id", "username")
+
+
+PROFILES_JSON_TO_PARQUET_SQL = "SELECT age, city_id, salary, user_id, username FROM user_profiles"

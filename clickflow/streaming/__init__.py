@@ -1 +1 @@
-"""Structured Streaming: sources, a batch-committed state log and the stream jobs."""
+"""Structured Streaming: sources, results per micro-batch, the stream jobs and their reports."""

@@ -1,13 +1,13 @@
 """Structured Streaming jobs.
 
-Every job writes through ``foreachBatch`` and commits what a micro-batch did in one record
-of a :class:`~clickflow.streaming.state.BatchLog`, so a retried batch, a restart from the
-checkpoint and a fresh checkpoint on old results neither lose nor repeat rows.
-
-Jobs on messages store in the same record how far each topic partition was read.  A
-partition delivers its offsets in order, so a message at or below that mark is a copy.
-That takes one row per partition, and a partition may lag behind others by any time.
-Jobs return the started ``StreamingQuery``; callers pick the trigger.
+Each job writes to a folder of its own, where its checkpoint lies too, and returns the started
+``StreamingQuery``; callers pick the trigger.  What a job must remember lives in Spark's state:
+message keys that were seen, running counts and both sides of a join.  Nothing expires there,
+so a message counts once and is never too late, whatever the order of arrival.  The state grows
+with the messages; RocksDB keeps it on disk.
+
+Spark repeats a batch that was not finished.  Jobs therefore store by number of batch and replace
+what the first attempt left.
 """
 
 from __future__ import annotations
@@ -16,387 +16,241 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions import actions as A
 from clickflow.functions import ads as AD
-from clickflow.operators import upsert
+from clickflow.operators.upsert import PartTable, hashed_part, newer
 from clickflow.plans import ads
 from clickflow.plans.text import word_count
-from clickflow.streaming.state import MERGE_EVERY, BatchLog, Table
+from clickflow.sources import kvstore
+from clickflow.streaming import batches
+from clickflow.streaming.batches import keep_changes, start, write
 
 
-def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
-    w = df.writeStream.option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    return w.trigger(**(trigger or {"availableNow": True}))
+def each_once(messages: DataFrame) -> DataFrame:
+    """The stream without copies of messages that came before, in this batch or any other."""
+    return messages.dropDuplicates(ads.MESSAGE_KEY)
 
 
-# ---------------------------------------------------------------- messages, each once
+# ---------------------------------------------------------------- clicks, one folder per batch
 
-def _furthest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "topic_partition").agg(F.max("msg_offset").alias("msg_offset"))
-
-
-OFFSETS = {"offsets": Table("topic string, topic_partition int, msg_offset long", _furthest)}
-
-
-def unseen(log: BatchLog, messages: DataFrame) -> DataFrame:
-    """The distinct messages of a micro-batch that no committed batch held."""
-    seen = _furthest(log.read("offsets")).withColumnRenamed("msg_offset", "_seen")
-    return (messages.dropDuplicates(ads.MESSAGE_KEY).join(seen, ["topic", "topic_partition"], "left")
-            .where("_seen IS NULL OR msg_offset IS NULL OR msg_offset > _seen").select(*messages.columns))
-
-
-def _each_once(log: BatchLog, apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A batch function that gives new messages to ``apply``, which ends with the commit."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if log.repeats(batch_id, batch):
-            return
-        fresh = unseen(log, batch).persist()
-        log.write("offsets", _furthest(fresh))
-        apply(fresh, batch_id)
-        fresh.unpersist()
-    return run
-
-
-def _to_folders(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None,
-                write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Start a job whose ``write(new messages, version)`` fills one new folder per batch.
-
-    The log lies in a subfolder of ``out`` that readers of ``out`` skip.
-    """
-    log = BatchLog(messages.sparkSession, f"{out.rstrip('/')}/_delivered", OFFSETS, stream=checkpoint)
-
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        write(fresh, log.version)
-        log.commit(batch_id)
-    return _writer(messages, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
-
-
-def _per_batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
-# ---------------------------------------------------------------- ingest
-
-def ingest(messages: DataFrame, out: str, quarantine: str, checkpoint: str,
+def ingest(messages: DataFrame, out: str, quarantine: str, name: str | None = None,
            trigger: dict | None = None) -> StreamingQuery:
     """Parse the message stream into typed clicks and set invalid messages aside.
 
-    Valid rows go to ``out``, invalid ones with their identifiers to ``quarantine``.
+    Valid rows go to ``out``, invalid ones with their identifiers to ``quarantine``.  Under the
+    query's ``name`` the stream tells what each batch held; see :mod:`clickflow.streaming.report`.
     """
-    def write(fresh: DataFrame, version: int) -> None:
-        ads.parse_clicks(fresh).select(*ads.CLICK_COLUMNS).write.mode("overwrite").parquet(
-            _per_batch_folder(out, version))
-        ads.quarantine(fresh).write.mode("overwrite").parquet(_per_batch_folder(quarantine, version))
-    return _to_folders(messages, out, checkpoint, trigger, write)
+    valid = AD.is_valid_message("value")
+    seen = messages.observe("received", F.count(F.lit(1)).alias("rows"), F.min("arrival_time").alias("first"))
+    new = each_once(seen).observe("new", F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write(ads.parse_clicks(batch).select(*ads.CLICK_COLUMNS), out, batch_id)
+        write(ads.quarantine(batch), quarantine, batch_id)
+    return start(new, out, apply, trigger, name=name)
 
 
-def batch_sink_files(clicks: DataFrame, out: str, checkpoint: str, columns: list[str],
-                     trigger: dict | None = None) -> StreamingQuery:
+def batch_sink_files(clicks: DataFrame, out: str, columns: list[str], trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's clicks to a folder of ``out``, replacing that folder on retry."""
-    def write(fresh: DataFrame, version: int) -> None:
-        fresh.select(*columns).write.mode("overwrite").parquet(_per_batch_folder(out, version))
-    return _to_folders(clicks, out, checkpoint, trigger, write)
+    return start(each_once(clicks).select(*columns), out, lambda batch, n: write(batch, out, n), trigger)
 
 
-def filter_side_table(clicks: DataFrame, side: Callable[[], DataFrame], key: str, out: str,
-                      checkpoint: str, columns: list[str], trigger: dict | None = None) -> StreamingQuery:
+def filter_side_table(clicks: DataFrame, side: Callable[[], DataFrame], key: str, out: str, columns: list[str],
+                      trigger: dict | None = None) -> StreamingQuery:
     """Per micro-batch, re-read the side table and drop clicks whose ``key`` is on it."""
-    def write(fresh: DataFrame, version: int) -> None:
-        (fresh.join(side().select(key).distinct(), key, "left_anti").select(*columns)
-         .write.mode("overwrite").parquet(_per_batch_folder(out, version)))
-    return _to_folders(clicks, out, checkpoint, trigger, write)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write(batch.join(side().select(key).distinct(), key, "left_anti").select(*columns), out, batch_id)
+    return start(each_once(clicks), out, apply, trigger)
+
+
+def replay_batches(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse each replayed micro-batch and store its valid clicks under its number."""
+    clicks = each_once(ads.parse_clicks(messages)).select("topic_partition", "msg_offset", "user_id", "ad_id", "event_time")
+    return start(clicks, out, lambda batch, n: write(batch, out, n), trigger)
 
 
 # ---------------------------------------------------------------- blacklist
 
 USER_COUNT_KEYS = ["dt", "user_id", "ad_id"]
-BLACKLIST = OFFSETS | {
-    "bans": Table("user_id long", upsert.first_stored(["user_id"])),
-    "counts": Table("dt string, user_id long, ad_id long, clicks long",
-                    upsert.summed(USER_COUNT_KEYS, "clicks"), ("dt",)),
-}
 
 
-def blacklist_log(spark: SparkSession, state: str, stream: str = "", merge_every: int = MERGE_EVERY) -> BatchLog:
-    """The blacklist's state: banned users and accepted clicks, partitioned by day."""
-    return BatchLog(spark, state, BLACKLIST, stream, merge_every)
+def blacklist_table(spark: SparkSession, path: str) -> PartTable:
+    """Accepted clicks per day, user and ad; a row without day and ad marks a banned user.
+
+    Parts are hash values of the user, so a user's ban and counts always change together.
+    """
+    return PartTable(spark, path, "dt string, user_id long, ad_id long, clicks long")
 
 
-def blacklist_batch(log: BatchLog, clicks: DataFrame, external: DataFrame, batch_id: int,
+def blacklist_batch(table: PartTable, clicks: DataFrame, external: DataFrame, batch_id: int,
                     threshold: int = ads.BAN_THRESHOLD) -> None:
     """Apply one micro-batch of clicks to the blacklist and the stored daily counts.
 
     Users on the stored or external list are ignored; the rest follow the rules of
-    :func:`~clickflow.plans.ads.user_daily_counts_by_batches`, going on from the stored
-    counts.  A ``batch`` column splits the micro-batch into slices that count as batches of
-    their own.  Bans and counts are committed together.
+    :func:`~clickflow.plans.ads.user_daily_counts_by_batches`, going on from the stored counts.
+    A ``batch`` column splits the micro-batch into slices that count as batches of their own.
     """
-    if log.repeats(batch_id, clicks):
-        return
     if "batch" not in clicks.columns:
         clicks = clicks.withColumn("batch", F.lit(0))
-    banned = log.read("bans").select("user_id").unionByName(external.select("user_id"))
-    touched = clicks.select(*USER_COUNT_KEYS).distinct()
-    stored = upsert.summed(USER_COUNT_KEYS, "clicks")(
-        log.read("counts").join(touched, USER_COUNT_KEYS, "left_semi"))
-    counts, bans = ads.user_daily_counts_by_batches(clicks, banned, threshold, stored)
-    log.write("bans", bans)
-    log.write("counts", counts)
-    log.commit(batch_id)
-
-
-def blacklist(clicks: DataFrame, external: Callable[[], DataFrame], state: str, checkpoint: str,
-              threshold: int = ads.BAN_THRESHOLD, slice_seconds: int | None = None,
-              trigger: dict | None = None) -> StreamingQuery:
-    """The streaming blacklist: ``external`` is re-read every micro-batch.
 
-    With ``slice_seconds`` the stored counts depend on slices of arrival time of that
-    length and no longer on how messages fall into micro-batches.
-    """
-    log = blacklist_log(clicks.sparkSession, state, checkpoint)
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        banned = old.where("dt IS NULL").select("user_id").unionByName(external.select("user_id"))
+        counts, bans = ads.user_daily_counts_by_batches(
+            new, banned, threshold, old.where("dt IS NOT NULL").select(*USER_COUNT_KEYS, "clicks"))
+        marks = bans.select(F.lit(None).cast("string").alias("dt"), "user_id", F.lit(None).cast("long").alias("ad_id"),
+                            F.lit(0).cast("long").alias("clicks"))
+        found = counts.unionByName(marks).withColumn("part", hashed_part("user_id"))
+        return old.unionByName(found).groupBy("part", *USER_COUNT_KEYS).agg(F.sum("clicks").alias("clicks"))
+    table.update(clicks.withColumn("part", hashed_part("user_id")), batch_id, merge)
 
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        sliced = ads.with_arrival_batch(fresh, slice_seconds) if slice_seconds else fresh
-        blacklist_batch(log, sliced, external(), batch_id, threshold)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
 
+def blacklist(clicks: DataFrame, external: Callable[[], DataFrame], out: str, threshold: int = ads.BAN_THRESHOLD,
+              slice_seconds: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """The streaming blacklist: ``external`` is re-read every micro-batch.
 
-def blacklist_result(spark: SparkSession, state: str, external: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(blacklist with source, stored daily counts) as committed in ``state``."""
-    log = blacklist_log(spark, state)
-    ext = external.select("user_id").distinct()
-    stream = log.read("bans").select("user_id").distinct().join(ext, "user_id", "left_anti")
-    bans = (ext.withColumn("source", F.lit("external"))
-            .unionByName(stream.withColumn("source", F.lit("stream"))))
-    return bans, upsert.totals(log, "counts", USER_COUNT_KEYS, "clicks")
+    With ``slice_seconds`` the stored counts depend on slices of arrival time of that length and
+    not on how messages fall into micro-batches, as long as slices arrive in order.
+    """
+    table = blacklist_table(clicks.sparkSession, f"{out}/users")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sliced = ads.with_arrival_batch(batch, slice_seconds) if slice_seconds else batch
+        blacklist_batch(table, sliced, external(), batch_id, threshold)
+    return start(each_once(clicks), out, apply, trigger)
 
-# ---------------------------------------------------------------- running totals
 
-GEO_KEYS = "dt string, area string, city string, ad_id long"
+def blacklist_result(table: PartTable, external: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(blacklist with source, stored daily counts)."""
+    rows, listed = table.read(), external.select("user_id").distinct()
+    stream = rows.where("dt IS NULL").select("user_id").join(listed, "user_id", "left_anti")
+    bans = listed.withColumn("source", F.lit("external")).unionByName(stream.withColumn("source", F.lit("stream")))
+    return bans, rows.where("dt IS NOT NULL").select(*USER_COUNT_KEYS, "clicks")
 
 
-def _totals_log(spark: SparkSession, state: str, keys: str, stream: str = "") -> tuple[BatchLog, list[str]]:
-    names = T.StructType.fromDDL(keys).names
-    tables = OFFSETS | {"totals": Table(f"{keys}, clicks long", upsert.summed(names, "clicks"))}
-    return BatchLog(spark, state, tables, stream), names
+# ---------------------------------------------------------------- running totals
 
+GEO_KEYS = ["dt", "area", "city", "ad_id"]
 
-def click_totals(clicks: DataFrame, keys: str, state: str, checkpoint: str,
-                 publish: Callable[[DataFrame], None] | None = None,
-                 expand: Callable[[DataFrame], DataFrame] | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Running clicks per ``keys`` (columns with types), added to a stored table each batch.
 
-    ``expand`` turns the new clicks into the rows to count, such as one per window.
-    ``publish`` gets the new totals of the keys that a batch touched before they are
-    committed; a retried batch publishes the same values again.
-    """
-    log, names = _totals_log(clicks.sparkSession, state, keys, checkpoint)
+def geo_table(spark: SparkSession, out: str) -> PartTable:
+    return PartTable(spark, f"{out}/totals", "dt string, area string, city string, ad_id long, clicks long")
 
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        rows = expand(fresh) if expand else fresh
-        new = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("clicks"))
-        if publish:
-            old = log.read("totals").join(new.select(*names), names, "left_semi")
-            publish(upsert.summed(names, "clicks")(new.unionByName(old.drop("batch_id"))))
-        upsert.upsert_add(log, "totals", new, names, "clicks", batch_id)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
 
+def geo_daily_totals(clicks: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running clicks per day, area, city and ad, kept in a table of one part per day."""
+    table = geo_table(clicks.sparkSession, out)
 
-def click_totals_result(spark: SparkSession, state: str, keys: str) -> DataFrame:
-    log, names = _totals_log(spark, state, keys)
-    return upsert.totals(log, "totals", names, "clicks")
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        table.update(changed.withColumn("part", F.col("dt")), batch_id, newer(["part", *GEO_KEYS]))
+    return start(ads.geo_daily_counts(each_once(clicks)), out, apply, trigger, "update")
 
 
-def geo_daily_totals(clicks: DataFrame, state: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Running clicks per day, area, city and ad."""
-    return click_totals(clicks, GEO_KEYS, state, checkpoint, trigger=trigger)
+AD_TOTALS = "ad_id long, clicks long"
 
 
-def geo_daily_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return click_totals_result(spark, state, GEO_KEYS)
+def ad_totals(clicks: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running clicks per ad."""
+    return keep_changes(ads.ad_counts(each_once(clicks)), out, trigger)
 
 
-WINDOW_KEYS = "window_start timestamp, window_end timestamp, ad_id long"
+WINDOW_TOTALS = "window_start timestamp, window_end timestamp, ad_id long, clicks long"
 
 
-def window_totals(clicks: DataFrame, length: str, slide: str | None, state: str, checkpoint: str,
+def window_totals(clicks: DataFrame, length: str, slide: str | None, out: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Clicks per ad in tumbling or sliding event-time windows; late clicks still count."""
-    return click_totals(clicks, WINDOW_KEYS, state, checkpoint,
-                        expand=lambda rows: ads.in_windows(rows, length, slide), trigger=trigger)
+    """Clicks per ad in tumbling or sliding event-time windows; a late click corrects its windows."""
+    return keep_changes(ads.window_counts(each_once(clicks), length, slide), out, trigger)
 
 
-def window_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return click_totals_result(spark, state, WINDOW_KEYS)
+def window_totals_result(spark: SparkSession, out: str) -> DataFrame:
+    return batches.latest(spark, out, WINDOW_TOTALS, ["window_start", "window_end", "ad_id"])
 
 
-def _running_log(spark: SparkSession, state: str, key: str, dtype: T.DataType, out: str, stream: str = "") -> BatchLog:
-    columns = f"`{key}` {dtype.simpleString()}, `{out}` long"
-    return BatchLog(spark, state, {"counts": Table(columns, upsert.latest([key], out))}, stream)
+def running_count(values: DataFrame, key: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """How often each distinct ``key`` has come since the stream started, as ``n``."""
+    return keep_changes(values.groupBy(key).agg(F.count(F.lit(1)).alias("n")), out, trigger)
 
 
-def running_count(values: DataFrame, key: str, state: str, checkpoint: str, out: str = "n",
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Running count of each distinct ``key`` since the stream started, kept across restarts.
+TREND = "window_end_ms long, payload string"
 
-    For streams without message identifiers: the counts live in the checkpoint's keyed
-    state, and each batch stores the new values of the keys it touched.
-    """
-    log = _running_log(values.sparkSession, state, key, values.schema[key].dataType, out, checkpoint)
-    agg = values.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_replace(log, "counts", batch, batch_id)
-    return _writer(agg, checkpoint, trigger).outputMode("update").foreachBatch(run).start()
 
+def live_trend(clicks: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the rolling click trend of a dashboard up to date.
 
-def running_count_result(spark: SparkSession, state: str, key: str, dtype: T.DataType, out: str = "n") -> DataFrame:
-    return upsert.latest_values(_running_log(spark, state, key, dtype, out), "counts", [key], out)
-
+    Each micro-batch stores a new JSON payload for every window that its clicks fall into.
+    """
+    return keep_changes(ads.running_trend(each_once(clicks)), out, trigger)
 
-# ---------------------------------------------------------------- live trend
 
-TREND = OFFSETS | {
-    "buckets": Table("bucket_ms long, clicks long", upsert.summed(["bucket_ms"], "clicks")),
-    "payloads": Table("window_end_ms long, payload string", upsert.latest(["window_end_ms"], "payload")),
-}
+def live_trend_result(spark: SparkSession, out: str) -> DataFrame:
+    """The latest payload of each window."""
+    return batches.latest(spark, out, TREND, ["window_end_ms"])
 
 
-def live_trend(clicks: DataFrame, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the rolling click trend of a dashboard up to date.
+def totals_to_store(clicks: DataFrame, store: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send the running clicks per day and ad that change to a key-value store.
 
-    Each micro-batch adds its clicks to the stored buckets and stores a new JSON payload
-    for every window that they fall into, late clicks included.
+    The tasks write to the store, each over a connection of its own; values replace earlier ones.
     """
-    log = BatchLog(clicks.sparkSession, state, TREND, checkpoint)
-
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        new = ads.bucket_counts(fresh)
-        buckets = upsert.summed(["bucket_ms"], "clicks")(
-            log.read("buckets").drop("batch_id").unionByName(new))
-        changed = ads.trend_windows(new).select("window_end_ms").distinct()
-        log.write("payloads", ads.trend_json(ads.trend_windows(buckets).join(changed, "window_end_ms", "left_semi")))
-        log.write("buckets", new)
-        log.commit(batch_id)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
-
-
-def live_trend_result(spark: SparkSession, state: str) -> DataFrame:
-    """The latest payload of each window."""
-    return upsert.latest_values(BatchLog(spark, state, TREND), "payloads", ["window_end_ms"], "payload")
+    kvstore.register(clicks.sparkSession)
+    return start(ads.daily_ad_counts(each_once(clicks)), out,
+                 lambda changed, batch_id: kvstore.put_batch(changed, store, batch_id), trigger, "update")
 
 
 # ---------------------------------------------------------------- live dashboard
 
-BOARD = "ad_clicks"
-DASHBOARD = OFFSETS | {
-    "received": Table("received_ms long, bucket_ms long, clicks long",
-                      upsert.summed(["received_ms", "bucket_ms"], "clicks")),
-    "refreshes": Table("refresh_ms long, clicks long, payload string",
-                       upsert.latest(["refresh_ms"], "clicks", "payload")),
-}
+REFRESHES = "refresh_ms long, clicks long, payload string"
 
 
-def live_dashboard(clicks: DataFrame, connect: Callable[[], object], state: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+def live_dashboard(clicks: DataFrame, board: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Refresh the ad dashboard with the clicks received during the last minute.
 
-    Each micro-batch stores the refreshes that its clicks change, and replaces the row of the
-    board in the store behind ``connect`` by the newest of them.  With a trigger of 10 seconds
-    that is one refresh a batch.  Of earlier clicks only those received within a minute of the
-    batch's are read again.
+    Each micro-batch stores the refreshes that its clicks change, and replaces the JSON file at
+    ``board`` by the newest refresh of all.  With a trigger of 10 seconds that is one refresh a
+    batch.  Counts lie in parts of an hour, so a batch reads the hours that it changes.
     """
-    log = BatchLog(clicks.sparkSession, state, DASHBOARD, checkpoint)
-
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        new = ads.received_clicks(fresh).persist()
-        first, last = new.agg(F.min("received_ms"), F.max("received_ms")).first()
-        if first is not None:
-            near = log.read("received").drop("batch_id").where(
-                F.col("received_ms").between(first - ads.COVERED_MS, last + ads.COVERED_MS))
-            changed = new.select(F.explode(ads.refresh_times()).alias("refresh_ms")).distinct()
-            feed = ads.dashboard(near.unionByName(new)).join(changed, "refresh_ms", "left_semi").persist()
-            shown = log.read("refreshes").agg(F.max("refresh_ms")).first()[0]
-            newest = feed.orderBy(F.desc("refresh_ms")).limit(1).where(F.col("refresh_ms") >= (shown or 0))
-            foreach_partition_sink(newest.select(F.lit(BOARD).alias("board"), "*"), connect)
-            log.write("refreshes", feed)
-            log.write("received", new)
-            feed.unpersist()
-        log.commit(batch_id)
-        new.unpersist()
-    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
-
-
-def live_dashboard_result(spark: SparkSession, state: str) -> DataFrame:
+    spark, keys = clicks.sparkSession, ["refresh_ms", "bucket_ms"]
+    table = PartTable(spark, f"{out}/counts", "refresh_ms long, bucket_ms long, clicks long")
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        hours = changed.withColumn("part", F.floor(F.col("refresh_ms") / 3_600_000).cast("string"))
+        counts = table.update(hours, batch_id, newer(["part", *keys]))
+        feed = ads.refreshes(counts.join(changed.select("refresh_ms").distinct(), "refresh_ms", "left_semi"))
+        write(feed, f"{out}/refreshes", batch_id)
+        rows = batches.read(spark, f"{out}/refreshes", REFRESHES)
+        newest = rows.where(F.col("batch_id") <= batch_id).orderBy(F.desc("refresh_ms"), F.desc("batch_id")).first()
+        if newest and newest.batch_id == batch_id:
+            kvstore.replace_file(board, newest.payload)
+    return start(ads.refresh_counts(each_once(clicks)), out, apply, trigger, "update")
+
+
+def live_dashboard_result(spark: SparkSession, out: str) -> DataFrame:
     """Every refresh as it was last shown."""
-    feed = upsert.latest_values(BatchLog(spark, state, DASHBOARD), "refreshes", ["refresh_ms"], "clicks", "payload")
+    feed = batches.latest(spark, f"{out}/refreshes", REFRESHES, ["refresh_ms"])
     return feed.select(F.timestamp_millis("refresh_ms").alias("refresh_time"), "clicks", "payload")
 
 
-# ---------------------------------------------------------------- join of two streams
+# ---------------------------------------------------------------- stateless jobs and joins
 
-SIDES = OFFSETS | {
-    "clicks": Table("user_id long, ad_id long, window_start timestamp, day string", lambda rows: rows, ("day",)),
-    "actions": Table("user_id long, session_id string, page_id long, window_start timestamp, day string",
-                     lambda rows: rows, ("day",)),
-}
+def append_to_files(rows: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the rows of a stream to Parquet files, each once."""
+    return batches.writer(rows, out, trigger).format("parquet").option("path", out).start()
 
 
-def join_ads_actions(clicks: DataFrame, actions: DataFrame, out: str, state: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+def join_ads_actions(clicks: DataFrame, actions: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Pair ad clicks with actions of the same user in the same window, however late either comes.
 
-    Both sides are kept by day on shared storage, not in executor memory.  A micro-batch pairs
-    its new rows with each other and with the stored rows of the days that they fall on, and
-    writes the pairs to its folder of ``out``.  Actions carry no identifier, so only the
-    checkpoint keeps them from being read twice.
+    Spark keeps both streams for good, because any later row may still find its partner there.
     """
-    log = BatchLog(clicks.sparkSession, state, SIDES, checkpoint)
-    click, action = (F.struct(*side.columns) for side in (clicks, actions))
-    none = [F.lit(None).cast(side.schema) for side in (clicks, actions)]
-    both = clicks.select(click.alias("click"), none[1].alias("action")).union(
-        actions.select(none[0].alias("click"), action.alias("action")))
-
-    def by_day(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        rows = rows.withColumn("day", F.date_format("window_start", "yyyy-MM-dd")).persist()
-        return rows, [r.day for r in rows.select("day").distinct().collect()]
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if log.repeats(batch_id, batch):
-            return
-        fresh = unseen(log, batch.where("click IS NOT NULL").select("click.*")).persist()
-        new_clicks, click_days = by_day(ads.click_windows(fresh))
-        new_actions, action_days = by_day(ads.action_windows(batch.where("action IS NOT NULL").select("action.*")))
-        old_clicks = log.read("clicks").where(F.col("day").isin(action_days)).drop("batch_id")
-        old_actions = log.read("actions").where(F.col("day").isin(click_days)).drop("batch_id")
-        pairs = ads.same_window(new_clicks, new_actions.unionByName(old_actions)).unionByName(
-            ads.same_window(old_clicks, new_actions))
-        pairs.write.mode("overwrite").parquet(_per_batch_folder(out, log.version))
-        log.write("offsets", _furthest(fresh))
-        log.write("clicks", new_clicks)
-        log.write("actions", new_actions)
-        log.commit(batch_id)
-        for rows in (fresh, new_clicks, new_actions):
-            rows.unpersist()
-    return _writer(both, checkpoint, trigger).foreachBatch(run).start()
-
-
-# ---------------------------------------------------------------- stateless jobs
-
-def per_batch_word_count(lines: DataFrame, out: str, checkpoint: str, by: list[str] | None = None,
+    return append_to_files(ads.join_ads_actions(each_once(clicks), actions), out, trigger)
+
+
+def per_batch_word_count(lines: DataFrame, out: str, by: list[str] | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Word counts of each micro-batch alone, written to that batch's folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        word_count(batch, by).write.mode("overwrite").parquet(_per_batch_folder(out, batch_id))
-    return _writer(lines, checkpoint, trigger).foreachBatch(write).start()
+    return start(lines, out, lambda batch, batch_id: write(word_count(batch, by), out, batch_id), trigger)
 
 
 def flatten_orders(actions: DataFrame) -> DataFrame:
@@ -405,90 +259,32 @@ def flatten_orders(actions: DataFrame) -> DataFrame:
     return actions.select("session_id", "action_time", F.explode(ids).alias("product_id"))
 
 
-def append_to_files(df: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stateless stream to a Parquet folder (exactly once via the sink's log)."""
-    return _writer(df, checkpoint, trigger).format("parquet").option("path", out).outputMode("append").start()
-
-
-# ---------------------------------------------------------------- per-partition sinks
-
-def foreach_partition_sink(df: DataFrame, connect: Callable[[], object]) -> None:
-    """Send rows to an external store from the executors, one connection per partition.
-
-    ``connect()`` runs on the executor and returns an object with ``put(row)`` and
-    ``close()``.  Writes must replace stored values so a retried task is harmless.
-    """
-    def send(rows) -> None:
-        conn = connect()
-        try:
-            for r in rows:
-                conn.put(r)
-        finally:
-            conn.close()
-    df.foreachPartition(send)
-
-
-def totals_to_store(clicks: DataFrame, connect: Callable[[], object], keys: str, state: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Running click totals per ``keys`` sent to a store every micro-batch (values replaced)."""
-    return click_totals(clicks, keys, state, checkpoint,
-                        publish=lambda totals: foreach_partition_sink(totals, connect), trigger=trigger)
-
-
-def replay_batches(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Parse each replayed micro-batch and store its valid clicks under its batch id.
-
-    The stream keeps no state (redelivered copies of a message are deduplicated within
-    the micro-batch that carries them), so micro-batch ids follow the replayed files.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        clicks = ads.parse_clicks(batch.dropDuplicates(ads.MESSAGE_KEY))
-        (clicks.select("topic_partition", "msg_offset", "user_id", "ad_id", "event_time")
-         .write.mode("overwrite").parquet(_per_batch_folder(out, batch_id)))
-    return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
-
-
 # ---------------------------------------------------------------- event-time watermark with a side output
 
-def _late_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dt", "ad_id").agg(F.sum("clicks").alias("clicks"),
-                                           F.sum("late_dropped").alias("late_dropped"))
+LATE = "dt string, ad_id long, clicks long, late_dropped long, last_ms long"
 
 
-LATE = OFFSETS | {
-    "marks": Table("max_event_ms long", lambda rows: rows.agg(F.max("max_event_ms").alias("max_event_ms"))),
-    "totals": Table("dt string, ad_id long, clicks long, late_dropped long", _late_sums),
-}
-
-
-def late_totals_batch(log: BatchLog, clicks: DataFrame, batch_id: int, delay_ms: int = 10 * 60 * 1000) -> None:
+def late_totals_batch(clicks: DataFrame, out: str, batch_id: int, delay_ms: int = ads.LATE_MS) -> None:
     """Count one micro-batch per (dt, ad) against the watermark of the batches before it.
 
-    The watermark is the largest event time of earlier batches minus ``delay_ms``; rows
-    earlier than it are dropped from ``clicks`` and counted in ``late_dropped``.  The
-    batch's largest event time is stored for the next batch; both are committed together.
+    The watermark is the largest event time of earlier batches minus ``delay_ms``; rows earlier
+    than it are left out of ``clicks`` and counted in ``late_dropped``.
     """
-    if log.repeats(batch_id, clicks):
-        return
-    prev = log.read("marks").agg(F.max("max_event_ms")).first()[0]
+    last = None
+    if batch_id:
+        last = batches.read(clicks.sparkSession, out, LATE).where(F.col("batch_id") < batch_id).agg(F.max("last_ms")).first()[0]
     ms = AD.event_ms("event_time")
-    late = F.lit(False) if prev is None else F.coalesce(ms < F.lit(prev - delay_ms), F.lit(False))
-    counted = (clicks.withColumn("__late", late).groupBy("dt", "ad_id").agg(
-        F.count_if(~F.col("__late")).alias("clicks"), F.count_if(F.col("__late")).alias("late_dropped")))
-    log.write("totals", counted)
-    log.write("marks", clicks.agg(F.max(ms).alias("max_event_ms")))
-    log.commit(batch_id)
+    late = F.lit(False) if last is None else ms < last - delay_ms
+    write(clicks.groupBy("dt", "ad_id").agg(F.count_if(~late).alias("clicks"), F.count_if(late).alias("late_dropped"),
+                                            F.max(ms).alias("last_ms")), out, batch_id)
 
 
-def late_daily_totals(clicks: DataFrame, state: str, checkpoint: str, delay_ms: int = 10 * 60 * 1000,
+def late_daily_totals(clicks: DataFrame, out: str, delay_ms: int = ads.LATE_MS,
                       trigger: dict | None = None) -> StreamingQuery:
     """Daily clicks per ad with an event-time watermark; dropped rows are counted, not lost."""
-    log = BatchLog(clicks.sparkSession, state, LATE, checkpoint)
-
-    def apply(fresh: DataFrame, batch_id: int) -> None:
-        late_totals_batch(log, fresh, batch_id, delay_ms)
-    return _writer(clicks, checkpoint, trigger).foreachBatch(_each_once(log, apply)).start()
+    return start(each_once(clicks), out, lambda batch, n: late_totals_batch(batch, out, n, delay_ms), trigger)
 
 
-def late_daily_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return _late_sums(BatchLog(spark, state, LATE).read("totals"))
+def late_daily_totals_result(spark: SparkSession, out: str) -> DataFrame:
+    return batches.read(spark, out, LATE).groupBy("dt", "ad_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("late_dropped").alias("late_dropped"))

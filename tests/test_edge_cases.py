@@ -19,7 +19,7 @@ from clickflow.operators.sequence import next_in_sequence
 from clickflow.plans import ads, clickstream, products
 from clickflow.plans.ingest import split_action_lines
 from clickflow.sources.tables import USER_ACTIONS
-from clickflow.streaming.jobs import blacklist_batch, blacklist_log, blacklist_result
+from clickflow.streaming.jobs import blacklist_batch, blacklist_result, blacklist_table
 
 NULL = "null"
 
@@ -197,37 +197,36 @@ def _clicks(spark, user, ad, n, day="2024-03-04"):
     ([29], False, 29),
 ])
 def test_blacklist_rules(spark, tmp_path, batches, banned, stored):
-    log = blacklist_log(spark, str(tmp_path / "state"))
+    table = blacklist_table(spark, str(tmp_path / "users"))
     external = spark.createDataFrame([], "user_id long")
     for b, n in enumerate(batches):
-        blacklist_batch(log, _clicks(spark, 1, 1, n), external, b)
-    bans, counts = blacklist_result(spark, str(tmp_path / "state"), external)
+        blacklist_batch(table, _clicks(spark, 1, 1, n), external, b)
+    bans, counts = blacklist_result(table, external)
     assert (bans.count() == 1) == banned
     got = [r.clicks for r in counts.collect()]
     assert got == ([] if stored is None else [stored])
 
 
 def test_blacklist_counts_days_and_ads_apart_and_ignores_repeats(spark, tmp_path):
-    log = blacklist_log(spark, str(tmp_path / "state"))
+    table = blacklist_table(spark, str(tmp_path / "users"))
     external = spark.createDataFrame([], "user_id long")
     day2 = _clicks(spark, 1, 1, 29, "2024-03-05")
-    blacklist_batch(log, _clicks(spark, 1, 1, 29).unionByName(_clicks(spark, 1, 2, 29)), external, 0)
-    blacklist_batch(log, day2, external, 1)
-    blacklist_batch(log, day2, external, 1)  # the same batch again
-    bans, counts = blacklist_result(spark, str(tmp_path / "state"), external)
+    blacklist_batch(table, _clicks(spark, 1, 1, 29).unionByName(_clicks(spark, 1, 2, 29)), external, 0)
+    blacklist_batch(table, day2, external, 1)
+    blacklist_batch(table, day2, external, 1)  # the same batch again
+    bans, counts = blacklist_result(table, external)
     assert bans.count() == 0 and sorted(r.clicks for r in counts.collect()) == [29, 29, 29]
 
 
-@pytest.mark.parametrize("merge_every", [0, 2])
-def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path, merge_every):
+def test_blacklist_stream_state_equals_one_pass_form(spark, tmp_path):
     rng = random.Random(3)
     rows = [(b, "2024-03-04", rng.randint(1, 4), rng.randint(1, 2)) for b in range(5) for _ in range(40)]
     clicks = spark.createDataFrame(rows, "batch long, dt string, user_id long, ad_id long")
     external = spark.createDataFrame([(4,)], "user_id long")
-    log = blacklist_log(spark, str(tmp_path / "state"), merge_every=merge_every)
+    table = blacklist_table(spark, str(tmp_path / "users"))
     for b in range(5):
-        blacklist_batch(log, clicks.where(F.col("batch") == b), external, b, threshold=8)
-    _, counts = blacklist_result(spark, str(tmp_path / "state"), external)
+        blacklist_batch(table, clicks.where(F.col("batch") == b), external, b, threshold=8)
+    _, counts = blacklist_result(table, external)
     want, _ = ads.user_daily_counts_by_batches(clicks, external, threshold=8)
     assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
 
@@ -242,21 +241,21 @@ def test_hot_category_plan_stays_in_the_jvm(spark, small_dir):
     assert "Python" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path):
-    from clickflow.streaming.jobs import LATE, late_daily_totals_result, late_totals_batch
-    from clickflow.streaming.state import BatchLog
+def test_stream_watermark_totals_equal_one_pass_form(spark, tmp_path, monkeypatch):
+    from clickflow.streaming.jobs import late_daily_totals_result, late_totals_batch
     base = dt.datetime(2024, 3, 4, 23, 50, tzinfo=dt.timezone.utc)
     # (batch, minutes after base) -- batch 2 carries messages 20 and 5 minutes late.
     rows = [(0, 0), (0, 5), (1, 30), (1, 31), (2, 10), (2, 28), (2, 35), (3, 2)]
     clicks = spark.createDataFrame(
         [(b, base + dt.timedelta(minutes=m), 7) for b, m in rows],
         "batch long, event_time timestamp, ad_id long").withColumn("dt", F.date_format("event_time", "yyyy-MM-dd"))
-    log = BatchLog(spark, str(tmp_path / "late"), LATE)
-    for b in range(4):
-        late_totals_batch(log, clicks.where(F.col("batch") == b), b)
+    for b in (0, 1, 2, 2, 3):   # one batch comes twice
+        late_totals_batch(clicks.where(F.col("batch") == b), str(tmp_path / "late"), b)
     got = sorted(late_daily_totals_result(spark, str(tmp_path / "late")).collect())
-    want = sorted(ads.late_daily_totals(clicks).select("dt", "ad_id", "clicks", "late_dropped").collect())
-    assert got == want
+    for group in (ads.BATCH_GROUP, 2):   # running maxima within and over groups of batches
+        monkeypatch.setattr(ads, "BATCH_GROUP", group)
+        want = ads.late_daily_totals(clicks).select("dt", "ad_id", "clicks", "late_dropped")
+        assert got == sorted(want.collect())
     assert sum(r.late_dropped for r in got) == 2
 
 

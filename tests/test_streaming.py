@@ -1,23 +1,23 @@
-"""Streaming jobs on small replayed files: restarts from the checkpoint neither lose nor
-repeat results, and retried batches do not count twice."""
+"""Streaming jobs on small replayed files: copies, late files, crashes and restarts neither lose
+nor repeat results."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 
+import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.operators import upsert
 from clickflow.plans import ads
+from clickflow.sources import kvstore
 from clickflow.sources.tables import AD_MESSAGES
-from clickflow.streaming import jobs
+from clickflow.streaming import batches, jobs, report
 from clickflow.streaming.sources import replay_files
-from clickflow.streaming.state import BatchLog, Table
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, tzinfo=dt.timezone.utc)
+MS = int(T0.timestamp() * 1000)
 
 
 def _messages(spark, rows):
@@ -26,127 +26,19 @@ def _messages(spark, rows):
         [(v, "ad_clicks", 0, off, T0 + dt.timedelta(seconds=s)) for v, off, s in rows], AD_MESSAGES)
 
 
-def _drop(spark, df, folder, i):
-    """Write one replay file and date it after the earlier ones."""
-    path = os.path.join(folder, f"part={i:03d}")
-    df.coalesce(1).write.parquet(path)
-    for f in os.listdir(path):
-        os.utime(os.path.join(path, f), (1_600_000_000 + i, 1_600_000_000 + i))
+@pytest.fixture
+def topic(spark, tmp_path):
+    """A folder of message files that grows; each call adds one file and gives the parsed stream."""
+    def add(*files):
+        for rows in files:
+            _messages(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+        return ads.parse_clicks(replay_files(spark, str(tmp_path / "topic"), AD_MESSAGES))
+    return add
 
 
-def _replay(spark, folder, schema, **kw):
-    """The replay folder as a stream; files sit in ``part=NNN`` folders."""
-    from pyspark.sql import types as T
-    full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
-    return replay_files(spark, folder, full, **kw).drop("part")
-
-
-def test_ingest_restart_and_redelivery(spark, tmp_path):
-    src, out, bad, ckpt = (str(tmp_path / n) for n in ("src", "out", "bad", "ckpt"))
-    first = [("1709546400000 north c1 5 9", 0, 0), ("garbage", 1, 1), ("1709546401000 north c1 6 9", 2, 2)]
-    second = [("1709546401000 north c1 6 9", 2, 2),            # redelivered copy of offset 2
-              ("1709546402000 south c2 7 8", 3, 5), (None, 4, 6)]
-    _drop(spark, _messages(spark, first), src, 0)
-    jobs.ingest(_replay(spark, src, AD_MESSAGES), out, bad, ckpt).awaitTermination()
-    _drop(spark, _messages(spark, second), src, 1)
-    jobs.ingest(_replay(spark, src, AD_MESSAGES), out, bad, ckpt).awaitTermination()
-    offsets = sorted(r.msg_offset for r in spark.read.parquet(out).collect())
-    assert offsets == [0, 2, 3]
-    assert sorted(r.msg_offset for r in spark.read.parquet(bad).collect()) == [1, 4]
-
-
-def test_running_count_survives_restart(spark, tmp_path):
-    src, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
-    lines = spark.createDataFrame([("a",), ("b",), ("a",)], "value string")
-    _drop(spark, lines, src, 0)
-    jobs.running_count(_replay(spark, src, lines.schema), "value", state, ckpt).awaitTermination()
-    _drop(spark, spark.createDataFrame([("a",), ("c",)], "value string"), src, 1)
-    jobs.running_count(_replay(spark, src, lines.schema), "value", state, ckpt).awaitTermination()
-    from pyspark.sql import types as T
-    got = {r.value: r.n for r in jobs.running_count_result(spark, state, "value", T.StringType()).collect()}
-    assert got == {"a": 3, "b": 1, "c": 1}
-
-
-def test_geo_totals_replace_not_add(spark, tmp_path):
-    src, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
-    batch = [("1709546400000 north c1 5 9", i, i) for i in range(3)]
-    _drop(spark, _messages(spark, batch), src, 0)
-    _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 10, 20)]), src, 1)
-    stream = ads.parse_clicks(_replay(spark, src, AD_MESSAGES, files_per_batch=1))
-    jobs.geo_daily_totals(stream, state, ckpt).awaitTermination()
-    rows = jobs.geo_daily_totals_result(spark, state).collect()
-    assert [(r.dt, r.area, r.city, r.ad_id, r.clicks) for r in rows] == [("2024-03-04", "north", "c1", 9, 4)]
-
-
-def test_batch_folders_are_replaced_on_retry(spark, tmp_path):
-    out = str(tmp_path / "out")
-    df = spark.createDataFrame([(1, 2)], "topic_partition int, msg_offset long")
-    for _ in range(2):  # the same batch id written twice, as a retry would
-        df.write.mode("overwrite").parquet(f"{out}/batch_id=0")
-    assert spark.read.parquet(out).count() == 1
-    assert spark.read.parquet(out).select(F.col("batch_id")).first()[0] == 0
-
-
-def test_stream_windows_and_join_equal_batch_forms(spark, tmp_path):
-    from clickflow.sources.tables import USER_ACTIONS
-    src, asrc = str(tmp_path / "src"), str(tmp_path / "asrc")
-    msgs = [(f"{1709546400000 + 1000 * k} north c1 {5 + k % 2} {k % 3}", k, k) for k in range(20)]
-    _drop(spark, _messages(spark, msgs[:10]), src, 0)
-    _drop(spark, _messages(spark, msgs[10:]), src, 1)
-    # Made-up actions of users 5 and 6 at the same seconds as some clicks.
-    acts = [("2024-03-04", 5 + k % 2, f"s{k}", k, f"2024-03-04 10:00:{k:02d}", "null", -1, -1,
-             "null", "null", "null", "null", 1) for k in range(0, 20, 4)]
-    _drop(spark, spark.createDataFrame(acts, USER_ACTIONS), asrc, 0)
-    batch_clicks = ads.parse_clicks(_messages(spark, msgs))
-
-    def final_complete(df, name):
-        out = str(tmp_path / name)
-
-        def keep(batch, batch_id):
-            batch.write.mode("overwrite").parquet(out)
-        (df.writeStream.option("checkpointLocation", str(tmp_path / f"{name}-ckpt"))
-         .outputMode("complete").trigger(availableNow=True).foreachBatch(keep).start().awaitTermination())
-        return spark.read.parquet(out)
-
-    stream_clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
-    for name, fn in (("tumbling", ads.tumbling_counts), ("sliding", ads.sliding_counts)):
-        got = sorted(final_complete(fn(stream_clicks), name).collect())
-        assert got == sorted(fn(batch_clicks).collect())
-
-    stream_actions = _replay(spark, asrc, USER_ACTIONS)
-    joined = ads.join_ads_actions(stream_clicks, stream_actions)
-    out = str(tmp_path / "joined")
-    (joined.writeStream.format("parquet").option("path", out)
-     .option("checkpointLocation", str(tmp_path / "join-ckpt")).trigger(availableNow=True)
-     .start().awaitTermination())
-    want = ads.join_ads_actions(batch_clicks, spark.createDataFrame(acts, USER_ACTIONS))
-    assert sorted(spark.read.parquet(out).collect()) == sorted(want.collect())
-    assert want.count() > 0
-
-
-def test_a_message_hours_behind_is_kept_once(spark, tmp_path):
-    schema = "topic string, topic_partition int, msg_offset long, arrival_time timestamp"
-    source, out = str(tmp_path / "in"), str(tmp_path / "out")
-    for n, rows in enumerate([["(0, 5, '2024-03-04 12:00:00')"], ["(1, 1, '2024-03-04 03:00:00')", "(0, 5, '2024-03-04 12:00:00')"]]):
-        spark.sql(f"SELECT 't' AS topic, p AS topic_partition, cast(o AS long) AS msg_offset, cast(t AS timestamp) AS arrival_time "
-                  f"FROM VALUES {', '.join(rows)} AS v(p, o, t)").coalesce(1).write.mode("append").parquet(source)
-        jobs.batch_sink_files(spark.readStream.schema(schema).parquet(source), out, str(tmp_path / "ckpt"),
-                              ["topic_partition", "msg_offset"]).awaitTermination()
-    got = spark.read.parquet(out).collect()
-    assert sorted((r.topic_partition, r.msg_offset) for r in got) == [(0, 5), (1, 1)]
-
-
-class Killed(Exception):
-    """Stands for a process that dies right after the state was committed."""
-
-
-def _fail_after_commit(monkeypatch):
-    commit = BatchLog.commit
-
-    def dying(log, batch_id):
-        commit(log, batch_id)
-        raise Killed
-    monkeypatch.setattr(BatchLog, "commit", dying)
+def _click(offset, seconds=0, user=5, ad=9, late=0):
+    """A click made at T0 + seconds that arrives ``late`` seconds afterwards."""
+    return f"{MS + 1000 * seconds} north c1 {user} {ad}", offset, seconds + late
 
 
 def _end(query):
@@ -158,128 +50,136 @@ def _end(query):
         return True
 
 
-def test_a_crash_after_the_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
-    src, lines = str(tmp_path / "src"), str(tmp_path / "lines")
-    clicks = [("1709546400000 north c1 5 9", i, i) for i in range(3)]
-    _drop(spark, _messages(spark, clicks), src, 0)
-    values = spark.createDataFrame([("a",), ("a",)], "value string")
-    _drop(spark, values, lines, 0)
+def _fail_after(monkeypatch, module, name):
+    """Let the process die right after ``module.name`` has done its work."""
+    whole = getattr(module, name)
+
+    def dying(*args):
+        whole(*args)
+        raise RuntimeError("made to fail")
+    monkeypatch.setattr(module, name, dying)
+
+
+def test_ingest_keeps_each_message_once_and_reports_each_batch(spark, tmp_path):
+    src, out, bad = (str(tmp_path / n) for n in ("src", "out", "bad"))
+    listener = report.BatchReport("small ingest", str(tmp_path / "reports"))
+    spark.streams.addListener(listener)
+    files = [[_click(10), ("garbage", 11, 1), _click(12), _click(12)],
+             [_click(12), _click(13, 5), (None, 14, 6)],
+             [_click(1, 1), _click(2, 2)]]   # an older part of the topic comes last
+    for rows in files:
+        _messages(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        jobs.ingest(replay_files(spark, src, AD_MESSAGES), out, bad, "small ingest").awaitTermination()
+        assert listener.ended.wait(30)
+    spark.streams.removeListener(listener)
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [1, 2, 10, 12, 13]
+    assert sorted(r.msg_offset for r in spark.read.parquet(bad).collect()) == [11, 14]
+    rows = report.batch_reports(spark, str(tmp_path / "reports")).orderBy("batch_id").collect()
+    assert [(r.received, r.valid, r.invalid, r.repeated) for r in rows] == [(4, 2, 1, 1), (3, 1, 1, 1), (2, 2, 0, 0)]
+    assert rows[0]["first"].replace(tzinfo=None) == dt.datetime(2024, 3, 4, 10)
+
+
+def test_running_count_survives_restart(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for lines in (["a", "b", "a"], ["a", "c"]):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").parquet(src)
+        stream = replay_files(spark, src, T.StructType.fromDDL("value string"))
+        jobs.running_count(stream, "value", out).awaitTermination()
+    got = batches.latest(spark, out, "value string, n long", ["value"])
+    assert {r.value: r.n for r in got.collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_late_and_repeated_clicks_correct_stored_windows(spark, tmp_path, topic):
+    clicks = [_click(i, i) for i in range(6)]
+    for name, window, batch_form in (("tumbling", ads.TUMBLING, ads.tumbling_counts),
+                                     ("sliding", ads.SLIDING, ads.sliding_counts)):
+        out = str(tmp_path / name)
+        files = [] if name == "sliding" else [clicks[3:] + clicks[3:4], clicks[:4]]
+        jobs.window_totals(topic(*files), *window, out).awaitTermination()
+        want = batch_form(ads.parse_clicks(_messages(spark, clicks)))
+        assert sorted(jobs.window_totals_result(spark, out).collect()) == sorted(want.collect())
 
-    def totals():
-        return jobs.geo_daily_totals(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)),
-                                     str(tmp_path / "geo"), str(tmp_path / "geo-ckpt"))
 
-    def running():
-        return jobs.running_count(_replay(spark, lines, values.schema), "value",
-                                  str(tmp_path / "run"), str(tmp_path / "run-ckpt"))
+def test_a_crash_between_results_and_commit_loses_and_repeats_nothing(spark, tmp_path, topic, monkeypatch):
+    geo, totals, banned = (str(tmp_path / n) for n in ("geo", "totals", "banned"))
+    external = spark.createDataFrame([], "user_id long")
+    table = jobs.blacklist_table(spark, f"{banned}/users")
 
+    def run(stream):
+        return [jobs.geo_daily_totals(stream, geo), jobs.ad_totals(stream, totals),
+                jobs.blacklist(stream, lambda: external, banned, threshold=4)]
     with monkeypatch.context() as patch:
-        _fail_after_commit(patch)
-        assert _end(totals()) and _end(running())
-    _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 3, 9)]), src, 1)
-    _drop(spark, values, lines, 1)
-    assert not _end(totals()) and not _end(running())
-    assert [r.clicks for r in jobs.geo_daily_totals_result(spark, str(tmp_path / "geo")).collect()] == [4]
-    assert [r.n for r in jobs.running_count_result(spark, str(tmp_path / "run"), "value", T.StringType()).collect()] == [4]
-
-
-def test_a_fresh_checkpoint_goes_on_from_stored_results(spark, tmp_path):
-    state, out = str(tmp_path / "state"), str(tmp_path / "out")
-    for n in range(2):  # the second stream reads another folder with a checkpoint of its own
-        src = str(tmp_path / f"src{n}")
-        _drop(spark, _messages(spark, [("1709546400000 north c1 5 9", 10 * n + i, i) for i in range(2)]), src, 0)
-        clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
-        jobs.geo_daily_totals(clicks, state, str(tmp_path / f"a{n}")).awaitTermination()
-        jobs.batch_sink_files(clicks, out, str(tmp_path / f"b{n}"), ["msg_offset"]).awaitTermination()
-    assert [r.clicks for r in jobs.geo_daily_totals_result(spark, state).collect()] == [4]
-    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [0, 1, 10, 11]
-
-
-def test_reads_stay_small_however_many_batches_came(spark, tmp_path):
-    table = Table("k long, n long", upsert.summed(["k"], "n"))
-    log = BatchLog(spark, str(tmp_path / "log"), {"t": table}, merge_every=5)
-    one = spark.createDataFrame([(1, 1)], "k long, n long").coalesce(1)
-    for b in range(23):
-        upsert.upsert_add(log, "t", one, ["k"], "n", b)
-        assert len(log.folders("t")) <= 5
-    again = BatchLog(spark, str(tmp_path / "log"), {"t": table})
-    assert again.folders("t") == log.folders("t")
-    assert upsert.totals(again, "t", ["k"], "n").first().n == 23
-
-
-def test_live_trend_equals_the_batch_trend(spark, tmp_path):
-    src = str(tmp_path / "src")
-    rows = [(f"{1709546390000 + 7000 * i} north c1 5 9", i, i) for i in range(20)]
-    _drop(spark, _messages(spark, rows[::2]), src, 0)
-    late = [(v, 100 + o, s) for v, o, s in rows[1::2]]
-    _drop(spark, _messages(spark, late), src, 1)
-    clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES))
-    jobs.live_trend(clicks, str(tmp_path / "trend"), str(tmp_path / "ckpt")).awaitTermination()
+        _fail_after(patch, jobs.PartTable, "update")
+        _fail_after(patch, batches, "write")
+        assert all([_end(q) for q in run(topic([_click(i, i) for i in range(3)]))])
+    assert not any([_end(q) for q in run(topic([_click(3, 9), _click(2, 2)]))])
+    assert [r.clicks for r in jobs.geo_table(spark, geo).read().collect()] == [4]
+    assert [r.clicks for r in batches.latest(spark, totals, jobs.AD_TOTALS, ["ad_id"]).collect()] == [4]
+    bans, counts = jobs.blacklist_result(table, external)
+    assert [r.user_id for r in bans.collect()] == [5] and [r.clicks for r in counts.collect()] == [4]
+
+
+def test_live_trend_equals_the_batch_trend(spark, tmp_path, topic):
+    rows = [_click(i, 7 * i - 10) for i in range(20)]
+    jobs.live_trend(topic(rows[::2], rows[1::2]), str(tmp_path / "trend")).awaitTermination()
     want = ads.trend_json(ads.click_trend(ads.parse_clicks(_messages(spark, rows))))
     assert sorted(jobs.live_trend_result(spark, str(tmp_path / "trend")).collect()) == sorted(want.collect())
 
 
-def test_window_totals_count_each_message_once_per_window(spark, tmp_path):
-    src = str(tmp_path / "src")
-    rows = [(f"{1709546400000 + 1000 * i} north c1 5 9", i, i) for i in range(6)]
-    _drop(spark, _messages(spark, rows[:4] + rows[:1]), src, 0)
-    _drop(spark, _messages(spark, rows[3:]), src, 1)
-    jobs.window_totals(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)), *ads.SLIDING, str(tmp_path / "state"),
-                       str(tmp_path / "ckpt")).awaitTermination()
-    want = ads.sliding_counts(ads.parse_clicks(_messages(spark, rows)))
-    assert sorted(jobs.window_totals_result(spark, str(tmp_path / "state")).collect()) == sorted(want.collect())
-
-
-def test_blacklist_slices_do_not_depend_on_micro_batches(spark, tmp_path):
-    # Made-up clicks: user 5 reaches the threshold over several slices, user 6 does not.
-    rows = [(f"1709546400000 north c1 {5 + (i % 4 == 0)} 9", i, i) for i in range(24)]
+def test_blacklist_slices_do_not_depend_on_micro_batches(spark, tmp_path, topic):
+    # User 5 reaches the threshold over several slices, user 6 does not.
+    rows = [(_click(i, user=5 + (i % 4 == 0))[0], i, i) for i in range(24)]
     external = spark.createDataFrame([], "user_id long")
     want, _ = ads.user_daily_counts_by_batches(
         ads.with_arrival_batch(ads.parse_clicks(_messages(spark, rows))), external, threshold=8)
-    src = str(tmp_path / "src")
-    _drop(spark, _messages(spark, rows[:9]), src, 0)
-    _drop(spark, _messages(spark, rows[9:]), src, 1)
-    jobs.blacklist(ads.parse_clicks(_replay(spark, src, AD_MESSAGES)), lambda: external, str(tmp_path / "state"),
-                   str(tmp_path / "ckpt"), threshold=8, slice_seconds=3).awaitTermination()
-    bans, counts = jobs.blacklist_result(spark, str(tmp_path / "state"), external)
+    out = str(tmp_path / "out")
+    jobs.blacklist(topic(rows[:9], rows[9:]), lambda: external, out, threshold=8, slice_seconds=3).awaitTermination()
+    bans, counts = jobs.blacklist_result(jobs.blacklist_table(spark, f"{out}/users"), external)
     assert [r.user_id for r in bans.collect()] == [5]
     assert sorted(counts.collect()) == sorted(want.select(*counts.columns).collect())
 
 
-def test_dashboard_shows_the_newest_refresh(spark, tmp_path):
-    import json
-
-    from clickflow.sources.kvstore import connector
-    src, state, ckpt, board = (str(tmp_path / n) for n in ("src", "state", "ckpt", "board"))
-    ms = int(T0.timestamp() * 1000)
-    # Made-up clicks: one an hour old when it arrives, the last one received a minute after the others.
-    _drop(spark, _messages(spark, [(f"{ms} n c 5 9", 0, 1), (f"{ms - 3_600_000} n c 5 9", 1, 12)]), src, 0)
-    _drop(spark, _messages(spark, [(f"{ms} n c 5 9", 2, 15), (f"{ms} n c 5 9", 2, 15), (f"{ms} n c 5 9", 3, 61)]), src, 1)
-    clicks = ads.parse_clicks(_replay(spark, src, AD_MESSAGES, files_per_batch=1))
-    jobs.live_dashboard(clicks, connector(board, ["board"]), state, ckpt).awaitTermination()
-    feed = {int(r.refresh_time.timestamp()) - ms // 1000: (r.clicks, r.payload)
-            for r in jobs.live_dashboard_result(spark, state).collect()}
+def test_store_and_side_table_follow_the_stream(spark, tmp_path, topic):
+    store, out = str(tmp_path / "store"), str(tmp_path / "unbanned")
+    banned = [6]
+    side = lambda: spark.createDataFrame([(u,) for u in banned], "user_id long")
+    for n, rows in enumerate(([_click(0), _click(1, user=6)], [_click(1, user=6), _click(2, ad=8), _click(3, user=7)])):
+        stream = topic(rows)
+        jobs.totals_to_store(stream, store, str(tmp_path / "counts")).awaitTermination()
+        jobs.filter_side_table(stream, side, "user_id", out, ["msg_offset"]).awaitTermination()
+        banned.append(7)   # the next batch reads the longer list
+    got = kvstore.latest(spark, store, "dt string, ad_id long, clicks long", ["dt", "ad_id"])
+    assert sorted(map(tuple, got.collect())) == [("2024-03-04", 8, 1), ("2024-03-04", 9, 3)]
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [0, 2]
+
+
+def test_dashboard_shows_the_newest_refresh(spark, tmp_path, topic):
+    out, board = str(tmp_path / "out"), tmp_path / "board.json"
+    # One click is an hour old when it arrives, and the last one comes a minute after the others.
+    clicks = topic([(_click(0)[0], 0, 1), (_click(1, -3600)[0], 1, 12)],
+                   [(_click(2)[0], 2, 15), (_click(2)[0], 2, 15), (_click(3)[0], 3, 61)])
+    jobs.live_dashboard(clicks, str(board), out).awaitTermination()
+    feed = {int(r.refresh_time.timestamp()) - MS // 1000: (r.clicks, r.payload)
+            for r in jobs.live_dashboard_result(spark, out).collect()}
     assert sorted(feed) == list(range(10, 130, 10))
     assert feed[20] == (3, '[{"xtime":"00:00","yval":"1"},{"xtime":"00:00","yval":"2"}]')
     assert feed[10][0] == 1 and feed[70][0] == 3 and feed[120][0] == 1
-    shown = [json.load(open(os.path.join(board, f))) for f in os.listdir(board) if not f.startswith(".")]
-    assert [r["refresh_ms"] - ms for r in shown] == [120_000]
+    assert json.loads(board.read_text()) == json.loads(feed[120][1])
+    jobs.live_dashboard(topic([(_click(4)[0], 4, 2)]), str(board), out).awaitTermination()   # a late arrival
+    assert json.loads(board.read_text()) == json.loads(feed[120][1])
 
 
-def test_stream_join_finds_pairs_however_late(spark, tmp_path):
-    clicks, actions, out, state, ckpt = (str(tmp_path / n) for n in ("clicks", "actions", "out", "state", "ckpt"))
+def test_stream_join_finds_pairs_however_late(spark, tmp_path, topic):
+    src, out = str(tmp_path / "actions"), str(tmp_path / "out")
     schema = T.StructType.fromDDL("user_id long, session_id string, page_id long, action_time string")
-    ms = int(T0.timestamp() * 1000)
 
-    def run():
-        jobs.join_ads_actions(ads.parse_clicks(_replay(spark, clicks, AD_MESSAGES)), _replay(spark, actions, schema),
-                              out, state, ckpt).awaitTermination()
+    def run(clicks, actions):
+        spark.createDataFrame(actions, schema).coalesce(1).write.mode("append").parquet(src)
+        jobs.join_ads_actions(topic(clicks), replay_files(spark, src, schema), out).awaitTermination()
         return sorted((r.ad_id, r.session_id) for r in spark.read.parquet(out).collect())
 
     # Made-up rows: each side brings one partner of the other side's earlier rows.
-    _drop(spark, _messages(spark, [(f"{ms} n c 5 1", 0, 0), (f"{ms + 5000} n c 5 2", 1, 1)]), clicks, 0)
-    _drop(spark, spark.createDataFrame([(5, "a", 1, "2024-03-04 10:00:04"), (5, "b", 1, "bad")], schema), actions, 0)
-    assert run() == [(1, "a")]
-    _drop(spark, _messages(spark, [(f"{ms + 1000} n c 5 3", 2, 90_000), (f"{ms} n c 5 1", 0, 0)]), clicks, 1)
-    _drop(spark, spark.createDataFrame([(5, "c", 1, "2024-03-04 10:00:06")] * 2, schema), actions, 1)
-    assert run() == [(1, "a"), (2, "c"), (2, "c"), (3, "a")]
+    assert run([_click(0, 0, ad=1), _click(1, 5, ad=2)],
+               [(5, "a", 1, "2024-03-04 10:00:04"), (5, "b", 1, "bad")]) == [(1, "a")]
+    assert run([_click(2, 1, ad=3, late=90_000), _click(0, 0, ad=1)],
+               [(5, "c", 1, "2024-03-04 10:00:06")] * 2) == [(1, "a"), (2, "c"), (2, "c"), (3, "a")]
