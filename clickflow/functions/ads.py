@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A valid message value: five single-space separated fields, fields 1, 4 and 5 all digits.
 VALID_MESSAGE = r"^[0-9]+ [^ ]* [^ ]* [0-9]+ [0-9]+\z"
 
+# The same with numbers so short that they are in range; nearly all messages are of this kind.
+SHORT_MESSAGE = r"^[0-9]{1,14} [^ ]* [^ ]* [0-9]{1,18} [0-9]{1,18}\z"
+
 LAST_EPOCH_MS = 253_402_300_799_999  # the end of year 9999; later times are no valid message
 
 
@@ -25,7 +28,7 @@ def is_valid_message(col: str | Column = "value") -> Column:
     parts = F.split(c, " ")
     in_range = ((F.get(parts, 0).try_cast("bigint") <= LAST_EPOCH_MS)
                 & F.get(parts, 3).try_cast("bigint").isNotNull() & F.get(parts, 4).try_cast("bigint").isNotNull())
-    return F.coalesce(c.rlike(VALID_MESSAGE) & in_range, F.lit(False))
+    return F.coalesce(c.rlike(SHORT_MESSAGE) | (c.rlike(VALID_MESSAGE) & in_range), F.lit(False))
 
 
 def message_fields(col: str | Column = "value") -> list[Column]:

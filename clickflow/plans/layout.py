@@ -165,20 +165,26 @@ SELECT CAST(CASE WHEN click_category_id IS NOT NULL AND click_category_id <> -1
 FROM user_actions GROUP BY 1"""
 
 
-def partition_by_key(df: DataFrame, key: str, path: str, files: int = 16) -> DataFrame:
-    """Write ``df`` so that every ``key`` lands in exactly one of at most ``files`` files.
+def save_by_key(df: DataFrame, key: str, table: str, path: str, files: int = 16) -> DataFrame:
+    """Save ``df`` at ``path`` as the new catalog table ``table`` with all rows of a ``key`` in one file.
 
-    ``repartition(files, key)`` hash-partitions on the key: each task writes one file
-    holding whole keys.  Reads back per key its row count and the number of files.
+    The table is bucketed: joins and groupings by ``key`` read each of its at most ``files`` files in
+    one task and move no rows, also against other tables that were saved with as many files.
     """
-    df.repartition(files, key).write.parquet(path)
-    back = df.sparkSession.read.parquet(path).select(key, F.col("_metadata.file_path").alias("__f"))
-    return back.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("__f").alias("files"))
+    (df.repartition(files, key).write.bucketBy(files, key).option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+def files_per_key(table: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, its rows and the number of files that hold them."""
+    return table.select(key, F.col("_metadata.file_path").alias("__f")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("__f").alias("files"))
 
 
 def run_partition_actions_by_user(spark: SparkSession, data_dir: str, files: int = 16) -> DataFrame:
-    return partition_by_key(read_table(spark, data_dir, "user_actions"), "user_id",
-                            work_dir(spark, "by-user"), files)
+    path = work_dir(spark, "by-user")
+    table = f"actions_by_user_{path[-12:]}"
+    return files_per_key(save_by_key(read_table(spark, data_dir, "user_actions"), "user_id", table, path, files), "user_id")
 
 
 PARTITION_ACTIONS_BY_USER_SQL = "SELECT user_id, count(*) AS rows, 1 AS files FROM user_actions GROUP BY 1"

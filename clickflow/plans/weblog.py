@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,18 @@ def _integers(text: pd.Series, bits: int) -> pd.Series:
     return pd.Series([v if -limit <= v < limit else None for v in values], index=text.index, dtype=f"Int{bits}")
 
 
+def _times(text: pd.Series) -> pd.Series:
+    """UTC times of ``dd/MM/yyyy:HH:mm:ss`` with all digits written, years 1 to 9999; else missing."""
+    parts = text.str.extract(r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\Z")
+    day, month, year, hour, minute, second = parts.fillna("0").astype("int64").to_numpy().T
+    months = (year - 1970) * 12 + month - 1
+    first, following = (m.astype("datetime64[M]").astype("datetime64[D]") for m in (months, months + 1))
+    valid = ((year > 0) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= (following - first).astype("int64"))
+             & (hour < 24) & (minute < 60) & (second < 60))
+    times = first.astype("datetime64[us]") + ((((day - 1) * 24 + hour) * 60 + minute) * 60 + second) * 1_000_000
+    return pd.Series(np.where(valid, times, np.datetime64("NaT")), index=text.index).dt.tz_localize("UTC")
+
+
 def _parse_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parse one partition's lines, batch by batch, into typed request rows."""
     for b in batches:
@@ -117,7 +130,7 @@ def _parse_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         p = parts[keep]
         out = pd.DataFrame({
             "ip": p.str[0],
-            "ts": pd.to_datetime(p.str[3], format="%d/%m/%Y:%H:%M:%S", errors="coerce", utc=True),
+            "ts": _times(p.str[3]),
             "method": p.str[5],
             "url": p.str[6],
             "status": _integers(p.str[8], 32),

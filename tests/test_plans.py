@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
@@ -48,3 +49,14 @@ def test_page_filters_reach_the_scan(spark, small_dir):
 def test_ad_clicks_are_made_distinct_by_hashing(spark, small_dir):
     from clickflow.plans import ads
     assert "SortAggregate" not in _plan(ads.run_top_ads_per_province(spark, small_dir))
+
+
+def test_tables_saved_by_key_join_and_group_without_a_shuffle(spark, small_dir, tmp_path):
+    from clickflow.plans import layout
+    from clickflow.sources.tables import read_table
+    saved = [layout.save_by_key(read_table(spark, small_dir, name), "user_id", f"{name}_{os.path.basename(tmp_path)}",
+                                str(tmp_path / name), 4) for name in ("user_actions", "user_profiles")]
+    joined = saved[0].hint("merge").join(saved[1], "user_id").groupBy("user_id").count()
+    assert "Exchange" not in _plan(joined) and "SortMergeJoin" in _plan(joined)
+    assert len(list((tmp_path / "user_actions").glob("*.parquet"))) <= 4
+    assert joined.count() > 0

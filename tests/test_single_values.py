@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from clickflow.functions.ads import is_valid_message, message_fields
 from clickflow.plans import clickstream, layout, weblog
 from clickflow.sources.files import key_value_round_trip
@@ -12,9 +14,24 @@ def lines(spark, values):
 
 
 def test_epoch_beyond_the_timestamp_range_is_invalid(spark):
-    rows = lines(spark, ["99999999999999999 a b 1 2", "9" * 30 + " a b 1 2", "1709510400000 a b 1 2"])
+    rows = lines(spark, ["99999999999999999 a b 1 2", "9" * 30 + " a b 1 2", "1709510400000 a b 1 2",
+                         "253402300799999 a b 1 2", "253402300800000 a b 1 2"])
     got = rows.select(is_valid_message().alias("ok"), message_fields()[0]).collect()
-    assert [r.ok for r in got] == [False, False, True] and got[0].event_time is None
+    assert [r.ok for r in got] == [False, False, True, True, False] and got[0].event_time is None
+
+
+def test_ids_of_more_than_64_bits_are_invalid(spark):
+    ids = ["9223372036854775807", "9223372036854775808", "0" * 30 + "7", "-1", ""]
+    got = lines(spark, [f"1709510400000 a b {i} 2" for i in ids]).select(is_valid_message().alias("ok")).collect()
+    assert [r.ok for r in got] == [True, False, True, False, False]
+
+
+def test_log_times_are_strict_and_reach_all_years(spark):
+    times = ["01/01/0001:00:00:00", "29/02/1600:23:59:59", "31/12/9999:23:59:59", "4/3/2024:0:0:0", "29/02/2023:00:00:00",
+             "01/13/2024:00:00:00", "01/01/0000:00:00:00", "01/01/2024:24:00:00", "01/01/2024:00:00:00x", ""]
+    rows = lines(spark, [f"a - - {t} z GET /u x 200 1" for t in times])
+    got = weblog.parse_access_batches(rows).select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts")).collect()
+    assert [r.ts for r in got] == ["0001-01-01 00:00:00", "1600-02-29 23:59:59", "9999-12-31 23:59:59"] + [None] * 7
 
 
 def test_ids_of_any_length_sort_by_value(spark):
