@@ -6,6 +6,7 @@ shards: those within a radius of the vantage point go inside, the others outside
 triangle inequality only an outer fingerprint at most ``max_bits`` beyond the radius can
 link to an inner one, so just these also visit the inner shard, and every link is found in
 some shard.  Inside a shard the same split goes on until exact comparison is cheap.
+Fingerprints too close together for that meet by groups of the bits in which they differ.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from clickflow.llm.words import word_chunks
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-SAMPLE_ROWS = 32_768    # fingerprints that shape the tree, whatever the corpus size
 SHARD_ROWS = 16_384     # aim for a shard; larger ones are only slower
-MAX_DEPTH = 12
+SAMPLE_PER_SHARD = 8    # fingerprints that shape the tree
+MAX_DEPTH = 15          # so the sample has at most 2 MB
 BLOCK_ROWS = 512        # compared pair by pair
 
 _ADDEND = 255  # rows whose bits can be added in 8-bit counters
@@ -112,6 +113,21 @@ def shards(points: np.ndarray, tree: list[tuple[np.uint64, int]], max_bits: int)
             todo += [(2 * node + 1, inside), (2 * node + 2, outside)]
 
 
+def _crowded(points: np.ndarray, at: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Positions ``at`` of points that lie close together, in groups that meet every link.
+
+    The bits in which the points differ are dealt out to one group of bits more than linked
+    points can differ in, so these agree in all bits of some group.
+    """
+    near = points[at]
+    varied = [bit for bit in range(64) if 0 < np.count_nonzero(near >> np.uint64(bit) & np.uint64(1)) < len(near)]
+    for first in range(max_bits + 1):
+        mask = np.uint64(sum(1 << bit for bit in varied[first::max_bits + 1]))
+        order = np.argsort(near & mask, kind="stable")
+        ends = np.nonzero(np.diff((near & mask)[order]))[0] + 1
+        yield from (group for group in np.split(at[order], ends) if len(group) > 1)
+
+
 def link_points(points: np.ndarray, max_bits: int) -> np.ndarray:
     """For each of the distinct ``points``, the smallest position linked to it by a chain."""
     parent = np.arange(len(points))
@@ -122,13 +138,14 @@ def link_points(points: np.ndarray, max_bits: int) -> np.ndarray:
             vantage = points[at[len(at) // 2]]
             radius = int(np.median(_distance(points[at], vantage)))
             inside, outside = _split(points, at, vantage, radius, max_bits)
-            if max(len(inside), len(outside)) < 0.9 * len(at):
+            if max(len(inside), len(outside)) < 0.75 * len(at):
                 todo += [inside, outside]
                 continue
-        for start in range(0, len(at), BLOCK_ROWS):  # too close together to split further
-            block, rest = at[start:start + BLOCK_ROWS], at[start:]
-            i, j = np.nonzero(np.bitwise_count(points[block][:, None] ^ points[rest]) <= max_bits)
-            join_sets(parent, block[i], rest[j])
+        for group in _crowded(points, at, max_bits) if len(at) > BLOCK_ROWS else [at]:
+            for start in range(0, len(group), BLOCK_ROWS):
+                block, rest = group[start:start + BLOCK_ROWS], group[start:]
+                i, j = np.nonzero(np.bitwise_count(points[block][:, None] ^ points[rest]) <= max_bits)
+                join_sets(parent, block[i], rest[j])
     return parent
 
 
@@ -142,9 +159,9 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     Each end is a struct of the first document with the fingerprint and the fingerprint, as
     different texts may share a doc_id.
     """
+    depth = min(MAX_DEPTH, (nodes.count() // SHARD_ROWS).bit_length())
     sample = np.array([r[0] for r in nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
-                       .limit(SAMPLE_ROWS).collect()], np.int64).view(np.uint64)
-    depth = min(MAX_DEPTH, max(0, (nodes.count() // SHARD_ROWS).bit_length()))
+                       .limit(SAMPLE_PER_SHARD << depth).collect()], np.int64).view(np.uint64)
     tree = build_tree(sample, depth)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
