@@ -268,3 +268,33 @@ UNION ALL SELECT 'no_profile', count(*), count(*) FILTER (WHERE user_id NOT IN (
 FROM user_actions
 UNION ALL SELECT 'conflicting_profile', count(*), count(*) FILTER (WHERE n > 1)
 FROM (SELECT user_id, count(*) AS n FROM (SELECT DISTINCT * FROM user_profiles) GROUP BY 1)"""
+
+
+# ---------------------------------------------------------------- search box
+
+def search_completions(actions: DataFrame, k: int = 10, longest: int = 10) -> DataFrame:
+    """The ``k`` most searched keywords for each beginning of up to ``longest`` characters.
+
+    Keywords are trimmed and in lower case.  Searches are counted per keyword before any keyword is
+    repeated for its beginnings.
+    """
+    searches = (actions.select(F.trim("search_keyword").alias("given")).where("given <> '' AND given <> 'null'")
+                .groupBy(F.lower("given").alias("keyword")).agg(F.count(F.lit(1)).alias("searches")))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("keyword")))
+    typed = searches.withColumn("length", F.explode(lengths)).select(
+        F.left("keyword", F.col("length")).alias("typed"), "keyword", "searches")
+    top = top_k_per_group(typed, ["typed"], [F.col("searches").desc(), F.col("keyword").asc()], k)
+    return top.select("typed", F.col("position").cast("int"), "keyword", "searches")
+
+
+def run_search_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_completions(_actions(spark, data_dir))
+
+
+SEARCH_COMPLETIONS_SQL = """
+WITH s AS (SELECT lower(trim(search_keyword, ' ')) AS keyword, count(*) AS searches FROM user_actions
+           WHERE trim(search_keyword, ' ') NOT IN ('', 'null') GROUP BY 1),
+t AS (SELECT substring(keyword, 1, n) AS typed, keyword, searches FROM s, range(1, 11) r(n) WHERE n <= length(keyword))
+SELECT typed, CAST(row_number() OVER (PARTITION BY typed ORDER BY searches DESC, keyword) AS INTEGER) AS position,
+       keyword, searches
+FROM t QUALIFY position <= 10"""

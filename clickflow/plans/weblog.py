@@ -236,3 +236,51 @@ SELECT path, count(*) AS hits, count(DISTINCT ip) AS visitors, count(*) FILTER (
        count(*) FILTER (WHERE status >= 400) / count(*) AS error_rate, CAST(sum(bytes) AS BIGINT) AS total_bytes,
        quantile_disc(bytes, 0.95) AS p95_bytes
 FROM r GROUP BY path"""
+
+
+# ---------------------------------------------------------------- alerts
+
+DAYS_BEFORE = 7
+
+
+def traffic_alerts(lines: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Requests per hour beside the median of the same hour on the seven days before.
+
+    ``alert`` is ``surge`` above ``factor`` times the usual number and ``slump`` below its
+    ``factor``-th part.  Hours without lines count as 0, so an outage shows.  Hours are judged from
+    a week after the first line on; those with neither hits nor usual ones give no row.  Each hour
+    hands its count to the seven days that it is compared with; nothing but hours is shuffled.
+    """
+    written = WL.field("value", 3).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    hours = (lines.where(written).select(F.floor(F.unix_timestamp(WL.log_time("value")) / 3600).alias("hour"))
+             .where("hour IS NOT NULL").groupBy("hour").agg(F.count(F.lit(1)).alias("n")))
+    first, last = (hours.agg(end("hour")).scalar() for end in (F.min, F.max))
+    later = F.explode(F.sequence(F.lit(0), F.lit(DAYS_BEFORE))).alias("days")
+    before = F.sort_array(F.collect_list(F.when(F.col("days") > 0, F.col("n"))), asc=False)
+    # Days without lines count as 0, so the median is the fourth largest of the counts there are.
+    judged = (hours.select("hour", "n", later).groupBy((F.col("hour") + 24 * F.col("days")).alias("hour"))
+              .agg(F.coalesce(F.sum(F.when(F.col("days") == 0, F.col("n"))), F.lit(0)).alias("hits"),
+                   F.coalesce(F.get(before, F.lit(DAYS_BEFORE // 2)), F.lit(0)).alias("usual")))
+    hits, usual = F.col("hits"), F.col("usual")
+    return (judged.where((F.col("hour") >= first + 24 * DAYS_BEFORE) & (F.col("hour") <= last))
+            .where((hits > 0) | (usual > 0))
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "hits", "usual",
+                    F.when(hits > factor * usual, "surge").when(hits * factor < usual, "slump").alias("alert")))
+
+
+def run_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic_alerts(_lines(spark, data_dir))
+
+
+TRAFFIC_ALERTS_SQL = """
+WITH t AS (SELECT string_split(value, ' ')[4] AS t FROM access_log),
+h AS (SELECT date_trunc('hour', try_strptime(t, '%d/%m/%Y:%H:%M:%S')) AS hour, count(*) AS n FROM t
+      WHERE regexp_full_match(t, '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}') GROUP BY 1),
+s AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour, min(hour) AS first FROM h),
+a AS (SELECT s.hour, first, coalesce(n, 0) AS hits FROM s LEFT JOIN h USING (hour)),
+u AS (SELECT hour, first, hits, CAST(median(hits) OVER (
+        PARTITION BY date_part('hour', hour) ORDER BY hour ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS BIGINT) AS usual
+      FROM a)
+SELECT timezone('UTC', hour) AS hour, hits, usual,
+       CASE WHEN hits > 2 * usual THEN 'surge' WHEN hits * 2 < usual THEN 'slump' END AS alert
+FROM u WHERE hour >= first + INTERVAL 7 DAY AND (hits > 0 OR usual > 0)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clickflow.plans import ads, clickstream, products, shop
+from clickflow.plans import ads, clickstream, privacy, products, shop, text, weblog
 from test_shop import actions
 
 PROFILE = "user_id long, username string, age long, salary long, city_id long"
@@ -75,3 +75,30 @@ def test_audit_counts_each_kind_of_fault(spark):
            shop.audit_tables(df, profiles, known("city_id", 1), known("product_id", 7)).collect()}
     assert got == {"repeated_action": (5, 2), "bad_time": (5, 2), "unknown_city": (4, 1), "unknown_product": (4, 1),
                    "no_profile": (5, 1), "conflicting_profile": (2, 1)}
+
+
+def test_forgotten_users_leave_broken_lines_too(spark, tmp_path):
+    # Made-up requests and lines; some lines are broken on purpose.
+    requests = spark.createDataFrame([(12,), (12,), (7,)], "user_id long")
+    log = spark.createDataFrame([(v,) for v in ["a_12_b", "a_12_b", "x12y7", "112 120 0012", "-12", "", None, None]], "value string")
+    users = spark.createDataFrame([(12, "a"), (12, None), (3, "b"), (None, "c")], "user_id long, name string")
+    got = {tuple(r) for r in privacy.forget({"log": log, "users": users}, requests, str(tmp_path / "one")).collect()}
+    assert got == {("log", 8, 4, 2), ("users", 4, 2, 1)}
+    kept = {name: spark.read.parquet(str(tmp_path / "one" / name)) for name in ("log", "users")}
+    assert sorted(str(r.value) for r in kept["log"].collect()) == ["", "112 120 0012", "None", "None"]
+    again = privacy.forget(kept, requests, str(tmp_path / "two")).collect()
+    assert {tuple(r) for r in again} == {("log", 4, 0, 0), ("users", 2, 0, 0)}
+
+
+def test_an_hour_without_lines_is_a_slump(spark):
+    # Made-up lines: two requests at ten o'clock on each of eight days, none on the ninth, five on the tenth.
+    hits = {day: 2 for day in range(1, 9)} | {10: 5}
+    lines = [(f"a - - {day:02}/03/2024:10:30:00 z GET /u",) for day, n in hits.items() for _ in range(n)]
+    got = weblog.traffic_alerts(spark.createDataFrame([*lines, ("a - - 9/3/2024:10:00:00 z",)], "value string")).collect()
+    assert sorted((r.hour.day, *tuple(r)[1:]) for r in got) == [(8, 2, 2, None), (9, 0, 2, "slump"), (10, 5, 2, "surge")]
+
+
+def test_keywords_are_frequent_here_and_rare_elsewhere(spark):
+    lines = [("a", "The tea, the TEA2tea"), ("a", "cup"), ("b", "the cup"), ("c", "The été"), ("d", "12 !")]
+    got = text.file_keywords(spark.createDataFrame(lines, "path string, value string"), 1).collect()
+    assert sorted((r.path, r.word, r.n, r.files) for r in got) == [("a", "tea", 3, 1), ("b", "cup", 1, 2), ("c", "été", 1, 1)]

@@ -95,6 +95,14 @@ JOBS = [
     ("clickflow.plans.weblog", "run_web_visits", "WEB_VISITS_SQL"),
     ("clickflow.plans.weblog", "run_url_health", "URL_HEALTH_SQL"),
     ("clickflow.plans.ads", "run_delivery_audit", "DELIVERY_AUDIT_SQL"),
+    ("clickflow.plans.weblog", "run_traffic_alerts", "TRAFFIC_ALERTS_SQL"),
+    ("clickflow.plans.text", "run_file_keywords", "FILE_KEYWORDS_SQL"),
+    ("clickflow.plans.shop", "run_search_completions", "SEARCH_COMPLETIONS_SQL"),
+    ("clickflow.plans.privacy", "run_forget_banned_users", "FORGET_BANNED_USERS_SQL"),
+    ("clickflow.plans.ads", "run_add_banned_users", "ADD_BANNED_USERS_SQL"),
+    ("clickflow.plans.ads", "run_add_geo_counts", "AD_GEO_DAILY_COUNTS_SQL"),
+    ("clickflow.plans.storage", "run_load_tables", "LOAD_TABLES_SQL"),
+    ("clickflow.plans.storage", "run_profiles_json_to_parquet", "PROFILES_JSON_TO_PARQUET_SQL"),
     ("clickflow.plans.ingest", "run_ingest_action_lines", "INGEST_ACTION_LINES_SQL"),
 ]
 
