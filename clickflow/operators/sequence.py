@@ -39,3 +39,21 @@ def next_in_sequence(df: DataFrame, sequence: str, order: Sequence[str], value:
     linked = (edges.withColumn(out, F.lead(value).over(wb))
               .where(F.col("__last")))
     return inner.unionByName(linked).drop("__b", "__rn", "__last")
+
+
+def following_in_sequence(df: DataFrame, sequence: str, order: Sequence[str], value: str, bucket: Column,
+                          n: int, out: str) -> DataFrame:
+    """Add ``out``: an array of ``value`` of the row itself and of up to ``n`` rows after it.
+
+    ``sequence``, ``order`` and ``bucket`` are those of :func:`next_in_sequence`.  Only the last
+    ``n`` rows of a bucket look beyond it, and no further than the first ``n`` of the buckets
+    after it, so just these go to the window over the whole sequence.
+    """
+    within = Window.partitionBy(sequence, "__b").orderBy(*order)
+    across = Window.partitionBy(sequence).orderBy("__b", "__rn")
+    ahead = lambda w: F.collect_list(value).over(w.rowsBetween(0, n))
+    b = df.withColumn("__b", bucket)
+    b = b.withColumns({out: ahead(within), "__rn": F.row_number().over(within)})
+    ends = F.size(out) <= n
+    linked = b.where(ends | (F.col("__rn") <= n)).withColumn("__ends", ends).withColumn(out, ahead(across))
+    return b.where(~ends).unionByName(linked.where("__ends").drop("__ends")).drop("__b", "__rn")

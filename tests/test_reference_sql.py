@@ -103,6 +103,8 @@ JOBS = [
     ("clickflow.plans.ads", "run_add_geo_counts", "AD_GEO_DAILY_COUNTS_SQL"),
     ("clickflow.plans.storage", "run_load_tables", "LOAD_TABLES_SQL"),
     ("clickflow.plans.storage", "run_profiles_json_to_parquet", "PROFILES_JSON_TO_PARQUET_SQL"),
+    ("clickflow.plans.billing", "run_billable_clicks", "BILLABLE_CLICKS_SQL"),
+    ("clickflow.plans.paths", "run_frequent_paths", "FREQUENT_PATHS_SQL"),
     ("clickflow.plans.ingest", "run_ingest_action_lines", "INGEST_ACTION_LINES_SQL"),
 ]
 
