@@ -21,7 +21,7 @@ QUERY_EVERY = 20
 LINES = 64
 COLLISIONS = 40          # of LINES; a vector at the covered distance has 44 on average
 FIRST_RADIUS, WIDEN = 0.75, 1.25
-BLOCK_ROWS, BLOCK_QUERIES = 32_768, 512
+BLOCK_ROWS, BLOCK_QUERIES = 32_768, 4_096   # a vector is indexed once for so many queries
 SEED = 7
 
 _APART = 16.0            # more than two values on one line can differ
