@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import actions as A
 from clickflow.operators import slices as S
-from clickflow.session import work_dir
+from clickflow.session import setting, work_dir
 from clickflow.sources.tables import ACTION_COLUMNS, read_table
 
 PROFILE_ORDER = ["user_id", "username", "age", "salary", "city_id"]
@@ -171,7 +171,9 @@ def save_by_key(df: DataFrame, key: str, table: str, path: str, files: int = 16)
     The table is bucketed: joins and groupings by ``key`` read each of its at most ``files`` files in
     one task and move no rows, also against other tables that were saved with as many files.
     """
-    (df.repartition(files, key).write.bucketBy(files, key).option("path", path).saveAsTable(table))
+    # Each task holds one bucket: with a writer per open file it need not sort its rows by bucket first.
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        df.repartition(files, key).write.bucketBy(files, key).option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
 
 

@@ -8,6 +8,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.plans import ads, clickstream, products, text, weblog
 
@@ -60,3 +61,15 @@ def test_tables_saved_by_key_join_and_group_without_a_shuffle(spark, small_dir,
     assert "Exchange" not in _plan(joined) and "SortMergeJoin" in _plan(joined)
     assert len(list((tmp_path / "user_actions").glob("*.parquet"))) <= 4
     assert joined.count() > 0
+
+
+def test_saving_by_key_writes_without_sorting(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(100).withColumn("user_id", F.col("id") % 7)
+    writer = type(rows.write)
+    whole = writer.saveAsTable
+    monkeypatch.setattr(writer, "saveAsTable", lambda self, *args: (seen.append(spark.conf.get(key)), whole(self, *args))[1])
+    usual = spark.conf.get(key)
+    saved = layout.save_by_key(rows, "user_id", f"unsorted_{os.path.basename(tmp_path)}", str(tmp_path / "rows"), 4)
+    assert int(seen[0]) > 0 and spark.conf.get(key) == usual
+    assert {r.files for r in layout.files_per_key(saved, "user_id").collect()} == {1} and saved.count() == 100
