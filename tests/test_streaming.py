@@ -89,6 +89,20 @@ def test_running_count_survives_restart(spark, tmp_path):
     assert {r.value: r.n for r in got.collect()} == {"a": 3, "b": 1, "c": 1}
 
 
+def test_small_batches_keep_their_state_in_few_parts(spark, tmp_path):
+    src, out = str(tmp_path / "src"), tmp_path / "out"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    for lines in (["a", "b", "a"], ["a", "c"]):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").parquet(src)
+        with batches.few_tasks(spark, 1):
+            query = jobs.running_count(replay_files(spark, src, T.StructType.fromDDL("value string")), "value", str(out))
+        query.awaitTermination()
+    assert [p.name for p in (out / "_checkpoint/state/0").iterdir() if p.name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    got = batches.latest(spark, str(out), "value string, n long", ["value"])
+    assert {r.value: r.n for r in got.collect()} == {"a": 3, "b": 1, "c": 1}
+
+
 def test_late_and_repeated_clicks_correct_stored_windows(spark, tmp_path, topic):
     clicks = [_click(i, i) for i in range(6)]
     for name, window, batch_form in (("tumbling", ads.TUMBLING, ads.tumbling_counts),
