@@ -12,6 +12,7 @@ from clickflow.operators.topk import top_k_per_group
 from clickflow.sources.tables import read_table
 
 LENGTHS = (3, 4, 5)
+ACTIONS_PER_TASK = 100_000   # a task remembers every path of its sessions, some 500 bytes each
 
 
 def page_stops(actions: DataFrame) -> DataFrame:
@@ -32,14 +33,18 @@ def frequent_paths(actions: DataFrame, lengths: Sequence[int] = LENGTHS, k: int
 
     A path is a run of neighbouring stops and may return to a page.  ``share`` compares its
     sessions with all that have a path of that length.  Equal numbers of sessions are ordered by
-    the pages as numbers.  A session's repeats of a path merge before they are counted.
+    the pages as numbers.  A session's repeats of a path merge before they are counted; for that
+    the runs are dealt out in parts of limited size, whatever the number of actions.
     """
     runs = following_in_sequence(page_stops(actions), "session_id", ["action_time", "page_id"], "page_id",
                                  F.substring("action_time", 1, 16), max(lengths) - 1, "run")
     # A path without pages stands for all paths of its length, so one count gives the totals too.
     each = F.array(*(F.struct(F.lit(n).alias("steps"), pages.alias("pages")) for n in lengths
                      for pages in (F.slice("run", 1, n), F.lit(None).cast("array<bigint>"))))
-    found = (runs.select("session_id", F.size("run").alias("longest"), F.inline(each)).where("steps <= longest")
+    # Repeats of a path begin with the same page, so they meet even if a busy session is split.
+    parts = runs.select("session_id", "run").repartition(
+        1 + actions.count() // ACTIONS_PER_TASK, "session_id", F.get("run", F.lit(0)))
+    found = (parts.select("session_id", F.size("run").alias("longest"), F.inline(each)).where("steps <= longest")
              .groupBy("steps", "pages").agg(F.count_distinct("session_id").alias("sessions")))
     first = [F.col("pages").isNotNull().asc(), F.col("sessions").desc(), F.col("pages").asc()]
     top = top_k_per_group(found, ["steps"], first, k + 1)

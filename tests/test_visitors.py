@@ -69,6 +69,15 @@ def test_a_path_counts_once_a_session_and_may_return(spark):
                    (4, 1, [1, 2, 1, 2], 1, 1.0), (4, 2, [2, 1, 2, 1], 1, 1.0), (5, 1, [1, 2, 1, 2, 1], 1, 1.0)]
 
 
+def test_more_actions_make_more_parts_of_paths(spark, monkeypatch):
+    monkeypatch.setattr(paths, "ACTIONS_PER_TASK", 10, raising=False)
+    df = actions(spark, *((f"10:{n:02}:00", {"session_id": f"s{n % 5}", "page_id": n // 5 % 3}) for n in range(60)))
+    got = paths.frequent_paths(df, lengths=[3])
+    assert "RepartitionByExpression" in (plan := got._jdf.queryExecution().optimizedPlan().toString()) and "], 7" in plan
+    assert [(tuple(r.pages), r.sessions) for r in got.orderBy("position").collect()] == [
+        ((0, 1, 2), 5), ((1, 2, 0), 5), ((2, 0, 1), 5)]
+
+
 def test_segments_separate_groups_and_describe_them(spark, tmp_path):
     many = [("10:00:00", {"user_id": u, "click_category_id": 1}) for u in range(1, 6) for _ in range(40)]
     some = [("10:00:00", {"user_id": u, "order_category_ids": "1"}) for u in range(6, 9) for _ in range(9)]
