@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from clickflow.sources.tables import read_table
 
 SEGMENTS = 5
 STARTS = 10
+KINDS_PER_TASK = 50_000
 MEASURES = ["actions", "sessions", "clicks", "orders", "pays"]
 
 
@@ -28,20 +32,26 @@ def segment_measures(kinds: DataFrame, k: int = SEGMENTS, starts: int = STARTS)
     """Add ``segment``, from 1 for the most active, to distinct measures with their number of ``users``.
 
     K-means runs on the logarithms of the measures, each scaled to mean 0 and deviation 1 over all
-    users, and the best of several ``starts`` counts.  ``kinds`` is read in every round.
+    users, and the best of several ``starts`` counts.  The starts run side by side and in few
+    tasks each, as a round is a short job that would leave most of a cluster idle.
     """
     users, logs = F.col("users"), {m: F.log1p(m) for m in MEASURES}
-    means = kinds.agg(*((F.sum(x * users) / F.sum(users)).alias(m) for m, x in logs.items())).first()
+    means = kinds.agg(*((F.sum(x * users) / F.sum(users)).alias(m) for m, x in logs.items()),
+                      F.count(F.lit(1)).alias("kinds")).first()
     spread = kinds.agg(*(F.sqrt(F.sum((x - means[m]) ** 2 * users) / F.sum(users)).alias(m)
                          for m, x in logs.items())).first()
     if means[0] is None:
         return kinds.withColumn("segment", F.lit(1))
     # A measure that is equal for all has only rounding errors as its spread.
     scaled = [(x - means[m]) / spread[m] if spread[m] > 1e-9 else F.lit(0.0) for m, x in logs.items()]
-    points = kinds.withColumn("features", array_to_vector(F.array(*scaled))).persist()
-    if points.count() > k:
-        fits = [KMeans(k=k, seed=seed, initMode="random", maxIter=100, weightCol="users", predictionCol="cluster")
-                .fit(points) for seed in range(starts)]
+    points = (kinds.repartition(1 + means.kinds // KINDS_PER_TASK, *MEASURES)
+              .withColumn("features", array_to_vector(F.array(*scaled))).persist())
+    if means.kinds > k:
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=k, seed=seed, initMode="random", maxIter=100, weightCol="users",
+                          predictionCol="cluster").fit(points)
+        with ThreadPoolExecutor(starts) as pool:
+            fits = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(starts)))
         placed = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     else:
         placed = points.withColumn("cluster", F.xxhash64(*MEASURES))  # each is a segment of its own

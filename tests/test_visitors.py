@@ -78,6 +78,15 @@ def test_more_actions_make_more_parts_of_paths(spark, monkeypatch):
         ((0, 1, 2), 5), ((1, 2, 0), 5), ((2, 0, 1), 5)]
 
 
+def test_few_measures_are_grouped_in_one_task(spark, monkeypatch):
+    parts, whole = [], segments.KMeans.fit
+    monkeypatch.setattr(segments.KMeans, "fit", lambda self, points: (
+        parts.append(points.rdd.getNumPartitions()), whole(self, points))[1])
+    kinds = spark.createDataFrame([(n, 1, n, 0, 0, 1) for n in range(1, 30)], [*segments.MEASURES, "users"])
+    assert segments.segment_measures(kinds.repartition(6), 3, 4).select("segment").distinct().count() == 3
+    assert parts == [1] * 4
+
+
 def test_segments_separate_groups_and_describe_them(spark, tmp_path):
     many = [("10:00:00", {"user_id": u, "click_category_id": 1}) for u in range(1, 6) for _ in range(40)]
     some = [("10:00:00", {"user_id": u, "order_category_ids": "1"}) for u in range(6, 9) for _ in range(9)]
