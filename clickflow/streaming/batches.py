@@ -8,7 +8,7 @@ subfolder that readers skip: a stream that starts anew also starts with new resu
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from clickflow.session import setting
+from clickflow.session import STATE_SETTINGS, setting
 
 
 def writer(rows: DataFrame, out: str, trigger: dict | None = None, mode: str = "append") -> DataStreamWriter:
@@ -45,11 +45,15 @@ def start(rows: DataFrame, out: str, apply: Callable[[DataFrame, int], None], tr
 def few_tasks(spark: SparkSession, most: int | None = None) -> Iterator[None]:
     """Streams started inside shuffle into at most ``most`` tasks, by default one per core.
 
-    For many small micro-batches: they spend most of their time on starting tasks and on saving
-    each task's part of the state.  A stream keeps the number that its checkpoint began with.
+    Each micro-batch starts every task and saves its part of the state, however little has changed,
+    so more parts only cost time.  These parts are larger, so they are kept on disk and not in memory.
+    A stream keeps the number that its checkpoint began with.
     """
     key = "spark.sql.shuffle.partitions"
-    with setting(spark, key, str(min(int(spark.conf.get(key)), most or spark.sparkContext.defaultParallelism))):
+    tasks = min(int(spark.conf.get(key)), most or spark.sparkContext.defaultParallelism)
+    with ExitStack() as settings:
+        for name, value in {**STATE_SETTINGS, key: str(tasks)}.items():
+            settings.enter_context(setting(spark, name, value))
         yield
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from clickflow.plans import ads
+from clickflow.session import setting
 from clickflow.sources import kvstore
 from clickflow.sources.tables import AD_MESSAGES
 from clickflow.streaming import batches, jobs, report
@@ -197,3 +198,12 @@ def test_stream_join_finds_pairs_however_late(spark, tmp_path, topic):
                [(5, "a", 1, "2024-03-04 10:00:04"), (5, "b", 1, "bad")]) == [(1, "a")]
     assert run([_click(2, 1, ad=3, late=90_000), _click(0, 0, ad=1)],
                [(5, "c", 1, "2024-03-04 10:00:06")] * 2) == [(1, "a"), (2, "c"), (2, "c"), (3, "a")]
+
+
+def test_few_parts_of_state_lie_on_disk(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with setting(spark, key, in_memory):
+        with batches.few_tasks(spark):
+            assert "RocksDB" in spark.conf.get(key)
+        assert spark.conf.get(key) == in_memory
